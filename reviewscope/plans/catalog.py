@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.operators import affinity, helpfulness, products
+from reviewscope.plans import jobs
 from reviewscope.operators.reports import report_order, yearly_report_lines as _report_lines
 from reviewscope.functions.time import review_year
 from reviewscope.schema import (REVIEW_COLUMNS, REVIEW_SCHEMA, SCORE_EXTRACT, VOTE_EXTRACT,
@@ -283,3 +284,66 @@ def top_words_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_path(spark, "top-words-json")
     sinks.write_json_lines(nested, path)
     return sinks.read_json_lines(spark, path, NESTED_WORDS_SCHEMA)
+
+
+# ---- Whole jobs ------------------------------------------------------------------------------
+
+def _lines_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def top_words_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.top_words_csv_job(spark, _lines_path(data_dir, "review_lines"), new_work_path(spark, "top-words-csv"))
+
+
+def top_words_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.top_words_extract_job(spark, _lines_path(data_dir, "word_extract_lines"),
+                                      new_work_path(spark, "top-words-json"))
+
+
+def top_words_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.top_words_table_job(spark, _lines_path(data_dir, "review_lines"), work_database(spark))
+
+
+def top_words_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.top_words_report_job(spark, _lines_path(data_dir, "review_lines"),
+                                     new_work_path(spark, "top-words-report"))
+
+
+def appreciation_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.appreciation_csv_job(spark, _lines_path(data_dir, "review_lines"),
+                                     new_work_path(spark, "appreciation-csv"))
+
+
+def appreciation_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.appreciation_extract_job(spark, _lines_path(data_dir, "vote_extract_lines"),
+                                         new_work_path(spark, "appreciation-json"))
+
+
+def appreciation_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.appreciation_table_job(spark, _lines_path(data_dir, "review_lines"),
+                                       new_work_path(spark, "appreciation-lines"), work_database(spark))
+
+
+def appreciation_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.appreciation_strict_job(spark, _lines_path(data_dir, "review_lines"),
+                                        new_work_path(spark, "appreciation-tsv"))
+
+
+def affinity_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.affinity_extract_job(spark, _lines_path(data_dir, "score_extract_lines"),
+                                     new_work_path(spark, "taste-groups-json"))
+
+
+def affinity_signature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.affinity_signature_job(spark, _lines_path(data_dir, "review_lines"),
+                                       new_work_path(spark, "signature-lines"), work_database(spark))
+
+
+def affinity_greedy_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.affinity_greedy_report_job(spark, _lines_path(data_dir, "review_lines"),
+                                           new_work_path(spark, "taste-blocks"))
+
+
+def review_jobs_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.review_jobs_all(spark, _lines_path(data_dir, "review_lines"), new_work_path(spark, "review-jobs"))
