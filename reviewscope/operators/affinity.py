@@ -53,23 +53,15 @@ def product_fans(likes: DataFrame) -> DataFrame:
     return likes.groupBy("product_id").agg(F.array_sort(F.collect_list("user_id")).alias("users"))
 
 
-def _fan_blocks(likes: DataFrame, block: int) -> DataFrame:
-    """Tag each like with its product's block count and the block of its user."""
-    sizes = likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("__fans"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("__fans") / F.lit(block))).cast("int")
-    tagged = likes.join(sizes.select("product_id", blocks.alias("__blocks")), "product_id")
-    return tagged.withColumn("__block", F.pmod(F.xxhash64("user_id"), F.col("__blocks")).cast("int"))
+def _block_count(fans: Column, block: int) -> Column:
+    return F.greatest(F.lit(1), F.ceil(fans / F.lit(block))).cast("int")
 
 
-def co_liking_pairs(likes: DataFrame, block: int = DEFAULT_FAN_BLOCK) -> DataFrame:
-    """Every (user_a, user_b, product_id) with user_a < user_b both liking the product.
-
-    A product with d fans yields all d(d-1)/2 pairs. Its fans are hashed into ceil(d / block)
-    blocks; block pair (i, j), i <= j, is one join key, so a popular product's pairs are spread
-    over many tasks of at most ``block``^2 pairs instead of landing in one. A product with few
-    fans has one block and is joined as usual.
-    """
-    tagged = _fan_blocks(likes, block)
+def _pairs_within_products(tagged: DataFrame) -> DataFrame:
+    """Pair the fans of each product. ``tagged`` holds (user_id, product_id, __blocks): the
+    number of blocks the product's fans are hashed into. Block pair (i, j), i <= j, is one join
+    key, so a popular product's pairs spread over many tasks of at most block^2 pairs each."""
+    tagged = tagged.withColumn("__block", F.pmod(F.xxhash64("user_id"), F.col("__blocks")).cast("int"))
     left = tagged.select(
         "product_id", F.col("user_id").alias("__u"), F.col("__block").alias("__i"),
         F.explode(F.sequence(F.col("__block"), F.col("__blocks") - 1)).alias("__j"))
@@ -83,37 +75,51 @@ def co_liking_pairs(likes: DataFrame, block: int = DEFAULT_FAN_BLOCK) -> DataFra
                        "product_id")
 
 
-def _prefix_likes(likes: DataFrame, min_common: int) -> DataFrame:
-    """Likes in the prefix of each basket when products are ordered rarest first.
+def product_popularity(likes: DataFrame) -> DataFrame:
+    """Fans per liked product: (product_id, fans)."""
+    return likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("fans"))
+
 
-    Two baskets sharing ``min_common`` products share a product within their prefixes of length
-    |P(u)| - min_common + 1 (prefix filtering), so only prefix likes need pairing. Popular
-    products sort last and mostly fall outside prefixes.
+def co_liking_pairs(likes: DataFrame, block: int = DEFAULT_FAN_BLOCK) -> DataFrame:
+    """Every (user_a, user_b, product_id) with user_a < user_b both liking the product.
+
+    A product with d fans yields all d(d-1)/2 pairs. Its fans are hashed into ceil(d / block)
+    blocks and each block pair is paired in its own task, so a popular product's pairs are
+    spread over many tasks instead of landing in one. A product with few fans has one block and
+    is joined as usual.
     """
-    popularity = likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("__fans"))
-    ranked = likes.join(popularity, "product_id")
-    per_user = Window.partitionBy("user_id")
-    in_order = Window.partitionBy("user_id").orderBy(F.col("__fans"), F.col("product_id"))
-    ranked = ranked.select("user_id", "product_id",
-                           F.count(F.lit(1)).over(per_user).alias("__size"),
-                           F.row_number().over(in_order).alias("__pos"))
-    return (ranked.where((F.col("__size") >= min_common)
-                         & (F.col("__pos") <= F.col("__size") - min_common + 1))
-            .select("user_id", "product_id"))
+    popularity = product_popularity(likes)
+    tagged = likes.join(popularity.select("product_id", _block_count(F.col("fans"), block).alias("__blocks")),
+                        "product_id")
+    return _pairs_within_products(tagged)
+
+
+def _ranked_baskets(likes: DataFrame) -> DataFrame:
+    """Each user's liked products with their popularity, rarest first (ties by product id)."""
+    ranked = likes.join(product_popularity(likes), "product_id")
+    return ranked.groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("fans"), F.col("product_id")))).alias("__ranked"))
 
 
 def affine_user_pairs(likes: DataFrame, min_common: int = 3, block: int = DEFAULT_FAN_BLOCK) -> DataFrame:
     """Pairs user_a < user_b whose baskets share at least ``min_common`` products, with the
     shared products sorted.
 
-    Candidates come from pairing prefix likes only (exact: no qualifying pair is missed); each
-    candidate is then checked against both full baskets with ``array_intersect``.
+    Prefix filtering keeps the search exact without pairing every fan of popular products: with
+    products ordered rarest first, two baskets sharing ``min_common`` products share one within
+    their first |P(u)| - min_common + 1 products. Only those prefix likes are paired (popular
+    products sort last and mostly drop out), and each candidate pair is then checked against
+    both full baskets with ``array_intersect``.
     """
-    candidates = (co_liking_pairs(_prefix_likes(likes, min_common), block)
-                  .select("user_a", "user_b").distinct())
-    baskets = user_baskets(likes, min_common)
-    a = baskets.select(F.col("user_id").alias("user_a"), F.col("products").alias("__pa"))
-    b = baskets.select(F.col("user_id").alias("user_b"), F.col("products").alias("__pb"))
+    baskets = _ranked_baskets(likes).where(F.size("__ranked") >= min_common)
+    prefix = F.slice("__ranked", 1, F.size("__ranked") - min_common + 1)
+    prefix_likes = baskets.select("user_id", F.explode(prefix).alias("__p")).select(
+        "user_id", F.col("__p.product_id").alias("product_id"),
+        _block_count(F.col("__p.fans"), block).alias("__blocks"))
+    candidates = _pairs_within_products(prefix_likes).select("user_a", "user_b").distinct()
+    sorted_baskets = baskets.select("user_id", F.array_sort(F.transform("__ranked", lambda x: x["product_id"])).alias("__p"))
+    a = sorted_baskets.select(F.col("user_id").alias("user_a"), F.col("__p").alias("__pa"))
+    b = sorted_baskets.select(F.col("user_id").alias("user_b"), F.col("__p").alias("__pb"))
     shared = candidates.join(a, "user_a").join(b, "user_b").select(
         "user_a", "user_b", F.array_intersect("__pa", "__pb").alias("products"))
     return shared.where(F.size("products") >= min_common)
@@ -224,35 +230,41 @@ def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3) -> DataFrame:
                          F.col("__g.common").alias("products"))
 
 
-def disjoint_groups(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def disjoint_groups(candidates: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Keep candidate groups in seed order unless they overlap a group already kept.
 
     The sequential rule is evaluated in rounds (the lexicographically first maximal independent
     set): a live candidate whose seed is the smallest live seed at every one of its members is
     kept for sure; kept groups and every live candidate overlapping them then leave. A rejected
     candidate blocks nothing, and each round keeps at least the smallest live seed, so the loop
-    ends. Each round's live set is checkpointed to the shared folder to keep lineage short; the
-    only value brought to the driver per round is whether candidates remain.
+    ends. One state table (candidates flagged kept or live; rejected ones dropped) is
+    checkpointed to the shared folder per round, keeping lineage short; the only value brought to
+    the driver per round is whether live candidates remain.
     """
-    live = candidates.select("seed", "users", "products").checkpoint(eager=True)
-    kept_rounds: list[DataFrame] = []
+    state = (candidates.select("seed", "users", "products", F.lit(False).alias("__kept"))
+             .checkpoint(eager=True))
     for _ in range(max_rounds):
+        live = state.where(~F.col("__kept"))
         if live.isEmpty():
             break
         members = live.select("seed", F.explode("users").alias("user_id"))
         first_claim = members.groupBy("user_id").agg(F.min("seed").alias("__first"))
         blocked = (members.join(first_claim, "user_id").where(F.col("__first") < F.col("seed"))
                    .select("seed").distinct())
-        accepted = live.join(blocked, "seed", "left_anti").checkpoint(eager=True)
-        kept_rounds.append(accepted)
-        taken = accepted.select(F.explode("users").alias("user_id"))
-        overlapping = members.join(taken, "user_id", "left_semi").select("seed").distinct()
-        live = live.join(overlapping, "seed", "left_anti").checkpoint(eager=True)
+        accepted = members.join(blocked, "seed", "left_anti")
+        taken = accepted.select("user_id").distinct()
+        newly_kept = accepted.select("seed").distinct().withColumn("__accept", F.lit(True))
+        touched = (members.join(taken, "user_id", "left_semi").select("seed").distinct()
+                   .withColumn("__touch", F.lit(True)))
+        updated = state.join(newly_kept, "seed", "left").join(touched, "seed", "left")
+        keep_row = F.col("__kept") | F.col("__accept").isNotNull() | F.col("__touch").isNull()
+        state = (updated.where(keep_row)
+                 .select("seed", "users", "products",
+                         (F.col("__kept") | F.col("__accept").isNotNull()).alias("__kept"))
+                 .checkpoint(eager=True))
     else:
         raise RuntimeError(f"disjoint grouping did not settle within {max_rounds} rounds")
-    kept = live.limit(0)
-    for accepted in kept_rounds:
-        kept = kept.unionByName(accepted)
+    kept = state.where(F.col("__kept")).select("seed", "users", "products")
     return with_position(kept, [F.col("seed").asc()]).select("position", "seed", "users", "products")
 
 

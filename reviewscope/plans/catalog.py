@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import affinity, helpfulness, products
+from reviewscope.operators import affinity, approx, helpfulness, products
 from reviewscope.plans import jobs
 from reviewscope.operators.reports import report_order, yearly_report_lines as _report_lines
 from reviewscope.functions.time import review_year
@@ -347,3 +347,13 @@ def affinity_greedy_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_jobs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.review_jobs_all(spark, _lines_path(data_dir, "review_lines"), new_work_path(spark, "review-jobs"))
+
+
+# ---- Approximate forms -----------------------------------------------------------------------
+
+def top_products_per_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_products_per_year_approx(read_reviews(spark, data_dir))
+
+
+def affine_user_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.affine_user_pairs_approx(_likes(spark, data_dir))
