@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.operators.ordering import with_position
+from reviewscope.operators.ordering import materialize, with_position
 
 # Fans per block when a product's fans are paired: a block pair yields at most this squared.
 DEFAULT_FAN_BLOCK = 2048
@@ -241,8 +241,7 @@ def disjoint_groups(candidates: DataFrame, max_rounds: int = 100_000) -> DataFra
     checkpointed to the shared folder per round, keeping lineage short; the only value brought to
     the driver per round is whether live candidates remain.
     """
-    state = (candidates.select("seed", "users", "products", F.lit(False).alias("__kept"))
-             .checkpoint(eager=True))
+    state = materialize(candidates.select("seed", "users", "products", F.lit(False).alias("__kept")))
     for _ in range(max_rounds):
         live = state.where(~F.col("__kept"))
         if live.isEmpty():
@@ -258,10 +257,9 @@ def disjoint_groups(candidates: DataFrame, max_rounds: int = 100_000) -> DataFra
                    .withColumn("__touch", F.lit(True)))
         updated = state.join(newly_kept, "seed", "left").join(touched, "seed", "left")
         keep_row = F.col("__kept") | F.col("__accept").isNotNull() | F.col("__touch").isNull()
-        state = (updated.where(keep_row)
-                 .select("seed", "users", "products",
-                         (F.col("__kept") | F.col("__accept").isNotNull()).alias("__kept"))
-                 .checkpoint(eager=True))
+        state = materialize(updated.where(keep_row)
+                            .select("seed", "users", "products",
+                                    (F.col("__kept") | F.col("__accept").isNotNull()).alias("__kept")))
     else:
         raise RuntimeError(f"disjoint grouping did not settle within {max_rounds} rounds")
     kept = state.where(F.col("__kept")).select("seed", "users", "products")

@@ -12,6 +12,20 @@ from reviewscope.session import shared_work_dir
 _ROW_BITS = 33
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts lineage, so a lost executor never forces a recomputation from the start, and pins
+    results whose recomputation could differ. The rows are cached while the checkpoint is
+    written: without that, Spark computes them once for the action and once more for the write.
+    """
+    shared_work_dir(df.sparkSession)
+    df = df.persist()
+    written = df.checkpoint(eager=True)
+    df.unpersist()
+    return written
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order.
 
@@ -21,9 +35,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     one-row-per-partition table of offsets (bounded by the partition count) is broadcast back.
     Partitions keep their rank order, so writing the result keeps rows in position order.
     """
-    shared_work_dir(df.sparkSession)
     tag = "__row_tag"
-    tagged = df.orderBy(*order).withColumn(tag, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(df.orderBy(*order).withColumn(tag, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(tag), _ROW_BITS)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

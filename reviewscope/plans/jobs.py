@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators import affinity, helpfulness, products
 from reviewscope.operators.reports import report_order, yearly_report_lines
+from reviewscope.operators.ordering import materialize
 from reviewscope.sources import export_lines, extracts, sinks
 
 FLAT_WORDS_SCHEMA = ("year INT, product_id STRING, review_count BIGINT, product_rank INT, word STRING, "
@@ -30,7 +31,9 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, input_path: str, mapping: str = "position") -> DataFrame:
-    return export_lines.parse_export_records(read_line_table(spark, input_path), mapping)
+    """Parsed export records, checkpointed to the shared folder: every job reads its records
+    several times (counts, joins, size checks), and the export files are parsed once."""
+    return materialize(export_lines.parse_export_records(read_line_table(spark, input_path), mapping))
 
 
 def _reviews(spark: SparkSession, input_path: str, mapping: str = "position") -> DataFrame:
@@ -161,7 +164,7 @@ def review_jobs_all(spark: SparkSession, input_path: str, output_path: str) -> D
     and the taste job text blocks to ``<output>/taste_groups``. Returns one row per job with its
     output folder and the number of rows written.
     """
-    records = _records(spark, input_path).checkpoint(eager=True)
+    records = _records(spark, input_path)
     reviews = records.drop("file_name", "line_no")
     out = output_path.rstrip("/")
     words = products.yearly_top_product_words(reviews)

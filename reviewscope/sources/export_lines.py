@@ -31,8 +31,9 @@ DEFAULT_BLOCK_LINES = 1 << 16
 MAX_BROADCAST_FILES = 1_000_000
 
 # CSV grammar pieces (Java regex). A quoted field's content: characters other than a quote, or a
-# doubled quote; possessive, so a lone quote always ends it.
-_QUOTED_BODY = r'(?:[^"]|"")*+'
+# doubled quote; possessive, so a lone quote always ends it. Written as runs of non-quotes
+# separated by doubled quotes, so matching loops once per doubled quote, not once per character.
+_QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
 # A complete field: quoted (then, after the closing quote, literal characters up to the next
 # comma), unquoted (quotes inside are literal), or empty.
 _FIELD_DONE = rf'"{_QUOTED_BODY}"[^,]*|[^,"][^,]*|'
