@@ -202,15 +202,38 @@ def signature_groups(likes: DataFrame, min_common: int = 3) -> DataFrame:
     return with_position(groups, _group_order()).select("position", "users", "products")
 
 
-def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3) -> DataFrame:
+# Seeds with at most this many affine partners fold their partner list in one row; seeds with
+# more are grown by the change-point rounds, which never gather a seed's partners.
+MAX_FOLDED_PARTNERS = 20_000
+
+
+def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3,
+                            max_folded_partners: int = MAX_FOLDED_PARTNERS) -> DataFrame:
     """For each seed u with a partner: the group grown by visiting partners v > u (sharing at
     least ``min_common`` products with u) in ascending order.
 
-    The first partner starts the group with P(u) & P(v); a later partner joins when the common
-    set intersected with its products keeps at least ``min_common``. The common set is always a
-    subset of P(u), so only the seed's affine pairs can ever join, and each seed is one ordered
-    fold over its own pairs.
+    The first partner starts the group with C = P(u) & P(v); a later partner w joins when
+    C & P(w) keeps at least ``min_common`` products, and C becomes that intersection. C is always
+    a subset of P(u), so only the seed's affine pairs can join, and C & P(w) = C & I(w) with
+    I(w) the products the pair shares.
+
+    A seed with at most ``max_folded_partners`` partners is one ordered fold (``aggregate``)
+    over its sorted partner list. Seeds with more partners take an exact distributed path
+    (:func:`_greedy_by_change_points`), so no row ever holds an unbounded partner list.
     """
+    pairs = materialize(pairs.select("user_a", "user_b", "products"))
+    sizes = pairs.groupBy("user_a").agg(F.count(F.lit(1)).alias("__partners"))
+    heavy = sizes.where(F.col("__partners") > max_folded_partners).select("user_a")
+    light = pairs.join(heavy, "user_a", "left_anti")
+    folded = _greedy_fold(light, min_common)
+    heavy_pairs = pairs.join(heavy, "user_a", "left_semi")
+    if heavy_pairs.isEmpty():
+        return folded
+    return folded.unionByName(_greedy_by_change_points(heavy_pairs, min_common))
+
+
+def _greedy_fold(pairs: DataFrame, min_common: int) -> DataFrame:
+    """The greedy fold as one ``aggregate`` over each seed's partners sorted by id."""
     partners = (pairs.groupBy("user_a")
                 .agg(F.array_sort(F.collect_list(F.struct(F.col("user_b").alias("v"),
                                                           F.col("products").alias("p")))).alias("__partners")))
@@ -230,6 +253,50 @@ def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3) -> DataFrame:
                          F.col("__g.common").alias("products"))
 
 
+def _greedy_by_change_points(pairs: DataFrame, min_common: int, max_rounds: int = 100_000) -> DataFrame:
+    """The greedy fold for seeds with very many partners, without gathering them in one place.
+
+    C changes
+    only at "narrowing" admissions, at most |C| - ``min_common`` times per seed, so the change
+    points are found in rounds: from the latest change (pos, C), the next one is the smallest
+    partner w > pos with ``min_common`` <= |C & I(w)| < |C|, a join plus a per-seed minimum.
+    Every partner is then judged against the last change point before it, and is a member when
+    it keeps at least ``min_common`` products. Each round's frontier is checkpointed.
+    """
+    edges = materialize(pairs.select(F.col("user_a").alias("seed"), F.col("user_b").alias("__v"),
+                                     F.col("products").alias("__p")))
+    first = edges.groupBy("seed").agg(F.min_by(F.struct("__v", "__p"), "__v").alias("__f"))
+    frontier = materialize(first.select("seed", F.col("__f.__v").alias("__pos"),
+                                        F.col("__f.__p").alias("__common")))
+    changes = [frontier]
+    for _ in range(max_rounds):
+        if frontier.isEmpty():
+            break
+        narrowed = F.array_intersect("__common", "__p")
+        later = (frontier.join(edges, "seed").where(F.col("__v") > F.col("__pos"))
+                 .withColumn("__n", narrowed)
+                 .where((F.size("__n") >= min_common) & (F.size("__n") < F.size("__common"))))
+        step = later.groupBy("seed").agg(F.min_by(F.struct("__v", "__n"), "__v").alias("__s"))
+        frontier = materialize(step.select("seed", F.col("__s.__v").alias("__pos"),
+                                           F.col("__s.__n").alias("__common")))
+        changes.append(frontier)
+    else:
+        raise RuntimeError(f"greedy grouping did not settle within {max_rounds} rounds")
+    points = changes[0]
+    for more in changes[1:]:
+        points = points.unionByName(more)
+    before = (edges.join(points, "seed").where(F.col("__pos") < F.col("__v"))
+              .groupBy("seed", "__v", "__p").agg(F.max_by("__common", "__pos").alias("__state")))
+    admitted = (before.where(F.size(F.array_intersect("__state", "__p")) >= min_common)
+                .select("seed", F.col("__v").alias("__member")))
+    starters = first.select("seed", F.col("__f.__v").alias("__member"))
+    members = (admitted.unionByName(starters)
+               .groupBy("seed").agg(F.collect_list("__member").alias("__members")))
+    final = points.groupBy("seed").agg(F.max_by("__common", "__pos").alias("products"))
+    return members.join(final, "seed").select(
+        "seed", F.array_sort(F.concat(F.array("seed"), F.col("__members"))).alias("users"), "products")
+
+
 def disjoint_groups(candidates: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Keep candidate groups in seed order unless they overlap a group already kept.
 

@@ -163,3 +163,12 @@ def test_group_blocks_render(spark):
     block = affinity.group_report_blocks(groups).collect()[0]
     assert block.first_user == "A"
     assert block.block == "Group: A, B\nCommon Products:\np1\np2\np3\n\n"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_greedy_change_point_path_matches_brute_force(spark, root, folder):
+    data_dir = f"{root}/{folder}"
+    candidates, _ = brute_force_greedy(brute_force_likes(data_dir))
+    likes = affinity.distinct_likes(spark.read.parquet(f"{data_dir}/reviews.parquet"))
+    got = affinity.greedy_candidate_groups(affinity.affine_user_pairs(likes), max_folded_partners=2)
+    assert_same_bag(got.collect(), candidates, f"change points {folder}")
