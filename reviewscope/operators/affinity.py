@@ -333,6 +333,23 @@ def disjoint_groups(candidates: DataFrame, max_rounds: int = 100_000) -> DataFra
     return with_position(kept, [F.col("seed").asc()]).select("position", "seed", "users", "products")
 
 
+TASTE_METHODS = ("shared", "signature", "greedy")
+
+
+def taste_groups(reviews: DataFrame, min_score: int = 4, min_common: int = 3, method: str = "shared") -> DataFrame:
+    """Job 3 from the review table in one call: ``shared`` gives :func:`affinity_groups`,
+    ``signature`` :func:`signature_groups` and ``greedy`` :func:`disjoint_groups` over
+    :func:`greedy_candidate_groups`."""
+    likes = distinct_likes(reviews, min_score)
+    if method == "shared":
+        return affinity_groups(likes, product_triple_groups(affine_user_pairs(likes, min_common)))
+    if method == "signature":
+        return signature_groups(likes, min_common)
+    if method == "greedy":
+        return disjoint_groups(greedy_candidate_groups(affine_user_pairs(likes, min_common), min_common))
+    raise ValueError(f"method must be one of {TASTE_METHODS}")
+
+
 def group_report_blocks(groups: DataFrame) -> DataFrame:
     """Render groups as text blocks: 'Group: ' and the members joined by ', ', a line feed,
     'Common Products:' and a line feed, each product followed by a line feed, and one more line

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reviewscope.operators import affinity, approx, helpfulness, products
 from reviewscope.plans import jobs
 from reviewscope.operators.reports import report_order, yearly_report_lines as _report_lines
-from reviewscope.functions.time import review_year
 from reviewscope.schema import (REVIEW_COLUMNS, REVIEW_SCHEMA, SCORE_EXTRACT, VOTE_EXTRACT,
                                 VOTE_EXTRACT_HEADER, WORD_EXTRACT)
 from reviewscope.session import new_work_path, shared_work_dir
@@ -184,18 +183,17 @@ def _extract_round_trip(spark: SparkSession, df: DataFrame, layout, header: str
 
 def export_word_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word job's extract (UTC year, product_id, text) written tab-separated and read back."""
-    reviews = read_reviews(spark, data_dir)
-    rows = reviews.select(review_year("time").alias("year"), "product_id", "text")
+    rows = extracts.job_input(read_reviews(spark, data_dir), "words")
     return _extract_round_trip(spark, rows, WORD_EXTRACT, None, "word-extract")
 
 
 def export_vote_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_reviews(spark, data_dir).select("user_id", "helpful_num", "helpful_den")
+    rows = extracts.job_input(read_reviews(spark, data_dir), "helpfulness")
     return _extract_round_trip(spark, rows, VOTE_EXTRACT, VOTE_EXTRACT_HEADER, "vote-extract")
 
 
 def export_score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_reviews(spark, data_dir).select("product_id", "user_id", "score")
+    rows = extracts.job_input(read_reviews(spark, data_dir), "scores")
     return _extract_round_trip(spark, rows, SCORE_EXTRACT, None, "score-extract")
 
 

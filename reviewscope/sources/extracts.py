@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewscope.functions.numbers import empty_to_null, strict_int
+from reviewscope.functions.time import review_year
 from reviewscope.schema import SCORE_EXTRACT, VOTE_EXTRACT, VOTE_EXTRACT_HEADER, WORD_EXTRACT
 
 
@@ -48,3 +49,16 @@ def parse_vote_extract(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def parse_score_extract(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """(product_id, user_id, score) rows of the taste job's extract (no header)."""
     return parse_tab_lines(lines, SCORE_EXTRACT, None, line_col)
+
+
+def job_input(reviews: DataFrame, job: str) -> DataFrame:
+    """Narrow the review table to one job's three extract columns: ``words`` gives (UTC year,
+    product_id, text), ``helpfulness`` (user_id, helpful_num, helpful_den) and ``scores``
+    (product_id, user_id, score)."""
+    if job == "words":
+        return reviews.select(review_year("time").alias("year"), "product_id", "text")
+    if job == "helpfulness":
+        return reviews.select("user_id", "helpful_num", "helpful_den")
+    if job == "scores":
+        return reviews.select("product_id", "user_id", "score")
+    raise ValueError("job must be 'words', 'helpfulness' or 'scores'")
