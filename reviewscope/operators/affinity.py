@@ -156,18 +156,24 @@ def _group_order() -> list[Column]:
     return [F.col("users").asc(), F.col("products").asc()]
 
 
-def affinity_groups(likes: DataFrame, triple_groups: DataFrame) -> DataFrame:
+def affinity_groups(pairs: DataFrame, triple_groups: DataFrame) -> DataFrame:
     """Distinct fan groups of the product triples, each with every product all members like.
 
-    The common products are found by counting, per group and product, the members that like the
-    product (members exploded and joined to the likes), never by unioning triples: a group's
-    common set can hold products that no triple of that exact group contains.
+    With u the group's first member, the common products are the intersection of I(u, v), the
+    products u shares with each other member v; each (u, v) is an affine pair, since both like
+    the group's triple. They are counted per group and product (shared products of the pairs
+    exploded), never unioned from triples: a group's common set can hold products that no triple
+    of that exact group contains. Counting over the pairs' shared products instead of the
+    members' whole baskets keeps the rows small when members like many products.
     """
     groups = triple_groups.select("users").distinct()
-    members = groups.select("users", F.explode("users").alias("user_id"))
-    counted = (members.join(likes, "user_id").groupBy("users", "product_id")
-               .agg(F.count(F.lit(1)).alias("__n")))
-    common = (counted.where(F.col("__n") == F.size("users"))
+    others = groups.select("users", F.col("users")[0].alias("user_a"),
+                           F.explode(F.slice("users", 2, F.size("users"))).alias("user_b"))
+    shared = others.join(pairs.select("user_a", "user_b", F.col("products").alias("__shared")),
+                         ["user_a", "user_b"])
+    counted = (shared.select("users", F.explode("__shared").alias("product_id"))
+               .groupBy("users", "product_id").agg(F.count(F.lit(1)).alias("__n")))
+    common = (counted.where(F.col("__n") == F.size("users") - 1)
               .groupBy("users").agg(F.array_sort(F.collect_list("product_id")).alias("products")))
     return with_position(common, _group_order()).select("position", "users", "products")
 
@@ -342,7 +348,8 @@ def taste_groups(reviews: DataFrame, min_score: int = 4, min_common: int = 3, me
     :func:`greedy_candidate_groups`."""
     likes = distinct_likes(reviews, min_score)
     if method == "shared":
-        return affinity_groups(likes, product_triple_groups(affine_user_pairs(likes, min_common)))
+        pairs = affine_user_pairs(likes, min_common)
+        return affinity_groups(pairs, product_triple_groups(pairs))
     if method == "signature":
         return signature_groups(likes, min_common)
     if method == "greedy":

@@ -69,7 +69,8 @@ def user_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shared_groups(likes: DataFrame) -> DataFrame:
-    return affinity.affinity_groups(likes, affinity.product_triple_groups(affinity.affine_user_pairs(likes)))
+    pairs = affinity.affine_user_pairs(likes)
+    return affinity.affinity_groups(pairs, affinity.product_triple_groups(pairs))
 
 
 def affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

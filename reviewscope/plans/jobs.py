@@ -125,8 +125,7 @@ def affinity_extract_job(spark: SparkSession, input_path: str, output_path: str)
     """Taste groups from the score extract (repeated lines give one like), written as one JSON
     record per group in group order."""
     scores = extracts.parse_score_extract(read_line_table(spark, input_path))
-    likes = affinity.distinct_likes(scores)
-    groups = affinity.affinity_groups(likes, affinity.product_triple_groups(affinity.affine_user_pairs(likes)))
+    groups = affinity.taste_groups(scores, method="shared")
     sinks.write_json_lines(groups.orderBy("position"), output_path)
     return sinks.read_json_lines(spark, output_path, GROUPS_SCHEMA)
 
