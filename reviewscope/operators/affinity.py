@@ -94,11 +94,46 @@ def co_liking_pairs(likes: DataFrame, block: int = DEFAULT_FAN_BLOCK) -> DataFra
     return _pairs_within_products(tagged)
 
 
-def _ranked_baskets(likes: DataFrame) -> DataFrame:
-    """Each user's liked products with their popularity, rarest first (ties by product id)."""
-    ranked = likes.join(product_popularity(likes), "product_id")
-    return ranked.groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("fans"), F.col("product_id")))).alias("__ranked"))
+def _prefix_likes(likes: DataFrame, min_common: int, block: int) -> DataFrame:
+    """Likes inside the prefix of each basket, with products ordered rarest first.
+
+    The prefix of a basket of n >= ``min_common`` products is all but its ``min_common`` - 1 most
+    popular products. Those are found per user with a row_number filter (WindowGroupLimit trims
+    them map-side) and removed by an anti-join, so no basket is ever gathered into one row.
+    Each prefix like carries its product's block count for the fan pairing.
+    """
+    popularity = product_popularity(likes)
+    ranked = likes.join(popularity, "product_id")
+    most_popular = Window.partitionBy("user_id").orderBy(F.col("fans").desc(), F.col("product_id").desc())
+    tail = (ranked.select("user_id", "product_id", F.row_number().over(most_popular).alias("__r"))
+            .where(F.col("__r") < min_common).select("user_id", "product_id"))
+    sizes = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("__size"))
+    big_enough = sizes.where(F.col("__size") >= min_common).select("user_id")
+    return (ranked.join(big_enough, "user_id", "left_semi").join(tail, ["user_id", "product_id"], "left_anti")
+            .select("user_id", "product_id", _block_count(F.col("fans"), block).alias("__blocks")))
+
+
+def shared_products(candidates: DataFrame, likes: DataFrame, min_common: int) -> DataFrame:
+    """For candidate pairs (user_a, user_b): the products both like, sorted, keeping pairs with
+    at least ``min_common`` of them.
+
+    Each pair is expanded through the likes of its member with fewer likes, and every expanded
+    row is checked against the other member's likes with a semi-join, so a user who likes a
+    great many products costs only as much as their partners' baskets.
+    """
+    sizes = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("__size"))
+    sized = (candidates
+             .join(sizes.select(F.col("user_id").alias("user_a"), F.col("__size").alias("__na")), "user_a")
+             .join(sizes.select(F.col("user_id").alias("user_b"), F.col("__size").alias("__nb")), "user_b"))
+    a_smaller = (F.col("__na") < F.col("__nb")) | ((F.col("__na") == F.col("__nb")) & (F.col("user_a") < F.col("user_b")))
+    oriented = sized.select("user_a", "user_b",
+                            F.when(a_smaller, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
+                            F.when(a_smaller, F.col("user_b")).otherwise(F.col("user_a")).alias("__other"))
+    expanded = oriented.join(likes, "user_id")
+    other_likes = likes.select(F.col("user_id").alias("__other"), "product_id")
+    both = expanded.join(other_likes, ["__other", "product_id"], "left_semi")
+    grouped = both.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+    return grouped.where(F.size("products") >= min_common)
 
 
 def affine_user_pairs(likes: DataFrame, min_common: int = 3, block: int = DEFAULT_FAN_BLOCK) -> DataFrame:
@@ -108,21 +143,11 @@ def affine_user_pairs(likes: DataFrame, min_common: int = 3, block: int = DEFAUL
     Prefix filtering keeps the search exact without pairing every fan of popular products: with
     products ordered rarest first, two baskets sharing ``min_common`` products share one within
     their first |P(u)| - min_common + 1 products. Only those prefix likes are paired (popular
-    products sort last and mostly drop out), and each candidate pair is then checked against
-    both full baskets with ``array_intersect``.
+    products sort last and mostly drop out), and each candidate pair is then checked exactly
+    (:func:`shared_products`).
     """
-    baskets = _ranked_baskets(likes).where(F.size("__ranked") >= min_common)
-    prefix = F.slice("__ranked", 1, F.size("__ranked") - min_common + 1)
-    prefix_likes = baskets.select("user_id", F.explode(prefix).alias("__p")).select(
-        "user_id", F.col("__p.product_id").alias("product_id"),
-        _block_count(F.col("__p.fans"), block).alias("__blocks"))
-    candidates = _pairs_within_products(prefix_likes).select("user_a", "user_b").distinct()
-    sorted_baskets = baskets.select("user_id", F.array_sort(F.transform("__ranked", lambda x: x["product_id"])).alias("__p"))
-    a = sorted_baskets.select(F.col("user_id").alias("user_a"), F.col("__p").alias("__pa"))
-    b = sorted_baskets.select(F.col("user_id").alias("user_b"), F.col("__p").alias("__pb"))
-    shared = candidates.join(a, "user_a").join(b, "user_b").select(
-        "user_a", "user_b", F.array_intersect("__pa", "__pb").alias("products"))
-    return shared.where(F.size("products") >= min_common)
+    candidates = _pairs_within_products(_prefix_likes(likes, min_common, block)).select("user_a", "user_b").distinct()
+    return shared_products(candidates, likes, min_common)
 
 
 def _triples(pairs: DataFrame) -> DataFrame:
