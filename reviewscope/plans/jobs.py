@@ -61,10 +61,10 @@ def top_words_extract_job(spark: SparkSession, input_path: str, output_path: str
 
 
 def top_words_table_job(spark: SparkSession, input_path: str, database: str) -> DataFrame:
-    """The word job kept in named tables: ``<database>.review_records`` holds the parsed records
-    and ``<database>.top_words`` the result, products without qualifying words left out of a year
-    before ranking. A rerun replaces both tables."""
-    stored = sinks.store_table(_reviews(spark, input_path), f"{database}.review_records")
+    """The word job kept in named tables: ``<database>.word_job_records`` holds the parsed
+    records and ``<database>.top_words`` the result, products without qualifying words left out
+    of a year before ranking. A rerun replaces both tables."""
+    stored = sinks.store_table(_reviews(spark, input_path), f"{database}.word_job_records")
     result = products.yearly_top_product_words(stored, wordless="skip")
     return sinks.store_table(result, f"{database}.top_words")
 
@@ -101,10 +101,10 @@ def appreciation_extract_job(spark: SparkSession, input_path: str, output_path:
 
 
 def appreciation_table_job(spark: SparkSession, input_path: str, output_path: str, database: str) -> DataFrame:
-    """The helpfulness job kept in named tables (``review_records``, ``user_appreciation``) and
-    written as comma-separated lines user_id,appreciation in rank order. A rerun replaces the
-    tables and the folder."""
-    stored = sinks.store_table(_reviews(spark, input_path), f"{database}.review_records")
+    """The helpfulness job kept in named tables (``helpfulness_job_records``,
+    ``user_appreciation``) and written as comma-separated lines user_id,appreciation in rank
+    order. A rerun replaces the tables and the folder."""
+    stored = sinks.store_table(_reviews(spark, input_path), f"{database}.helpfulness_job_records")
     ranking = sinks.store_table(helpfulness.user_appreciation_ranking(stored), f"{database}.user_appreciation")
     sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), output_path, mode="overwrite")
     return ranking

@@ -52,7 +52,7 @@ def test_table_jobs_replace_tables_on_rerun(spark, data, parsed):
     expected = products.yearly_top_product_words(parsed, wordless="skip").collect()
     assert_same_bag(first, expected, "table job")
     assert_same_bag(second, expected, "table job rerun")
-    assert spark.table("job_tests.review_records").count() == parsed.count()
+    assert spark.table("job_tests.word_job_records").count() == parsed.count()
 
 
 def test_report_job_writes_report_order(spark, data):
