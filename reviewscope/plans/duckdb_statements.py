@@ -11,6 +11,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Analysis name -> DuckDB SQL text."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
