@@ -136,9 +136,7 @@ def affinity_signature_job(spark: SparkSession, input_path: str, output_path: st
     liked = sinks.store_table(affinity.liked_reviews(_reviews(spark, input_path)), f"{database}.liked_reviews")
     groups = sinks.store_table(affinity.signature_groups(affinity.distinct_likes(liked)),
                                f"{database}.signature_groups")
-    lines = groups.select(sinks.delimited_array_line(F.col("users"), F.col("products")).alias("line"),
-                          "position")
-    sinks.write_text_lines(lines, output_path, "line", [F.col("position")])
+    sinks.write_delimited_arrays(groups, output_path, "users", "products", [F.col("position")])
     return groups
 
 

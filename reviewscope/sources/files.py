@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewscope.functions.numbers import empty_to_null, strict_int
-from reviewscope.schema import REVIEW_FIELDS, REVIEW_SCHEMA, extract_schema
+from reviewscope.schema import REVIEW_FIELDS, extract_schema
 
 _ALL_TEXT = T.StructType([T.StructField(name, T.StringType(), True) for _, name, _ in REVIEW_FIELDS])
 
@@ -60,4 +60,4 @@ def read_job_tsv(spark: SparkSession, path: str, layout) -> DataFrame:
     return spark.read.schema(extract_schema(layout)).option("sep", "\t").option("quote", "").csv(path)
 
 
-__all__ = ["REVIEW_SCHEMA", "read_reviews_csv", "read_csv_by_header", "read_delimited", "read_job_tsv"]
+__all__ = ["read_reviews_csv", "read_csv_by_header", "read_delimited", "read_job_tsv"]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewscope.schema import REVIEW_SCHEMA, extract_schema
+from reviewscope.schema import REVIEW_SCHEMA
 from reviewscope.sources.extracts import parse_tab_lines
 
 # Reading with a NUL null marker keeps an empty quoted field ("") apart from an absent one.
@@ -79,16 +79,28 @@ def delimited_array_line(first: Column, second: Column, item_sep: str = ITEM_SEP
     return F.concat(F.array_join(first, item_sep), F.lit(sep), F.array_join(second, item_sep))
 
 
+def write_delimited_arrays(df: DataFrame, path: str, first: str, second: str, order: list[Column],
+                           item_sep: str = ITEM_SEPARATOR, sep: str = ",", mode: str = "overwrite") -> None:
+    """Write two array columns as delimited text lines in ``order`` (a CSV writer cannot write
+    arrays): items joined by ``item_sep``, the two arrays joined by ``sep``."""
+    lines = df.select(delimited_array_line(F.col(first), F.col(second), item_sep, sep).alias("__line"), *order)
+    write_text_lines(lines, path, "__line", order, mode)
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if absent, optionally at ``location`` (a shared folder)."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def store_table(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as the named table, replacing earlier contents (created if absent), and
-    return the stored table. Rerunning, or running after a stopped run, leaves one copy."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def store_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    """Store ``df`` as the named table and return the stored table.
+
+    ``overwrite`` replaces earlier contents (creating the table if absent), so rerunning, or
+    running after a stopped run, leaves one copy; ``ignore`` keeps an existing table as it is
+    (CREATE TABLE IF NOT EXISTS); ``error`` refuses an existing table.
+    """
+    df.write.mode(mode).format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -99,5 +111,5 @@ def drop_table(spark: SparkSession, name: str) -> None:
 __all__ = [
     "ITEM_SEPARATOR", "write_csv", "read_csv", "write_tab_extract", "read_tab_extract",
     "write_json_lines", "read_json_lines", "write_text_lines", "delimited_array_line",
-    "ensure_database", "store_table", "drop_table", "extract_schema",
+    "write_delimited_arrays", "ensure_database", "store_table", "drop_table",
 ]
