@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join splitting,
-# broadcast conversion), UTC as the session zone, and no web UI.
+# broadcast conversion), UTC as the session zone, no web UI, and removal of checkpoint files once
+# nothing refers to them (the iterative groupings checkpoint every round).
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
