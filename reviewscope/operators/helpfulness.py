@@ -17,12 +17,13 @@ def review_utilities(reviews: DataFrame) -> DataFrame:
     return reviews.select("id", "user_id", utility("helpful_num", "helpful_den").alias("utility"))
 
 
-def user_appreciation(reviews: DataFrame, nulls: str = "count") -> DataFrame:
+def user_appreciation(reviews: DataFrame, nulls: str = "count", key: str = "user_id") -> DataFrame:
     """Per user: the mean of the utilities of their reviews (a mean of ratios, not a ratio of sums).
 
     ``nulls='count'`` keeps reviews with missing votes: they count in the denominator and add
     nothing, and a user whose utilities are all NULL gets NULL. ``nulls='drop'`` removes reviews
-    with a missing numerator or denominator first. NULL user_id is one more user.
+    with a missing numerator or denominator first. NULL user_id is one more user. ``key`` names
+    the column reviews are grouped by (``product_id`` ranks products the same way).
 
     Besides ``appreciation`` (double), the result carries ``rank_key``: the same mean computed in
     exact decimal arithmetic and rounded to 6 places, so the ranking does not depend on the order
@@ -30,27 +31,27 @@ def user_appreciation(reviews: DataFrame, nulls: str = "count") -> DataFrame:
     """
     if nulls not in NULL_MODES:
         raise ValueError(f"nulls must be one of {NULL_MODES}")
-    rows = reviews.select("user_id", "helpful_num", "helpful_den")
+    rows = reviews.select(key, "helpful_num", "helpful_den")
     if nulls == "drop":
         rows = rows.where(F.col("helpful_num").isNotNull() & F.col("helpful_den").isNotNull())
     num = F.col("helpful_num").cast("decimal(10,0)")
     den = F.col("helpful_den").cast("decimal(10,0)")
     no_votes = F.col("helpful_den").isNull() | (F.col("helpful_den") == 0)
     exact = F.when(no_votes, F.lit(0).cast("decimal(21,11)")).otherwise(num / den)
-    agg = rows.groupBy("user_id").agg(
+    agg = rows.groupBy(key).agg(
         F.sum(utility("helpful_num", "helpful_den")).alias("__sum"),
         F.sum(exact).alias("__exact_sum"),
         F.count(F.lit(1)).alias("__rows"),
     )
     return agg.select(
-        "user_id",
+        key,
         (F.col("__sum") / F.col("__rows")).alias("appreciation"),
         F.round(F.col("__exact_sum") / F.col("__rows"), 6).alias("rank_key"),
     )
 
 
-def _ranking_order():
-    return [F.col("rank_key").desc_nulls_last(), F.col("user_id").desc_nulls_last()]
+def _ranking_order(key: str = "user_id"):
+    return [F.col("rank_key").desc_nulls_last(), F.col(key).desc_nulls_last()]
 
 
 def user_appreciation_ranking(reviews: DataFrame, nulls: str = "count") -> DataFrame:
@@ -60,6 +61,13 @@ def user_appreciation_ranking(reviews: DataFrame, nulls: str = "count") -> DataF
     return ranked.select("position", "user_id", "appreciation")
 
 
+def product_appreciation_ranking(reviews: DataFrame, nulls: str = "count") -> DataFrame:
+    """All products numbered by the mean helpfulness of their reviews, by the same rules as the
+    user ranking (rounded mean descending, then product id descending, NULLs last)."""
+    ranked = with_position(user_appreciation(reviews, nulls, key="product_id"), _ranking_order("product_id"))
+    return ranked.select("position", "product_id", "appreciation")
+
+
 def top_users(reviews: DataFrame, n: int = 20, nulls: str = "count") -> DataFrame:
     """The first ``n`` users of the ranking.
 

@@ -123,6 +123,10 @@ def review_utilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return helpfulness.review_utilities(read_reviews(spark, data_dir))
 
 
+def product_appreciation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return helpfulness.product_appreciation_ranking(read_reviews(spark, data_dir))
+
+
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return helpfulness.top_users(read_reviews(spark, data_dir))
 
@@ -170,6 +174,11 @@ def reject_malformed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines.reject_malformed_reviews(records)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = export_lines.parse_export_records(read_lines(spark, data_dir, "review_lines"))
+    return export_lines.quarantine_summary(records)
+
+
 def reviews_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed exports stored as the named table ``<work database>.reviews`` (replaced on rerun)."""
     parsed = export_lines.parse_review_csv(read_lines(spark, data_dir, "review_lines"))

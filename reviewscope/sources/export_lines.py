@@ -259,6 +259,17 @@ def reject_malformed_reviews(records: DataFrame) -> DataFrame:
     return failed
 
 
+def quarantine_summary(records: DataFrame) -> DataFrame:
+    """Per export file and job: how many records fail the job's needs, out of how many records.
+    Files where every record passes a job give that job a row with ``failed`` 0."""
+    totals = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
+    failed = reject_malformed_reviews(records).groupBy("file_name", "job").agg(F.count(F.lit(1)).alias("failed"))
+    jobs = totals.select("file_name", "records", F.explode(F.array(*[F.lit(j) for j in JOB_REQUIREMENTS])).alias("job"))
+    return (jobs.join(failed, ["file_name", "job"], "left")
+            .select("file_name", "job", F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+                    F.col("records").cast("bigint")))
+
+
 def records_for_job(records: DataFrame, job: str) -> DataFrame:
     """The records that carry every field ``job`` needs (the rows the quarantine lets through)."""
     cond = F.lit(True)
@@ -270,5 +281,5 @@ def records_for_job(records: DataFrame, job: str) -> DataFrame:
 __all__ = [
     "EXPORT_HEADER_NAMES", "clean_lines", "csv_fields", "assemble_records", "parse_export_records",
     "parse_review_csv", "parse_review_csv_single_line", "parse_reviews_by_header",
-    "split_reviews_unquoted", "reject_malformed_reviews", "records_for_job",
+    "split_reviews_unquoted", "reject_malformed_reviews", "quarantine_summary", "records_for_job",
 ]
