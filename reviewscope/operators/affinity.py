@@ -144,8 +144,10 @@ def affine_user_pairs(likes: DataFrame, min_common: int = 3, block: int = DEFAUL
     products ordered rarest first, two baskets sharing ``min_common`` products share one within
     their first |P(u)| - min_common + 1 products. Only those prefix likes are paired (popular
     products sort last and mostly drop out), and each candidate pair is then checked exactly
-    (:func:`shared_products`).
+    (:func:`shared_products`). The likes are read about six times, so they are checkpointed
+    once first (two short columns, far smaller than the reviews they come from).
     """
+    likes = materialize(likes.select("user_id", "product_id"))
     candidates = _pairs_within_products(_prefix_likes(likes, min_common, block)).select("user_a", "user_b").distinct()
     return shared_products(candidates, likes, min_common)
 
@@ -373,7 +375,7 @@ def taste_groups(reviews: DataFrame, min_score: int = 4, min_common: int = 3, me
     :func:`greedy_candidate_groups`."""
     likes = distinct_likes(reviews, min_score)
     if method == "shared":
-        pairs = affine_user_pairs(likes, min_common)
+        pairs = materialize(affine_user_pairs(likes, min_common))
         return affinity_groups(pairs, product_triple_groups(pairs))
     if method == "signature":
         return signature_groups(likes, min_common)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.operators import affinity, approx, helpfulness, products
+from reviewscope.operators.ordering import materialize
 from reviewscope.plans import jobs
 from reviewscope.operators.reports import report_order, yearly_report_lines as _report_lines
 from reviewscope.schema import (REVIEW_COLUMNS, REVIEW_SCHEMA, SCORE_EXTRACT, VOTE_EXTRACT,
@@ -69,7 +70,7 @@ def user_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shared_groups(likes: DataFrame) -> DataFrame:
-    pairs = affinity.affine_user_pairs(likes)
+    pairs = materialize(affinity.affine_user_pairs(likes))
     return affinity.affinity_groups(pairs, affinity.product_triple_groups(pairs))
 
 
