@@ -27,8 +27,9 @@ from reviewscope.schema import EXPORT_HEADER_NAMES, REVIEW_FIELDS
 BOM = "﻿"
 # Lines per block of the two-level quoting scan.
 DEFAULT_BLOCK_LINES = 1 << 16
-# Above this many export files the per-file header table is joined by shuffle, not broadcast.
-MAX_BROADCAST_FILES = 1_000_000
+# Above this many export files (about 12 MB of header lines) the per-file header table is joined
+# by shuffle, not broadcast.
+MAX_BROADCAST_FILES = 100_000
 
 # CSV grammar pieces (Java regex). A quoted field's content: characters other than a quote, or a
 # doubled quote; possessive, so a lone quote always ends it. Written as runs of non-quotes
