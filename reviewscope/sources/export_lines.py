@@ -11,8 +11,7 @@ file. That state is computed without sending a whole file to one task: each line
 the function "state at line start -> state at line end" (one of four: keep, flip, always open,
 always closed), lines are grouped into fixed-size blocks, the functions are composed inside each
 block with window functions, the block summaries (one row per block) are composed per file, and
-the result is joined back. Only records that really span several lines are grouped; all
-single-line records pass straight through.
+the result is joined back; finally the lines of each record are grouped and joined.
 """
 
 from __future__ import annotations
@@ -92,6 +91,40 @@ def _compose(is_const: Column, const_val: Column, flip: Column, window: Window,
     return F.when(k_val.isNull(), from_start).otherwise(from_const)
 
 
+def _block_summaries(base: DataFrame) -> DataFrame:
+    """One row per block of lines: the quoting state at the block's start (``__S``) and the
+    first line of the record open at that point (``__carry``), composed over earlier blocks.
+
+    Each block is folded in line order over small (line_no, flags) structs, at most
+    ``block_lines`` of them, giving its end state and last record start for either start state;
+    the blocks of a file are then composed with window functions (one row per block).
+    """
+    items = F.array_sort(F.collect_list(F.struct("line_no", "__f0", "__f1", "__skip")))
+    start = F.struct(F.lit(False).alias("s0"), F.lit(True).alias("s1"),
+                     F.lit(None).cast("long").alias("l0"), F.lit(None).cast("long").alias("l1"))
+
+    def step(acc, x):
+        return F.struct(
+            F.when(acc["s0"], x["__f1"]).otherwise(x["__f0"]).alias("s0"),
+            F.when(acc["s1"], x["__f1"]).otherwise(x["__f0"]).alias("s1"),
+            F.when(~acc["s0"] & ~x["__skip"], x["line_no"]).otherwise(acc["l0"]).alias("l0"),
+            F.when(~acc["s1"] & ~x["__skip"], x["line_no"]).otherwise(acc["l1"]).alias("l1"))
+
+    folded = (base.select("file_name", "__blk", "line_no", "__f0", "__f1", "__skip")
+              .groupBy("file_name", "__blk").agg(F.aggregate(items, start, step).alias("__end")))
+    per_file = Window.partitionBy("file_name").orderBy("__blk")
+    b_const = F.col("__end.s0") == F.col("__end.s1")
+    b_flip = F.col("__end.s0") & ~F.col("__end.s1")
+    blocks = folded.withColumn("__flip_cum", F.sum(b_flip.cast("long")).over(
+        per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    blocks = blocks.withColumn("__S", _compose(b_const, F.col("__end.s0"), b_flip, per_file, F.lit(False)))
+    effective_start = F.when(F.col("__S"), F.col("__end.l1")).otherwise(F.col("__end.l0"))
+    return blocks.select(
+        "file_name", "__blk", "__S",
+        F.last(effective_start, ignorenulls=True).over(per_file.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__carry"))
+
+
 def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Group cleaned export lines into CSV records.
 
@@ -99,6 +132,9 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     line. Line 1 of each file is the header; later lines equal to it and empty lines are skipped
     when they stand outside a quoted field. Lines of a multi-line record are joined by a line
     feed.
+
+    The line text is shuffled twice: once by (file, block) for the in-block window functions and
+    once by record for joining a record's lines; the block summaries travel as small structs.
     """
     opens_closed = F.col("line").rlike(_OPENS_FROM_CLOSED)
     opens_open = F.col("line").rlike(_OPENS_FROM_OPEN)
@@ -120,45 +156,20 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
         _compose(is_const, F.col("__f0"), flip, in_block, F.lit(True)).alias("__g1"))
     starts = [(~F.col(f"__g{s}") & ~F.col("__skip")) for s in (0, 1)]
     staged = staged.select(
-        "*",
-        *[F.max(F.when(starts[s], F.col("line_no"))).over(running).alias(f"__ls{s}") for s in (0, 1)],
-        *[F.when(F.col(f"__g{s}"), F.col("__f1")).otherwise(F.col("__f0")).alias(f"__h{s}") for s in (0, 1)])
-
-    # One row per block: its composed function (end state for each start state) and its last
-    # record start for each start state.
-    blocks = staged.groupBy("file_name", "__blk").agg(
-        F.max_by(F.struct("__h0", "__h1"), "line_no").alias("__end"),
-        F.max("__ls0").alias("__bs0"), F.max("__ls1").alias("__bs1"))
-    per_file = Window.partitionBy("file_name").orderBy("__blk")
-    b_const = F.col("__end.__h0") == F.col("__end.__h1")
-    b_flip = F.col("__end.__h0") & ~F.col("__end.__h1")
-    blocks = blocks.withColumn("__flip_cum", F.sum(b_flip.cast("long")).over(
-        per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    blocks = blocks.withColumn("__S", _compose(b_const, F.col("__end.__h0"), b_flip, per_file, F.lit(False)))
-    blocks = blocks.withColumn("__eff_start", F.when(F.col("__S"), F.col("__bs1")).otherwise(F.col("__bs0")))
-    blocks = blocks.select(
-        "file_name", "__blk", "__S",
-        F.last("__eff_start", ignorenulls=True).over(per_file.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("__carry"))
+        "*", *[F.max(F.when(starts[s], F.col("line_no"))).over(running).alias(f"__ls{s}") for s in (0, 1)])
 
-    states = staged.join(blocks, ["file_name", "__blk"])
+    states = staged.join(_block_summaries(base), ["file_name", "__blk"])
     state = F.when(F.col("__S"), F.col("__g1")).otherwise(F.col("__g0"))
-    end_state = F.when(state, F.col("__f1")).otherwise(F.col("__f0"))
     record_start = F.coalesce(F.when(F.col("__S"), F.col("__ls1")).otherwise(F.col("__ls0")), F.col("__carry"))
-    located = states.select("file_name", "line_no", "line", "__header", "__skip",
-                            state.alias("__open"), end_state.alias("__open_after"),
-                            record_start.alias("__record"))
-    located = located.where(F.col("__open") | ~F.col("__skip")).where(F.col("__record").isNotNull())
-
-    single = ~F.col("__open") & ~F.col("__open_after")
-    one_line = located.where(single).select("file_name", "line_no", F.col("line").alias("record"), "__header")
-    pieces = (located.where(~single).groupBy("file_name", "__record")
+    located = (states.where(state | ~F.col("__skip"))
+               .select("file_name", "line_no", "line", "__header", record_start.alias("__record"))
+               .where(F.col("__record").isNotNull()))
+    pieces = (located.groupBy("file_name", "__record")
               .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts"),
-                   F.first("__header").alias("__header")))
-    many_lines = pieces.select("file_name", F.col("__record").alias("line_no"),
-                               F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("record"),
-                               "__header")
-    return one_line.unionByName(many_lines).withColumnRenamed("__header", "header")
+                   F.first("__header").alias("header")))
+    return pieces.select("file_name", F.col("__record").alias("line_no"),
+                         F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("record"),
+                         "header")
 
 
 def _typed(fields: Column, index_of) -> list[Column]:
