@@ -125,7 +125,7 @@ def shared_products(candidates: DataFrame, likes: DataFrame, min_common: int) ->
     sized = (candidates
              .join(sizes.select(F.col("user_id").alias("user_a"), F.col("__size").alias("__na")), "user_a")
              .join(sizes.select(F.col("user_id").alias("user_b"), F.col("__size").alias("__nb")), "user_b"))
-    a_smaller = (F.col("__na") < F.col("__nb")) | ((F.col("__na") == F.col("__nb")) & (F.col("user_a") < F.col("user_b")))
+    a_smaller = F.col("__na") <= F.col("__nb")
     oriented = sized.select("user_a", "user_b",
                             F.when(a_smaller, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
                             F.when(a_smaller, F.col("user_b")).otherwise(F.col("user_a")).alias("__other"))
