@@ -106,7 +106,7 @@ def affinity_groups_delimited_export(spark: SparkSession, data_dir: str) -> Data
     groups = _shared_groups(_likes(spark, data_dir))
     path = new_work_path(spark, "group-lines")
     lines = groups.select(sinks.delimited_array_line(F.col("users"), F.col("products")).alias("line"))
-    sinks.write_text_lines(lines, path, "line", [F.col("line")])
+    sinks.write_text_lines(lines, path, "line", [F.col("line")], mode="overwrite")
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
@@ -188,7 +188,7 @@ def reviews_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _extract_round_trip(spark: SparkSession, df: DataFrame, layout, header: str | None, label: str) -> DataFrame:
     path = new_work_path(spark, label)
-    sinks.write_tab_extract(df, path, header)
+    sinks.write_tab_extract(df, path, header, mode="overwrite")
     return sinks.read_tab_extract(spark, path, layout, header)
 
 
@@ -291,7 +291,7 @@ def top_words_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested yearly top words written as JSON lines and read back."""
     nested = products.nest_top_words(products.yearly_top_product_words(read_reviews(spark, data_dir)))
     path = new_work_path(spark, "top-words-json")
-    sinks.write_json_lines(nested, path)
+    sinks.write_json_lines(nested, path, mode="overwrite")
     return sinks.read_json_lines(spark, path, NESTED_WORDS_SCHEMA)
 
 

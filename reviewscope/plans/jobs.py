@@ -56,7 +56,7 @@ def top_words_extract_job(spark: SparkSession, input_path: str, output_path: str
     rows = extracts.parse_word_extract(read_line_table(spark, input_path))
     keyed = rows.where(F.col("year").isNotNull() & F.col("product_id").isNotNull())
     nested = products.nest_top_words(products.top_product_words(keyed)).drop("review_count")
-    sinks.write_json_lines(nested, output_path)
+    sinks.write_json_lines(nested, output_path, mode="overwrite")
     return sinks.read_json_lines(spark, output_path, EXTRACT_WORDS_SCHEMA)
 
 
@@ -74,7 +74,7 @@ def top_words_report_job(spark: SparkSession, input_path: str, output_path: str)
     without words. Records missing the job's fields are skipped first."""
     records = export_lines.records_for_job(_records(spark, input_path), "words")
     lines = yearly_report_lines(products.yearly_top_product_words(records, wordless="keep"))
-    sinks.write_text_lines(lines, output_path, "line", report_order())
+    sinks.write_text_lines(lines, output_path, "line", report_order(), mode="overwrite")
     return lines
 
 
@@ -96,7 +96,7 @@ def appreciation_extract_job(spark: SparkSession, input_path: str, output_path:
     one JSON record per line in rank order, replacing earlier output."""
     votes = extracts.parse_vote_extract(read_line_table(spark, input_path))
     ranking = helpfulness.user_appreciation_ranking(votes)
-    sinks.write_json_lines(ranking.orderBy("position"), output_path)
+    sinks.write_json_lines(ranking.orderBy("position"), output_path, mode="overwrite")
     return sinks.read_json_lines(spark, output_path, RANKING_SCHEMA)
 
 
@@ -126,7 +126,7 @@ def affinity_extract_job(spark: SparkSession, input_path: str, output_path: str)
     record per group in group order."""
     scores = extracts.parse_score_extract(read_line_table(spark, input_path))
     groups = affinity.taste_groups(scores, method="shared")
-    sinks.write_json_lines(groups.orderBy("position"), output_path)
+    sinks.write_json_lines(groups.orderBy("position"), output_path, mode="overwrite")
     return sinks.read_json_lines(spark, output_path, GROUPS_SCHEMA)
 
 
@@ -136,7 +136,7 @@ def affinity_signature_job(spark: SparkSession, input_path: str, output_path: st
     liked = sinks.store_table(affinity.liked_reviews(_reviews(spark, input_path)), f"{database}.liked_reviews")
     groups = sinks.store_table(affinity.signature_groups(affinity.distinct_likes(liked)),
                                f"{database}.signature_groups")
-    sinks.write_delimited_arrays(groups, output_path, "users", "products", [F.col("position")])
+    sinks.write_delimited_arrays(groups, output_path, "users", "products", [F.col("position")], mode="overwrite")
     return groups
 
 
@@ -147,7 +147,7 @@ def affinity_greedy_report_job(spark: SparkSession, input_path: str, output_path
     likes = affinity.distinct_likes(records)
     groups = affinity.disjoint_groups(affinity.greedy_candidate_groups(affinity.affine_user_pairs(likes)))
     blocks = affinity.group_report_blocks(groups)
-    sinks.write_text_lines(blocks, output_path, "block", [F.col("first_user")])
+    sinks.write_text_lines(blocks, output_path, "block", [F.col("first_user")], mode="overwrite")
     return blocks
 
 
@@ -172,7 +172,7 @@ def review_jobs_all(spark: SparkSession, input_path: str, output_path: str) -> D
     likes = affinity.distinct_likes(export_lines.records_for_job(records, "scores"))
     groups = affinity.disjoint_groups(affinity.greedy_candidate_groups(affinity.affine_user_pairs(likes)))
     blocks = affinity.group_report_blocks(groups)
-    sinks.write_text_lines(blocks, f"{out}/taste_groups", "block", [F.col("first_user")])
+    sinks.write_text_lines(blocks, f"{out}/taste_groups", "block", [F.col("first_user")], mode="overwrite")
     written = [
         ("words", f"{out}/top_words", spark.read.text(f"{out}/top_words")),
         ("helpfulness", f"{out}/appreciation", spark.read.text(f"{out}/appreciation")),

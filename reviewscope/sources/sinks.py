@@ -41,7 +41,7 @@ def _flat_text(c: Column) -> Column:
     return F.regexp_replace(c.cast("string"), r"[\t\r\n]", " ")
 
 
-def write_tab_extract(df: DataFrame, path: str, header: str | None = None, mode: str = "overwrite") -> None:
+def write_tab_extract(df: DataFrame, path: str, header: str | None = None, mode: str = "error") -> None:
     """Write a tab-separated extract of ``df``'s columns in order, values flattened to one line,
     NULL and empty values as empty fields. With ``header`` (tab-separated names) every written
     file starts with that line."""
@@ -59,8 +59,9 @@ def read_tab_extract(spark: SparkSession, path: str, layout, header: str | None
     return parse_tab_lines(spark.read.text(path), layout, header, line_col="value")
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One JSON object per line."""
+def write_json_lines(df: DataFrame, path: str, mode: str = "error") -> None:
+    """One JSON object per line. Writers refuse an existing folder unless ``mode`` says to
+    replace it (``overwrite``), which jobs that replace earlier output pass explicitly."""
     df.write.mode(mode).json(path)
 
 
@@ -68,7 +69,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).json(path)
 
 
-def write_text_lines(df: DataFrame, path: str, line: str, order: list[Column], mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, path: str, line: str, order: list[Column], mode: str = "error") -> None:
     """Write column ``line`` as text in ``order``: a global sort range-partitions the rows, and
     part files follow the ranges, so reading the files in name order gives the report order."""
     df.orderBy(*order).select(F.col(line).alias("value")).write.mode(mode).text(path)
@@ -80,7 +81,7 @@ def delimited_array_line(first: Column, second: Column, item_sep: str = ITEM_SEP
 
 
 def write_delimited_arrays(df: DataFrame, path: str, first: str, second: str, order: list[Column],
-                           item_sep: str = ITEM_SEPARATOR, sep: str = ",", mode: str = "overwrite") -> None:
+                           item_sep: str = ITEM_SEPARATOR, sep: str = ",", mode: str = "error") -> None:
     """Write two array columns as delimited text lines in ``order`` (a CSV writer cannot write
     arrays): items joined by ``item_sep``, the two arrays joined by ``sep``."""
     lines = df.select(delimited_array_line(F.col(first), F.col(second), item_sep, sep).alias("__line"), *order)
