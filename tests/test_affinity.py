@@ -174,3 +174,20 @@ def test_greedy_change_point_path_matches_brute_force(spark, root, folder):
     likes = affinity.distinct_likes(spark.read.parquet(f"{data_dir}/reviews.parquet"))
     got = affinity.greedy_candidate_groups(affinity.affine_user_pairs(likes), max_folded_partners=2)
     assert_same_bag(got.collect(), candidates, f"change points {folder}")
+
+
+@pytest.mark.parametrize("seed,folded", [(1, 20000), (2, 1), (3, 2), (4, 20000)])
+def test_random_baskets_match_brute_force(spark, seed, folded):
+    import random
+
+    rng = random.Random(seed)
+    baskets = {f"u{i:02d}": {f"p{rng.randint(0, 9)}" for _ in range(rng.randint(1, 8))} for i in range(30)}
+    likes = affinity.distinct_likes(reviews_from(spark, {u: sorted(ps) for u, ps in baskets.items()}))
+    pairs = affinity.affine_user_pairs(likes, block=3)
+    expected_pairs = [(a, b, tuple(sorted(baskets[a] & baskets[b])))
+                      for a in sorted(baskets) for b in sorted(baskets) if a < b and len(baskets[a] & baskets[b]) >= 3]
+    assert_same_bag(pairs.collect(), expected_pairs, "pairs")
+    candidates, kept = brute_force_greedy(baskets)
+    got = affinity.greedy_candidate_groups(pairs, max_folded_partners=folded)
+    assert_same_bag(got.collect(), candidates, "candidates")
+    assert_same_bag(affinity.disjoint_groups(got).collect(), kept, "kept")
