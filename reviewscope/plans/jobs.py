@@ -30,14 +30,15 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
         F.col("file_name").cast("string"), F.col("line_no").cast("bigint"), F.col("line").cast("string"))
 
 
-def _records(spark: SparkSession, input_path: str, mapping: str = "position") -> DataFrame:
-    """Parsed export records, checkpointed to the shared folder: every job reads its records
-    several times (counts, joins, size checks), and the export files are parsed once."""
-    return materialize(export_lines.parse_export_records(read_line_table(spark, input_path), mapping))
+def _records(spark: SparkSession, input_path: str, mapping: str = "position", reused: bool = True) -> DataFrame:
+    """Parsed export records. Jobs that read their records several times (counts, joins, size
+    checks) get them checkpointed to the shared folder, so the export files are parsed once."""
+    records = export_lines.parse_export_records(read_line_table(spark, input_path), mapping)
+    return materialize(records) if reused else records
 
 
-def _reviews(spark: SparkSession, input_path: str, mapping: str = "position") -> DataFrame:
-    return _records(spark, input_path, mapping).drop("file_name", "line_no")
+def _reviews(spark: SparkSession, input_path: str, mapping: str = "position", reused: bool = True) -> DataFrame:
+    return _records(spark, input_path, mapping, reused).drop("file_name", "line_no")
 
 
 # ---- Job 1 -----------------------------------------------------------------------------------
@@ -64,7 +65,7 @@ def top_words_table_job(spark: SparkSession, input_path: str, database: str) ->
     """The word job kept in named tables: ``<database>.word_job_records`` holds the parsed
     records and ``<database>.top_words`` the result, products without qualifying words left out
     of a year before ranking. A rerun replaces both tables."""
-    stored = sinks.store_table(_reviews(spark, input_path), f"{database}.word_job_records")
+    stored = sinks.store_table(_reviews(spark, input_path, reused=False), f"{database}.word_job_records")
     result = products.yearly_top_product_words(stored, wordless="skip")
     return sinks.store_table(result, f"{database}.top_words")
 
@@ -85,7 +86,7 @@ def appreciation_csv_job(spark: SparkSession, input_path: str, output_path: str,
     """Users ranked by appreciation from exports mapped by header names. The first ``preview``
     users are printed; all users are written as header-less CSV (user_id, appreciation) in rank
     order, and the write fails if the output folder exists."""
-    ranking = helpfulness.user_appreciation_ranking(_reviews(spark, input_path, mapping="header"))
+    ranking = helpfulness.user_appreciation_ranking(_reviews(spark, input_path, mapping="header", reused=False))
     ranking.where(F.col("position") <= preview).orderBy("position").show(preview, truncate=False)
     sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), output_path, mode="error")
     return ranking
@@ -104,7 +105,7 @@ def appreciation_table_job(spark: SparkSession, input_path: str, output_path: st
     """The helpfulness job kept in named tables (``helpfulness_job_records``,
     ``user_appreciation``) and written as comma-separated lines user_id,appreciation in rank
     order. A rerun replaces the tables and the folder."""
-    stored = sinks.store_table(_reviews(spark, input_path), f"{database}.helpfulness_job_records")
+    stored = sinks.store_table(_reviews(spark, input_path, reused=False), f"{database}.helpfulness_job_records")
     ranking = sinks.store_table(helpfulness.user_appreciation_ranking(stored), f"{database}.user_appreciation")
     sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), output_path, mode="overwrite")
     return ranking
@@ -113,7 +114,7 @@ def appreciation_table_job(spark: SparkSession, input_path: str, output_path: st
 def appreciation_strict_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Users ranked by appreciation after dropping records with a missing or non-integer vote
     count, written as lines user_id TAB appreciation in rank order."""
-    ranking = helpfulness.user_appreciation_ranking(_reviews(spark, input_path), nulls="drop")
+    ranking = helpfulness.user_appreciation_ranking(_reviews(spark, input_path, reused=False), nulls="drop")
     sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), output_path,
                     mode="overwrite", sep="\t")
     return ranking
@@ -133,7 +134,8 @@ def affinity_extract_job(spark: SparkSession, input_path: str, output_path: str)
 def affinity_signature_job(spark: SparkSession, input_path: str, output_path: str, database: str) -> DataFrame:
     """Users grouped by identical signatures, kept in named tables (``liked_reviews``,
     ``signature_groups``) and written as delimited lines; a rerun rebuilds the tables."""
-    liked = sinks.store_table(affinity.liked_reviews(_reviews(spark, input_path)), f"{database}.liked_reviews")
+    liked = sinks.store_table(affinity.liked_reviews(_reviews(spark, input_path, reused=False)),
+                              f"{database}.liked_reviews")
     groups = sinks.store_table(affinity.signature_groups(affinity.distinct_likes(liked)),
                                f"{database}.signature_groups")
     sinks.write_delimited_arrays(groups, output_path, "users", "products", [F.col("position")], mode="overwrite")
