@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewscope.schema import LINES_SCHEMA, REVIEW_COLUMNS
+from reviewscope.schema import LINES_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
+from reviewscope.session import path_exists
 from reviewscope.sources.export_lines import parse_review_csv
 
 
@@ -34,5 +35,7 @@ def start_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, c
 
 
 def review_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The review table the ingest stream has built so far."""
+    """The review table the ingest stream has built so far (empty before the first batch)."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], REVIEW_SCHEMA)
     return spark.read.parquet(table_dir).select(*[F.col(c) for c in REVIEW_COLUMNS])

@@ -16,6 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewscope.functions.numbers import utility
 from reviewscope.functions.time import review_year
 from reviewscope.schema import REVIEW_SCHEMA
+from reviewscope.session import path_exists
+
+# Rows each stream writes per batch.
+APPRECIATION_UPDATES = "user_id STRING, utility_sum DOUBLE, utility_rows BIGINT, rows BIGINT"
+COUNT_UPDATES = "year INT, product_id STRING, review_count BIGINT"
 
 
 def _batch_writer(output_dir: str):
@@ -62,8 +67,11 @@ def start_product_year_count_stream(spark: SparkSession, source_dir: str, output
     return _run(counts, output_dir, checkpoint_dir, available_now)
 
 
-def latest_updates(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """The most recent update of every key across all written batches."""
+def latest_updates(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The most recent update of every key across all written batches (``schema`` describes the
+    update rows, for a stream that has not written any batch yet)."""
+    if not path_exists(spark, output_dir):
+        return spark.createDataFrame([], f"{schema}, batch_id INT").drop("batch_id")
     updates = spark.read.parquet(output_dir)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__latest"))
@@ -73,11 +81,11 @@ def latest_updates(spark: SparkSession, output_dir: str, keys: list[str]) -> Dat
 def current_appreciation(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each user's appreciation from the stream's latest totals: the utility sum over the row
     count, NULL when every utility was NULL."""
-    totals = latest_updates(spark, output_dir, ["user_id"])
+    totals = latest_updates(spark, output_dir, ["user_id"], APPRECIATION_UPDATES)
     appreciation = F.when(F.col("utility_rows") > 0, F.col("utility_sum") / F.col("rows"))
     return totals.select("user_id", appreciation.alias("appreciation"))
 
 
 def current_product_year_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_updates(spark, output_dir, ["year", "product_id"]).select(
+    return latest_updates(spark, output_dir, ["year", "product_id"], COUNT_UPDATES).select(
         F.col("year").cast("int"), "product_id", F.col("review_count").cast("bigint"))

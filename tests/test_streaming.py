@@ -66,3 +66,10 @@ def test_export_ingest_takes_each_file_once(spark):
     expected = export_lines.parse_review_csv(spark.createDataFrame(all_lines, LINES_SCHEMA)).collect()
     assert_same_bag(got, expected, "ingest")
     assert len(got) == 5
+
+
+def test_streams_without_batches_give_empty_results(spark):
+    work = tempfile.mkdtemp(prefix="empty-")
+    assert running.current_appreciation(spark, f"{work}/none").count() == 0
+    assert running.current_product_year_counts(spark, f"{work}/none").count() == 0
+    assert ingest.review_table(spark, f"{work}/none").count() == 0
