@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.functions.text import qualifying_words
+from reviewscope.functions.text import qualifying_words, word_split_pattern
 from reviewscope.functions.time import review_year
 from reviewscope.operators.ordering import broadcast_if_small
 
@@ -53,9 +53,12 @@ def top_products_per_year(counts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def review_words(reviews: DataFrame, split: str = "whitespace", min_len: int = 4) -> DataFrame:
-    """One row per qualifying word occurrence: year, product_id, word."""
-    return reviews.select("year", "product_id",
-                          F.explode(qualifying_words("text", split, min_len)).alias("word"))
+    """One row per qualifying word occurrence: year, product_id, word. The text is split and
+    exploded, then short pieces (and the empty pieces around leading or trailing blanks) are
+    filtered as rows, which keeps the filter in generated code."""
+    pieces = F.split(F.col("text"), word_split_pattern(split))
+    return (reviews.select("year", "product_id", F.explode(pieces).alias("word"))
+            .where(F.length("word") >= min_len))
 
 
 def word_counts(keyed: DataFrame, split: str = "whitespace", min_len: int = 4) -> DataFrame:
