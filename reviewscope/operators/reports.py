@@ -17,19 +17,20 @@ def yearly_report_lines(flat: DataFrame) -> DataFrame:
 
     Per year a heading holding the year's digits (ranks 0, 0); per product a line
     TAB product_id TAB review_count TAB (word_rank 0); per word a line TAB word TAB word_count.
-    Sorting by year descending, product_rank, word_rank gives report order.
+    Sorting by year descending, product_rank, word_rank gives report order. Each input row
+    yields its heading, product and word lines in one pass; repeated headings and product lines
+    are then removed with one distinct.
     """
-    years = flat.select("year").distinct().select(
-        "year", F.lit(0).alias("product_rank"), F.lit(0).alias("word_rank"),
-        F.col("year").cast("string").alias("line"))
-    products = flat.select("year", "product_id", "product_rank", "review_count").distinct().select(
-        "year", "product_rank", F.lit(0).alias("word_rank"),
-        F.format_string("\t%s\t%d\t", "product_id", "review_count").alias("line"))
-    words = flat.where(F.col("word").isNotNull()).select(
-        "year", "product_rank", "word_rank", F.format_string("\t%s\t%d", "word", "word_count").alias("line"))
-    lines = years.unionByName(products).unionByName(words)
-    return lines.select(F.col("year").cast("int"), F.col("product_rank").cast("int"),
-                        F.col("word_rank").cast("int"), "line")
+    def line(product_rank, word_rank, text):
+        return F.struct(F.col("year").cast("int").alias("year"), product_rank.cast("int").alias("product_rank"),
+                        word_rank.cast("int").alias("word_rank"), text.alias("line"))
+
+    heading = line(F.lit(0), F.lit(0), F.col("year").cast("string"))
+    product = line(F.col("product_rank"), F.lit(0), F.format_string("\t%s\t%d\t", "product_id", "review_count"))
+    word = F.when(F.col("word").isNotNull(),
+                  line(F.col("product_rank"), F.col("word_rank"), F.format_string("\t%s\t%d", "word", "word_count")))
+    lines = flat.select(F.explode(F.array_compact(F.array(heading, product, word))).alias("__l"))
+    return lines.select("__l.*").distinct()
 
 
 __all__ = ["report_order", "yearly_report_lines", "group_report_blocks"]
