@@ -188,13 +188,18 @@ def _by_position(fields: Column, name: str) -> Column:
     return F.get(fields, position)
 
 
-def _by_header(header_fields: Column):
-    names = {n: h for h, n, _ in REVIEW_FIELDS}
+def _header_positions(cleaned: DataFrame) -> DataFrame:
+    """Per file, the 1-based place of each review column in its header (0 when absent); one
+    row per file, so each header is parsed once rather than once per record."""
+    fields = csv_fields("line")
+    return (cleaned.where(F.col("line_no") == 1)
+            .select("file_name", *[F.array_position(fields, header).alias(f"__at_{name}")
+                                   for header, name, _ in REVIEW_FIELDS]))
 
-    def pick(fields: Column, name: str) -> Column:
-        index = F.array_position(header_fields, names[name])
-        return F.when(index > 0, F.get(fields, (index - 1).cast("int")))
-    return pick
+
+def _by_header(fields: Column, name: str) -> Column:
+    index = F.col(f"__at_{name}")
+    return F.when(index > 0, F.get(fields, (index - 1).cast("int")))
 
 
 def parse_export_records(lines: DataFrame, mapping: str = "position", multiline: bool = True,
@@ -219,7 +224,9 @@ def parse_export_records(lines: DataFrame, mapping: str = "position", multiline:
     if mapping == "position":
         pick = _by_position
     elif mapping == "header":
-        pick = _by_header(csv_fields("header"))
+        positions = broadcast_if_small(_header_positions(cleaned), MAX_BROADCAST_FILES)
+        records = records.join(positions, "file_name", "left")
+        pick = _by_header
     else:
         raise ValueError("mapping must be 'position' or 'header'")
     return records.select("file_name", "line_no", *_typed(fields, pick))

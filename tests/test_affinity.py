@@ -23,7 +23,7 @@ def reviews_from(spark, likes_by_user, extra=()):
     return spark.createDataFrame(rows, REVIEW_DDL)
 
 
-# Users A..H of a small case on which the three groupings differ.
+# Made-up likes of users A..H for the test: a small case on which the three groupings differ.
 CASE = {
     "A": ["p1", "p2", "p3", "p4"],
     "B": ["p1", "p2", "p3"],

@@ -20,6 +20,8 @@ def review(rid, product, text, time=Y2011, user="U", num=0, den=0):
 
 @pytest.fixture(scope="module")
 def word_reviews(spark):
+    # Made-up review texts for the test: a product without qualifying words, a double space, a
+    # tab, accented letters, a review without product and one without time.
     rows = [
         review(1, "PA", "a b"), review(2, "PA", "ok"), review(3, "PA", "èéê"),
         review(4, "PB", "good  good Good tea"), review(5, "PB", "good. nice\ttaste"),
@@ -92,6 +94,7 @@ def test_nested_words_keep_rank_order(word_reviews):
 
 @pytest.fixture(scope="module")
 def vote_reviews(spark):
+    # Made-up vote counts for the test, including missing numerators and denominators.
     votes = {"U1": [(1, 2), (3, 3)], "U2": [(0, 0)], "U3": [(1, 1), (0, 0)], "U4": [(1, 2)],
              "U5": [(3, 2)], "U6": [(None, 2), (1, 1)], "U7": [(None, 2)], "U8": [(1, None)]}
     rows = []

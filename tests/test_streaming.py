@@ -14,6 +14,7 @@ from support import assert_same_bag
 HEADER = "Id,ProductId,UserId,ProfileName,HelpfulnessNumerator,HelpfulnessDenominator,Score,Time,Summary,Text"
 Y2011, Y2008 = 1293840000, 1199145600
 
+# Made-up reviews for the test, landed in three arrivals.
 BATCHES = [
     [(1, "P1", "U1", None, 1, 2, 5, Y2011, None, "a"), (2, "P1", "U2", None, 0, 0, 4, Y2011, None, "b")],
     [(3, "P2", "U1", None, 3, 3, 5, Y2011, None, "c"), (4, None, None, None, None, 2, 1, None, None, None)],
@@ -50,6 +51,7 @@ def test_running_aggregates_survive_restarts(spark):
 
 def test_export_ingest_takes_each_file_once(spark):
     work = tempfile.mkdtemp(prefix="ingest-")
+    # Made-up export files for the test: a multi-line field and a repeated header.
     files = {
         "a.csv": [HEADER, '1,P1,U1,Ann,1,2,5,1293840000,ok,"two', 'lines"', "2,P2,U2,Bo,0,0,4,1293840000,s,t"],
         "b.csv": [HEADER, "3,P3,U3,Cy,1,1,5,1293840000,s,t"],
