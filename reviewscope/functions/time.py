@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Seconds beyond this distance from 1970 (about the year 287,000) do not fit a Spark timestamp;
+# such times get a NULL year instead of failing the query.
+MAX_SECONDS = 9_000_000_000_000
+
+
 def review_year(time_col: Column | str, tz: str = "UTC") -> Column:
     """Year of a Unix-seconds time as wall-clock time in ``tz`` (NULL stays NULL).
 
@@ -14,6 +19,7 @@ def review_year(time_col: Column | str, tz: str = "UTC") -> Column:
     in the next Europe/Rome year.
     """
     seconds = F.col(time_col) if isinstance(time_col, str) else time_col
+    seconds = F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), seconds)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     utc_wall = F.timestamp_add("SECOND", seconds, epoch)
     if tz.upper() in ("UTC", "Z", "GMT"):

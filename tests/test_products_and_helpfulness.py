@@ -126,3 +126,10 @@ def test_ranking_is_the_same_after_repartitioning(vote_reviews):
     once = helpfulness.user_appreciation_ranking(vote_reviews).collect()
     spread = helpfulness.user_appreciation_ranking(vote_reviews.repartition(7)).collect()
     assert sorted(once) == sorted(spread)
+
+
+def test_year_of_times_beyond_the_timestamp_range_is_null(spark):
+    df = spark.createDataFrame([(9_223_372_036_854_775_807,), (-9_223_372_036_854_775_808,), (99_999_999_999,)],
+                               "time bigint")
+    got = [r[0] for r in df.select(review_year("time")).collect()]
+    assert got == [None, None, 5138]
