@@ -47,12 +47,14 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return joined.select(position, *[F.col(c) for c in df.columns])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, reuse: bool = False) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to a shuffle.
 
     Used for sides whose size is bounded by a parameter (for example ``n`` products per year), so
-    the broadcast stays small however large the data grows. The frame is cached first because it
-    is both counted and joined.
+    the broadcast stays small however large the data grows. With ``reuse`` the frame is first
+    checkpointed, because it is both counted and joined and recomputing it would repeat its
+    whole plan; cheap frames (a filter over a scan) are simply counted.
     """
-    df = df.cache()
+    if reuse:
+        df = materialize(df)
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -83,9 +83,9 @@ def restrict_to_top_products(keyed: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def small_top_table(top: DataFrame) -> DataFrame:
-    """Cache a top-product table (at most ``n`` rows per year) and broadcast it if its counted
-    size is within :data:`MAX_BROADCAST_TOP_ROWS`."""
-    return broadcast_if_small(top, MAX_BROADCAST_TOP_ROWS)
+    """Checkpoint a top-product table (at most ``n`` rows per year) and broadcast it if its
+    counted size is within :data:`MAX_BROADCAST_TOP_ROWS`."""
+    return broadcast_if_small(top, MAX_BROADCAST_TOP_ROWS, reuse=True)
 
 
 def top_product_reviews(reviews: DataFrame, n: int = 10, tz: str = "UTC") -> DataFrame:
