@@ -38,34 +38,42 @@ def _likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews scored 4 or more, all columns."""
     return affinity.liked_reviews(read_reviews(spark, data_dir))
 
 
 def distinct_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One (user_id, product_id) edge per product a user scored 4 or more."""
     return _likes(spark, data_dir)
 
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sorted liked products, for users with at least 3."""
     return affinity.user_baskets(_likes(spark, data_dir))
 
 
 def product_fans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each liked product's sorted fans."""
     return affinity.product_fans(_likes(spark, data_dir))
 
 
 def co_liking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of fans of each product, once per product."""
     return affinity.co_liking_pairs(_likes(spark, data_dir))
 
 
 def affine_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User pairs sharing at least 3 liked products, with the shared products."""
     return affinity.affine_user_pairs(_likes(spark, data_dir))
 
 
 def product_triple_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product triples liked by two or more users, with every user liking all three."""
     return affinity.product_triple_groups(affinity.affine_user_pairs(_likes(spark, data_dir)))
 
 
 def user_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the later users sharing a liked product and the products shared with them."""
     return affinity.user_neighbourhoods(_likes(spark, data_dir))
 
 
@@ -75,14 +83,17 @@ def _shared_groups(likes: DataFrame) -> DataFrame:
 
 
 def affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct fan groups of shared product triples, with every product all members like, numbered."""
     return _shared_groups(_likes(spark, data_dir))
 
 
 def affinity_groups_signature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped by identical signatures (liked products some later user also likes), numbered."""
     return affinity.signature_groups(_likes(spark, data_dir))
 
 
 def greedy_candidate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seed user, the group grown greedily from later users while 3 products stay common."""
     return affinity.greedy_candidate_groups(affinity.affine_user_pairs(_likes(spark, data_dir)))
 
 
@@ -91,6 +102,7 @@ def _greedy_groups(likes: DataFrame) -> DataFrame:
 
 
 def affinity_groups_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy candidate groups kept in seed order unless they overlap a group kept earlier."""
     return _greedy_groups(_likes(spark, data_dir))
 
 
@@ -113,22 +125,27 @@ def affinity_groups_delimited_export(spark: SparkSession, data_dir: str) -> Data
 # ---- Job 2: appreciation -------------------------------------------------------------------
 
 def user_appreciation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users numbered by appreciation (mean helpfulness of their reviews)."""
     return helpfulness.user_appreciation_ranking(read_reviews(spark, data_dir))
 
 
 def user_appreciation_ranking_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appreciation ranking after dropping reviews with a missing vote count."""
     return helpfulness.user_appreciation_ranking(read_reviews(spark, data_dir), nulls="drop")
 
 
 def review_utilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's helpfulness ratio."""
     return helpfulness.review_utilities(read_reviews(spark, data_dir))
 
 
 def product_appreciation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products numbered by the mean helpfulness of their reviews."""
     return helpfulness.product_appreciation_ranking(read_reviews(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most appreciated users."""
     return helpfulness.top_users(read_reviews(spark, data_dir))
 
 
@@ -143,39 +160,48 @@ def reviews_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed review records from the raw export lines (quoted, multi-line CSV)."""
     return export_lines.parse_review_csv(read_lines(spark, data_dir, "review_lines"))
 
 
 def parse_review_csv_single_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed review records reading each physical export line as its own record."""
     return export_lines.parse_review_csv_single_line(read_lines(spark, data_dir, "review_lines"))
 
 
 def parse_reviews_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed review records mapping fields by each export file's header names."""
     return export_lines.parse_reviews_by_header(read_lines(spark, data_dir, "review_lines"))
 
 
 def split_reviews_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows from plain comma splitting of every export line, quotes ignored."""
     return export_lines.split_reviews_unquoted(read_lines(spark, data_dir, "review_lines"))
 
 
 def parse_word_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(year, product_id, text) rows of the word extract."""
     return extracts.parse_word_extract(read_lines(spark, data_dir, "word_extract_lines"))
 
 
 def parse_vote_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, helpful_num, helpful_den) rows of the vote extract, header lines removed."""
     return extracts.parse_vote_extract(read_lines(spark, data_dir, "vote_extract_lines"))
 
 
 def parse_score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(product_id, user_id, score) rows of the score extract."""
     return extracts.parse_score_extract(read_lines(spark, data_dir, "score_extract_lines"))
 
 
 def reject_malformed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file_name, line_no, job) for each export record missing a field a job needs."""
     records = export_lines.parse_export_records(read_lines(spark, data_dir, "review_lines"))
     return export_lines.reject_malformed_reviews(records)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file and job, quarantined records out of all records."""
     records = export_lines.parse_export_records(read_lines(spark, data_dir, "review_lines"))
     return export_lines.quarantine_summary(records)
 
@@ -199,11 +225,14 @@ def export_word_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_vote_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The helpfulness job's extract (user_id, helpful_num, helpful_den) written tab-separated
+    with a header in every file, and read back."""
     rows = extracts.job_input(read_reviews(spark, data_dir), "helpfulness")
     return _extract_round_trip(spark, rows, VOTE_EXTRACT, VOTE_EXTRACT_HEADER, "vote-extract")
 
 
 def export_score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taste job's extract (product_id, user_id, score) written tab-separated and read back."""
     rows = extracts.job_input(read_reviews(spark, data_dir), "scores")
     return _extract_round_trip(spark, rows, SCORE_EXTRACT, None, "score-extract")
 
@@ -211,67 +240,83 @@ def export_score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- Job 1: yearly top products and words --------------------------------------------------
 
 def yearly_top_product_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC year the 10 most-reviewed products and each one's 5 most frequent words."""
     return products.yearly_top_product_words(read_reviews(spark, data_dir))
 
 
 def yearly_top_product_words_keep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As yearly_top_product_words, listing top products without qualifying words too."""
     return products.yearly_top_product_words(read_reviews(spark, data_dir), wordless="keep")
 
 
 def yearly_top_product_words_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As yearly_top_product_words, ranking only products with a qualifying word."""
     return products.yearly_top_product_words(read_reviews(spark, data_dir), wordless="skip")
 
 
 def yearly_top_product_words_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As yearly_top_product_words, with words split at single spaces only."""
     return products.yearly_top_product_words(read_reviews(spark, data_dir), split="space")
 
 
 def yearly_top_product_words_rome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As yearly_top_product_words, with years in the Europe/Rome time zone."""
     return products.yearly_top_product_words(read_reviews(spark, data_dir), tz="Europe/Rome")
 
 
 def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows per UTC calendar year."""
     return products.reviews_per_year(read_reviews(spark, data_dir))
 
 
 def reviews_per_year_rome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows per calendar year in Europe/Rome."""
     return products.reviews_per_year(read_reviews(spark, data_dir), tz="Europe/Rome")
 
 
 def product_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per UTC year and product."""
     return products.product_year_counts(read_reviews(spark, data_dir))
 
 
 def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 most-reviewed products of each UTC year, ranked."""
     return products.top_products_per_year(products.product_year_counts(read_reviews(spark, data_dir)))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each qualifying word per UTC year and product."""
     return products.word_counts(products.keyed_reviews(read_reviews(spark, data_dir)))
 
 
 def word_counts_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each qualifying word per year and product, split at spaces only."""
     return products.word_counts(products.keyed_reviews(read_reviews(spark, data_dir)), split="space")
 
 
 def top_words_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 most frequent qualifying words of every product in every year."""
     counts = products.word_counts(products.keyed_reviews(read_reviews(spark, data_dir)))
     return products.top_words_per_product(counts)
 
 
 def top_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review rows of each year's top-10 products, with the year."""
     return products.top_product_reviews(read_reviews(spark, data_dir)).select(*REVIEW_COLUMNS, "year")
 
 
 def product_year_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's review texts of a year, sorted and joined with one space."""
     return products.product_year_text(read_reviews(spark, data_dir))
 
 
 def product_word_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's yearly vocabulary and word counts as two aligned lists."""
     return products.product_word_profile(read_reviews(spark, data_dir))
 
 
 def nested_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly top products with their top words nested as one ranked list."""
     return products.nest_top_words(products.yearly_top_product_words(read_reviews(spark, data_dir)))
 
 
@@ -302,67 +347,81 @@ def _lines_path(data_dir: str, name: str) -> str:
 
 
 def top_words_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word job from the export lines, written as CSV and read back."""
     return jobs.top_words_csv_job(spark, _lines_path(data_dir, "review_lines"), new_work_path(spark, "top-words-csv"))
 
 
 def top_words_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word job from the word extract, written as JSON lines and read back."""
     return jobs.top_words_extract_job(spark, _lines_path(data_dir, "word_extract_lines"),
                                       new_work_path(spark, "top-words-json"))
 
 
 def top_words_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word job kept in named tables (products without words skipped)."""
     return jobs.top_words_table_job(spark, _lines_path(data_dir, "review_lines"), work_database(spark))
 
 
 def top_words_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word job as an indented yearly text report."""
     return jobs.top_words_report_job(spark, _lines_path(data_dir, "review_lines"),
                                      new_work_path(spark, "top-words-report"))
 
 
 def appreciation_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The helpfulness job from exports mapped by header, previewed and written as CSV."""
     return jobs.appreciation_csv_job(spark, _lines_path(data_dir, "review_lines"),
                                      new_work_path(spark, "appreciation-csv"))
 
 
 def appreciation_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The helpfulness job from the vote extract, written as JSON lines and read back."""
     return jobs.appreciation_extract_job(spark, _lines_path(data_dir, "vote_extract_lines"),
                                          new_work_path(spark, "appreciation-json"))
 
 
 def appreciation_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The helpfulness job kept in named tables and written as lines."""
     return jobs.appreciation_table_job(spark, _lines_path(data_dir, "review_lines"),
                                        new_work_path(spark, "appreciation-lines"), work_database(spark))
 
 
 def appreciation_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The helpfulness job dropping records with bad vote counts, written as lines."""
     return jobs.appreciation_strict_job(spark, _lines_path(data_dir, "review_lines"),
                                         new_work_path(spark, "appreciation-tsv"))
 
 
 def affinity_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taste job from the score extract, written as JSON lines and read back."""
     return jobs.affinity_extract_job(spark, _lines_path(data_dir, "score_extract_lines"),
                                      new_work_path(spark, "taste-groups-json"))
 
 
 def affinity_signature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signature taste groups kept in named tables and written as delimited lines."""
     return jobs.affinity_signature_job(spark, _lines_path(data_dir, "review_lines"),
                                        new_work_path(spark, "signature-lines"), work_database(spark))
 
 
 def affinity_greedy_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greedy taste groups from the exports, written as text blocks."""
     return jobs.affinity_greedy_report_job(spark, _lines_path(data_dir, "review_lines"),
                                            new_work_path(spark, "taste-blocks"))
 
 
 def review_jobs_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three jobs from one parse of the exports; one summary row per job."""
     return jobs.review_jobs_all(spark, _lines_path(data_dir, "review_lines"), new_work_path(spark, "review-jobs"))
 
 
 # ---- Approximate forms -----------------------------------------------------------------------
 
 def top_products_per_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated yearly top-10 products from one frequent-items sketch per year."""
     return approx.top_products_per_year_approx(read_reviews(spark, data_dir))
 
 
 def affine_user_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User pairs sharing at least 3 liked products, each returned pair exact."""
     return approx.affine_user_pairs_approx(_likes(spark, data_dir))
