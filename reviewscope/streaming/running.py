@@ -4,7 +4,8 @@ Each stream keeps its per-key running totals in Spark's state store (checkpointe
 stream's progress) and emits, per micro-batch, the keys whose totals changed. Those updates are
 written to ``<output>/batch_id=<n>``, replacing that folder if the batch is replayed after a
 failure, so every batch lands exactly once. The current totals are the latest update of each
-key. No watermark is set: rows that arrive years late still update their key.
+key; :func:`compact_updates` writes a snapshot of them from time to time, so readers skip the
+batches it covers. No watermark is set: rows that arrive years late still update their key.
 """
 
 from __future__ import annotations
@@ -67,15 +68,56 @@ def start_product_year_count_stream(spark: SparkSession, source_dir: str, output
     return _run(counts, output_dir, checkpoint_dir, available_now)
 
 
-def latest_updates(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The most recent update of every key across all written batches (``schema`` describes the
-    update rows, for a stream that has not written any batch yet)."""
+def _snapshots(output_dir: str) -> str:
+    return f"{output_dir.rstrip('/')}/_snapshots"
+
+
+def _latest_with_batch(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """Latest update per key with the batch it came from, reading the newest snapshot (if any)
+    and only the batches written after it."""
+    empty = spark.createDataFrame([], f"{schema}, batch_id INT")
     if not path_exists(spark, output_dir):
-        return spark.createDataFrame([], f"{schema}, batch_id INT").drop("batch_id")
-    updates = spark.read.parquet(output_dir)
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__latest"))
-    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
+        return empty
+    base = output_dir.rstrip("/")
+    updates = (spark.read.schema(f"{schema}, batch_id INT").option("basePath", base)
+               .parquet(f"{base}/batch_id=*"))
+    updates = updates.select(*[F.col(c) for c in empty.columns])
+    snapshots = _snapshots(output_dir)
+    if path_exists(spark, snapshots):
+        snapshot = spark.read.parquet(snapshots)
+        through = snapshot.agg(F.max("through")).first()[0]
+        newest = snapshot.where(F.col("through") == through).select(*empty.columns)
+        updates = newest.unionByName(updates.where(F.col("batch_id") > through))
+    values = [c for c in empty.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("__latest"))
+    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values + ["batch_id"]])
+
+
+def latest_updates(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The most recent update of every key (``schema`` describes the update rows, so a stream
+    that has not written any batch yet gives an empty result)."""
+    return _latest_with_batch(spark, output_dir, keys, schema).drop("batch_id")
+
+
+def compact_updates(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> None:
+    """Write the latest update of every key as a new snapshot below ``<output>/_snapshots``, so
+    later reads take the snapshot and only the batches written after it. Earlier batches and
+    snapshots are left in place; a new snapshot never changes what a reader sees."""
+    latest = _latest_with_batch(spark, output_dir, keys, schema)
+    through = latest.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return
+    path = f"{_snapshots(output_dir)}/through={through}"
+    if not path_exists(spark, path):
+        latest.write.parquet(path)
+
+
+def compact_appreciation(spark: SparkSession, output_dir: str) -> None:
+    compact_updates(spark, output_dir, ["user_id"], APPRECIATION_UPDATES)
+
+
+def compact_product_year_counts(spark: SparkSession, output_dir: str) -> None:
+    compact_updates(spark, output_dir, ["year", "product_id"], COUNT_UPDATES)
 
 
 def current_appreciation(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -39,6 +39,9 @@ def test_running_aggregates_survive_restarts(spark):
         land(spark, rows, REVIEW_SCHEMA, source, f"batch-{i}")
         running.start_appreciation_stream(spark, source, f"{work}/app", f"{work}/app-ckpt").awaitTermination()
         running.start_product_year_count_stream(spark, source, f"{work}/cnt", f"{work}/cnt-ckpt").awaitTermination()
+        if i == 1:
+            running.compact_appreciation(spark, f"{work}/app")
+            running.compact_product_year_counts(spark, f"{work}/cnt")
     # a restart with nothing new changes nothing
     running.start_appreciation_stream(spark, source, f"{work}/app", f"{work}/app-ckpt").awaitTermination()
     everything = spark.createDataFrame([r for rows in BATCHES for r in rows], REVIEW_SCHEMA)
