@@ -25,7 +25,7 @@ def data_root() -> str:
 def spark():
     work = tempfile.mkdtemp(prefix="reviewscope-tests-")
     session = build_session(
-        app_name="reviewscope-tests", master="local[4]", shuffle_partitions=8,
+        app_name="reviewscope-tests", master="local[*]", shuffle_partitions=8,
         extra={"spark.sql.warehouse.dir": f"{work}/warehouse", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(f"{work}/checkpoints")
