@@ -115,3 +115,14 @@ def test_vote_extract_round_trip_has_a_header_in_every_file(spark):
                                   "UserId\tHelpfulnessNumerator\tHelpfulnessDenominator")
     expected = [("U 1", "1", "2"), (None, None, "0"), (None, "3", None)]
     assert sorted((tuple(r) for r in back.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_all_jobs_from_one_parse(spark, data, parsed):
+    out = out_dir("all")
+    summary = {r.job: (r.output, r.rows) for r in jobs.review_jobs_all(spark, f"{data}/review_lines.parquet", out).collect()}
+    assert set(summary) == {"words", "helpfulness", "scores"}
+    assert summary["words"][1] == products.yearly_top_product_words(parsed).count()
+    assert summary["helpfulness"][1] == helpfulness.user_appreciation_ranking(parsed).count()
+    written = sinks.read_csv(spark, summary["helpfulness"][0], "user_id STRING, appreciation DOUBLE").collect()
+    ranking = helpfulness.user_appreciation_ranking(parsed).orderBy("position").collect()
+    assert [r.user_id for r in written] == [r.user_id for r in ranking]
