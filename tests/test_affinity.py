@@ -191,3 +191,12 @@ def test_random_baskets_match_brute_force(spark, seed, folded):
     got = affinity.greedy_candidate_groups(pairs, max_folded_partners=folded)
     assert_same_bag(got.collect(), candidates, "candidates")
     assert_same_bag(affinity.disjoint_groups(got).collect(), kept, "kept")
+
+
+def test_no_likes_give_empty_results(spark):
+    reviews = reviews_from(spark, {}, extra=[("U1", "P1", 2), ("U2", "P1", 3)])
+    for method in ("shared", "signature", "greedy"):
+        assert affinity.taste_groups(reviews, method=method).count() == 0
+    likes = affinity.distinct_likes(reviews)
+    assert affinity.user_neighbourhoods(likes).count() == 0
+    assert affinity.co_liking_pairs(likes).count() == 0
