@@ -34,10 +34,11 @@ def user_appreciation(reviews: DataFrame, nulls: str = "count", key: str = "user
     rows = reviews.select(key, "helpful_num", "helpful_den")
     if nulls == "drop":
         rows = rows.where(F.col("helpful_num").isNotNull() & F.col("helpful_den").isNotNull())
+    # decimal(10,0) / decimal(20,0) keeps 21 decimal places; sums of such values are exact.
     num = F.col("helpful_num").cast("decimal(10,0)")
-    den = F.col("helpful_den").cast("decimal(10,0)")
+    den = F.col("helpful_den").cast("decimal(20,0)")
     no_votes = F.col("helpful_den").isNull() | (F.col("helpful_den") == 0)
-    exact = F.when(no_votes, F.lit(0).cast("decimal(21,11)")).otherwise(num / den)
+    exact = F.when(no_votes, F.lit(0).cast("decimal(31,21)")).otherwise(num / den)
     agg = rows.groupBy(key).agg(
         F.sum(utility("helpful_num", "helpful_den")).alias("__sum"),
         F.sum(exact).alias("__exact_sum"),
