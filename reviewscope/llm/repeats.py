@@ -177,21 +177,25 @@ def repeated_strings(texts: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
               .withColumn("n", F.count(F.lit(1)).over(same_run))
               .withColumn("first", F.min(F.struct("order_id", "place")).over(same_run))
               .where(F.col("differ") | (F.col("n") > 1)))
-    whole = judged.where("n > 1").groupBy("order_id").agg(F.collect_list("place").alias("places"))
     # One run speaks for all with the same text.
-    number = F.row_number().over(Window.partitionBy("anchor").orderBy("order_id", "place")) - 1
-    size_of_group = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
-    open_runs = (judged.where(F.col("differ") & (F.struct("order_id", "place") == F.col("first")))
-                 .withColumn("part", F.when(size_of_group > INDEX_STRINGS, 1 + F.floor(number / INDEX_STRINGS)).otherwise(0).cast("long"))
-                 .groupBy("order_id").agg(F.collect_list(F.struct("anchor", "part", "place")).alias("open")))
+    speaks = F.col("differ") & (F.struct("order_id", "place") == F.col("first"))
+    # Both kinds of runs leave in one list per text: plans that use either need the same windows
+    # over the same rows, so the runs are shuffled once.
+    found = (judged.withColumn("speaks", speaks)
+             .withColumn("number", F.row_number().over(Window.partitionBy("anchor").orderBy(F.desc("speaks"), "order_id", "place")) - 1)
+             .withColumn("strings", F.count(F.when(F.col("speaks"), 1)).over(Window.partitionBy("anchor")))
+             .withColumn("part", F.when(F.col("strings") > INDEX_STRINGS, 1 + F.floor(F.col("number") / INDEX_STRINGS)).otherwise(0).cast("long"))
+             .groupBy("order_id").agg(F.collect_list(F.struct("n", "speaks", "anchor", "part", "place")).alias("runs")))
+    whole = found.select("order_id", F.filter("runs", lambda r: r["n"] > 1)["place"].alias("places"))
+    open_runs = found.select("order_id", F.filter("runs", lambda r: r["speaks"]).alias("open")).where(F.size("open") > 0)
     strings = (texts.join(open_runs, "order_id").select("order_id", "text_key", "text", "open")
                .mapInArrow(_string_rows(size), "anchor long, part long, order_id long, place long, string binary"))
     indexed = (strings.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
                .mapInArrow(_repeated_in_index(size), "order_id long, place long"))
     across = (strings.where("part > 0").mapInArrow(_window_rows(size), "window long, order_id long, place long")
               .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("window"))).where("n > 1").select("order_id", "place"))
-    found = indexed.unionByName(across).groupBy("order_id").agg(F.collect_list("place").alias("places"))
-    return whole.unionByName(found)
+    within = indexed.unionByName(across).groupBy("order_id").agg(F.collect_list("place").alias("places"))
+    return whole.unionByName(within)
 
 
 def drop_repeated_strings(documents: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
