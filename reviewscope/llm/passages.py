@@ -130,19 +130,21 @@ def repeated_windows(texts: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     schema = "anchor long, path long, order_id long, place long"
     paths = texts.select("order_id", "text_key", "text").mapInArrow(_path_rows(size), schema)
     group = Window.partitionBy("anchor").orderBy("path").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both kinds of places leave in one list per text: plans that use either need the same windows
+    # over the same rows, so the paths are shuffled once.
     judged = (paths.withColumn("branches", F.min("path").over(group) != F.max("path").over(group))
               .withColumn("first_id", F.min("order_id").over(Window.partitionBy("anchor", "path")))
               .where(F.col("branches") | (F.col("first_id") < F.col("order_id")))
-              .groupBy("order_id", (F.col("first_id") < F.col("order_id")).alias("repeated"))
-              .agg(F.collect_list("place").alias("places")))
+              .groupBy("order_id").agg(F.collect_list(F.struct((F.col("first_id") < F.col("order_id")).alias("repeated"), "place")).alias("found")))
     # Of each branching path its first text speaks for all.
-    open_paths = judged.where(~F.col("repeated")).select("order_id", F.col("places").alias("open"))
+    open_paths = judged.select("order_id", F.filter("found", lambda x: ~x["repeated"])["place"].alias("open")).where(F.size("open") > 0)
     edges = (texts.join(open_paths, "order_id").select("order_id", "text_key", "text", "open")
              .mapInArrow(_edge_rows(size), "edge long, check long, order_id long, place long"))
     first = F.min("order_id").over(Window.partitionBy("edge", "check"))
     repeated_edges = (edges.withColumn("first_id", first).where(F.col("first_id") < F.col("order_id"))
                       .groupBy("order_id").agg(F.collect_list("place").alias("places")))
-    return judged.where("repeated").select("order_id", "places").unionByName(repeated_edges)
+    repeated_paths = judged.select("order_id", F.filter("found", lambda x: x["repeated"])["place"].alias("places"))
+    return repeated_paths.unionByName(repeated_edges)
 
 
 def drop_repeated_passages(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
