@@ -22,7 +22,10 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
 
 
 def first_copies(documents: DataFrame) -> DataFrame:
-    """One row (order_id, text_key, copies, text) per distinct text, with its smallest order_id.
+    """One row (order_id, text_key, copies, node, text) per distinct text, with its smallest order_id.
+
+    ``node`` is a number of the text's own: its order_id, or one drawn from its key where several
+    texts share that id.
 
     Copies are counted on their short keys, combined before the shuffle, so a text that fills a
     third of the table costs no more than any other. Whole texts are shuffled once, by order_id;
@@ -35,5 +38,7 @@ def first_copies(documents: DataFrame) -> DataFrame:
     texts = (keyed.select("order_id", "text_key", "text").repartition("order_id")
              .groupBy("order_id", "text_key").agg(F.first("text").alias("text")))
     return (texts.join(wanted.hint("shuffle_hash"), "order_id")
-            .select("order_id", "text_key", F.col("keys")[F.col("text_key")].alias("copies"), "text")
+            .select("order_id", "text_key", F.col("keys")[F.col("text_key")].alias("copies"),
+                    F.when(F.size("keys") == 1, F.col("order_id"))
+                    .otherwise(F.shiftrightunsigned(F.xxhash64("text_key"), 2).bitwiseOR(F.lit(_NO_ID))).alias("node"), "text")
             .where(F.col("copies").isNotNull()))
