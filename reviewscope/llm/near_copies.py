@@ -6,9 +6,10 @@ values at different positions are negatively correlated, which lowers the varian
 estimates, and once every position holds a value below j no later visit can change anything:
 long texts stop after a few visits.
 
-Texts that agree in all values of one band are candidates. Within a band one text at a time is
-compared with the others on full shingle sets, until all that are left belong to one component.
-Groups of thousands of copies thus take about one comparison per member, not one per pair.
+Texts that agree in all values of one band are candidates. Within a band one text, then a few, are
+compared with those of other components, until all that are left belong to one component. Groups
+of thousands of copies thus take about one comparison per member, not one per pair. Signatures
+rule most pairs out; the others are compared on full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.components import connected_components
@@ -31,6 +32,12 @@ from reviewscope.sources.tables import read_table
 BANDS = 32
 ROWS = 4
 _NO_ID = 1 << 62
+_EARLY_VISITS = 12
+# Pairs whose signatures agree in far fewer places than the similarity demands are not compared in
+# full: at 128 places the margin is over five standard deviations.
+MARGIN = 0.2
+# Texts per band that a round compares with all others there; grows by this factor per round.
+MORE_LEADERS = 16
 
 
 def shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,21 +59,23 @@ def super_min_hash(hashes: np.ndarray, begins: np.ndarray, length: int) -> np.nd
     texts = len(begins) - 1
     signature = np.full(texts * length, np.iinfo(np.int64).max)
     owner = np.repeat(np.arange(texts), np.diff(begins))
+    swaps: list[np.ndarray] = []
     order = None
     for visit in range(length):
         random = mix(hashes + np.uint64((visit + 1) * 0x9E3779B97F4A7C15 % 2**64))
         swap = visit + ((random >> np.uint64(32)) % np.uint64(length - visit)).astype(np.int64)
-        if visit == 0:
-            first, place = swap, swap
-        elif visit == 1:
-            place = np.where(swap == first, 0, swap)
-            second = swap
-        else:
+        if visit < _EARLY_VISITS:  # earlier swaps say what a shuffled order holds at a place
+            place = swap
+            for i in reversed(range(visit)):
+                place = np.where(place == swaps[i], i, place)
+            swaps.append(swap)
+        else:  # the texts left are short, so whole orders fit
             each = np.arange(len(hashes))
-            if order is None:  # from here on the texts left are few or short
+            if order is None:
                 order = np.tile(np.arange(length, dtype=np.int16), (len(hashes), 1))
-                for i, s in enumerate((first, second)):
+                for i, s in enumerate(swaps):
                     order[each, s], order[:, i] = order[:, i].copy(), order[each, s]
+                swaps = []
             place = order[each, swap].astype(np.int64)
             order[each, swap] = order[:, visit]
         value = (visit << 32) | (random & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -77,9 +86,7 @@ def super_min_hash(hashes: np.ndarray, begins: np.ndarray, length: int) -> np.nd
             break
         if not active.all():
             hashes, owner = hashes[active], owner[active]
-            first = first[active]
-            if visit >= 1:
-                second = second[active]
+            swaps = [s[active] for s in swaps]
             if order is not None:
                 order = order[active]
     return signature.reshape(texts, length)
@@ -106,8 +113,10 @@ def _band_rows(size: int):
                 offsets = np.concatenate([[0], np.cumsum(np.where(counts > 0, BANDS, 0))])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(as_long(bands[counts > 0]).ravel()))
                 part = batch.slice(row, len(texts))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("text_key", "order_id", "node")), pa.array(counts), lists],
-                                                 names=["text_key", "order_id", "node", "n_shingles", "bands"])
+                low = (signature.reshape(len(texts), -1) & np.uint64(255)).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("text_key", "order_id", "node")), pa.array(counts), lists,
+                                                  pa.array([x.tobytes() for x in low], pa.binary())],
+                                                 names=["text_key", "order_id", "node", "n_shingles", "bands", "sketch"])
     return rows
 
 
@@ -120,6 +129,16 @@ def _set_rows(size: int):
     return rows
 
 
+def _likely(percent: int):
+    """Pairs whose signatures, one byte per value, agree often enough to be worth a full comparison."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS) for c in ("x", "y"))
+            keep = (x == y).mean(axis=1) >= percent / 100 - MARGIN
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep))
+    return rows
+
+
 def _linked(percent: int):
     """Pairs whose full shingle sets reach the similarity."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,40 +156,53 @@ def _linked(percent: int):
     return rows
 
 
+def _more_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``sets`` with those of further texts; the texts are only read if any are missing."""
+    missing = saved(wanted.join(sets.select("node"), "node", "left_anti"), "missing-sets")
+    if missing.isEmpty():
+        return sets
+    more = texts.join(missing, "node", "left_semi").select("node", "text").mapInArrow(_set_rows(size), "node long, shingles binary")
+    return sets.unionByName(saved(more, "shingle-sets"))
+
+
 def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(text_key, order_id, n_shingles, first_id) per distinct text; ``texts`` is from ``first_copies``.
 
     ``first_id`` is the smallest order_id of the texts reachable over links.
     """
     signed = saved(texts.select("text_key", "order_id", "node", "text")
-                   .mapInArrow(_band_rows(size), "text_key string, order_id long, node long, n_shingles long, bands array<long>"), "signatures")
-    members = signed.select("node", F.explode("bands").alias("band"))
+                   .mapInArrow(_band_rows(size), "text_key string, order_id long, node long, n_shingles long, bands array<long>, sketch binary"), "signatures")
+    members = signed.select("node", F.col("node").alias("component"), F.explode("bands").alias("band"))
+    sketches = signed.select("node", "sketch")
     shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = saved(members.join(shared.select("band"), "band"), "bands")
-    sets = saved(texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "text")
-                 .mapInArrow(_set_rows(size), "node long, shingles binary"), "shingle-sets")
-    links = compared = components = None
+    links, leaders = None, 1
     while True:
-        # One text per band is compared with all others left there; then it leaves the band.
-        lead = members.groupBy("band").agg(F.max_by("node", F.struct("component", "node")).alias("b") if components is not None
-                                           else F.min("node").alias("b"))
-        pairs = members.join(lead, "band").where("node <> b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "pairs")
-        found = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+        # Some texts of every band are compared with all others there and then leave the band. They
+        # come from the components with the largest numbers, which are mostly the small ones.
+        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("component"), F.desc("node")))
+        lead = saved(members.withColumn("rank", rank).where(F.col("rank") <= leaders)
+                     .select("band", F.col("node").alias("b"), F.col("component").alias("other")), "leaders")
+        pairs = (members.join(lead, "band").where("component <> other")
+                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+        likely = saved(pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
+                       .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b")
+                       .select("a", "b", "x", "y").mapInArrow(_likely(percent), "a long, b long"), "pairs")
+        wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = saved(texts.join(wanted, "node", "left_semi").select("node", "text")
+                     .mapInArrow(_set_rows(size), "node long, shingles binary"), "shingle-sets") if links is None else _more_sets(texts, sets, wanted, size)
+        found = (likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
                  .select("a", "b", "x", "y").mapInArrow(_linked(percent), "a long, b long"))
         links = saved(found if links is None else links.unionByName(found), "near-copies")
-        compared = pairs if compared is None else compared.unionByName(pairs)
         components = connected_components(links)
-        left = (members.select("band", "node").join(lead, "band").where("node <> b").select("band", "node")
+        left = (members.select("band", "node").join(lead.select("band", F.col("b").alias("node")), ["band", "node"], "left_anti")
                 .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
         mixed = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = saved(left.join(mixed.select("band"), "band"), "bands")
+        members, leaders = saved(left.join(mixed.select("band"), "band"), "bands"), leaders * MORE_LEADERS
         if members.isEmpty():
             break
-    named = signed.drop("bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = signed.drop("bands", "sketch").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = named.groupBy("component").agg(F.min("order_id").alias("first_id"))
     return named.join(first, "component").select("text_key", "order_id", "n_shingles", "first_id")
 
