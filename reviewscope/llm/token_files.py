@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.tokens import encoder, vocabulary_path
+from reviewscope.operators.ordering import broadcast_if_small
 from reviewscope.session import new_work_path
 from reviewscope.sources.tables import read_table
 
@@ -31,6 +32,10 @@ FILE_SCHEMA = ("part int, block int, n_tokens long, first_rule long, rules binar
                "symbol_bytes int, alphabet binary, doc_ids array<bigint>, doc_symbols array<bigint>, doc_tokens array<bigint>")
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
+
+
 def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
     """(symbols, rules, first nonterminal, start of each document in symbols)."""
     first_rule = int(ids.max()) + 1 if len(ids) else 0
@@ -48,12 +53,18 @@ def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple
         chosen = np.sort(values[chosen[counts[chosen] >= MIN_PAIRS]])
         if not len(chosen):
             break
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        match = np.flatnonzero((chosen[at] == pairs) & ~is_start[1:])
+        # A small table turns most other pairs away before the exact lookup.
+        listed = np.zeros(1 << 18, dtype=bool)
+        listed[_slot(chosen)] = True
+        match = np.flatnonzero(listed[_slot(pairs)] & ~is_start[1:])
+        at = np.minimum(np.searchsorted(chosen, pairs[match]), len(chosen) - 1)
+        exact = chosen[at] == pairs[match]
+        match, at = match[exact], at[exact]
         # Of overlapping matches every second one goes, counted from the left.
         run = np.maximum.accumulate(np.where(np.diff(match, prepend=-2) != 1, np.arange(len(match)), 0))
-        match = match[(np.arange(len(match)) - run) % 2 == 0]
-        symbols[match] = np.uint64(first_rule + sum(map(len, rules))) + at[match].astype(np.uint64)
+        free = (np.arange(len(match)) - run) % 2 == 0
+        match, at = match[free], at[free]
+        symbols[match] = np.uint64(first_rule + sum(map(len, rules))) + at.astype(np.uint64)
         keep = np.ones(len(symbols), dtype=bool)
         keep[match + 1] = False
         symbols, is_start = symbols[keep], is_start[keep]
@@ -127,7 +138,7 @@ def write_token_files(documents: DataFrame, out: str, path: str | None = None, e
         if doc_ids:
             yield _block(part, number, doc_ids, encoded)
 
-    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id", "text")
+    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id", F.md5("text"))
     ordered.mapInArrow(rows, FILE_SCHEMA).write.option("compression", "zstd").parquet(out)
 
 
@@ -167,7 +178,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (blocks.select("part", "block", "n_tokens").withColumn("start", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
               .join(parts, "part").select("part", "block", (F.col("start") + F.col("part_start")).alias("start")))
-    return (blocks.drop("expansions", "doc_symbols").join(starts, ["part", "block"])
+    # One small row per million tokens: the blocks themselves are shuffled only beyond the bound.
+    return (blocks.drop("expansions", "doc_symbols").join(broadcast_if_small(starts, 1_000_000), ["part", "block"])
             .mapInArrow(_document_rows, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
