@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Seconds beyond this distance from 1970 (about the year 287,000) do not fit a Spark timestamp;
-# such times get a NULL year instead of failing the query.
-MAX_SECONDS = 9_000_000_000_000
+# The calendar repeats every 400 years. Times far beyond what a timestamp holds are moved by whole
+# blocks of 100 such cycles, and the years added back; times within 40,000 years of 1970 stay put.
+_BLOCK_SECONDS = 100 * 12_622_780_800
+_BLOCK_YEARS = 100 * 400
 
 
 def review_year(time_col: Column | str, tz: str = "UTC") -> Column:
-    """Year of a Unix-seconds time as wall-clock time in ``tz`` (NULL stays NULL).
+    """Year of a Unix-seconds time as wall-clock time in ``tz`` (NULL stays NULL, as does a year
+    beyond INT).
 
     The time is turned into a zone-free TIMESTAMP_NTZ of UTC wall-clock time, so the result never
     depends on ``spark.sql.session.timeZone``. For another zone the wall-clock time is converted
@@ -19,11 +21,14 @@ def review_year(time_col: Column | str, tz: str = "UTC") -> Column:
     in the next Europe/Rome year.
     """
     seconds = F.col(time_col) if isinstance(time_col, str) else time_col
-    seconds = F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), seconds)
+    seconds = seconds.cast("bigint")
+    rest = seconds % _BLOCK_SECONDS  # keeps the sign, so times near 1970 are their own rest
+    blocks = ((seconds - rest) / _BLOCK_SECONDS).cast("bigint")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wall = F.timestamp_add("SECOND", seconds, epoch)
+    utc_wall = F.timestamp_add("SECOND", rest, epoch)
     if tz.upper() in ("UTC", "Z", "GMT"):
         local = utc_wall
     else:
         local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
-    return F.year(local).cast("int")
+    year = F.year(local) + blocks * _BLOCK_YEARS
+    return F.when(year.between(-(1 << 31), (1 << 31) - 1), year.cast("int"))

@@ -39,11 +39,13 @@ _QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD_DONE = rf'"{_QUOTED_BODY}"[^,]*|[^,"][^,]*|'
 # One field as found in a record: like a complete field, but a quoted field may run to the end.
 _FIELD_ANY = rf'"{_QUOTED_BODY}(?:"[^,]*)?|[^,"][^,]*|'
-# A line that starts outside any field leaves a quoted field open at its end.
-_OPENS_FROM_CLOSED = rf'\A(?:(?:{_FIELD_DONE}),)*"{_QUOTED_BODY}\z'
+# A line that starts outside any field leaves a quoted field open at its end. Fields repeat
+# possessively: what a field is never depends on later ones, and the match then loops instead of
+# recursing once per comma.
+_OPENS_FROM_CLOSED = rf'\A(?:(?:{_FIELD_DONE}),)*+"{_QUOTED_BODY}\z'
 # A line that starts inside a quoted field leaves one open at its end: either it never closes the
 # field, or it closes it and later opens another that stays open.
-_OPENS_FROM_OPEN = rf'\A{_QUOTED_BODY}(?:"[^,]*,(?:(?:{_FIELD_DONE}),)*"{_QUOTED_BODY})?\z'
+_OPENS_FROM_OPEN = rf'\A{_QUOTED_BODY}(?:"[^,]*,(?:(?:{_FIELD_DONE}),)*+"{_QUOTED_BODY})?\z'
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -138,7 +140,8 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     """
     opens_closed = F.col("line").rlike(_OPENS_FROM_CLOSED)
     opens_open = F.col("line").rlike(_OPENS_FROM_OPEN)
-    skip = (F.col("line_no") == 1) | (F.col("line") == "") | (F.col("line") == F.col("__header"))
+    # A file delivered without its first line has no header to repeat.
+    skip = (F.col("line_no") == 1) | (F.col("line") == "") | F.coalesce(F.col("line") == F.col("__header"), F.lit(False))
     base = (lines.join(_file_headers(lines), "file_name", "left")
             .select("file_name", "line_no", "line", "__header",
                     F.floor((F.col("line_no") - 1) / block_lines).alias("__blk"),

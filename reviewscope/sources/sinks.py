@@ -3,15 +3,16 @@ tab-separated extracts, JSON lines, plain text reports, delimited array lines an
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewscope.schema import REVIEW_SCHEMA
+from reviewscope.session import new_work_path
 from reviewscope.sources.extracts import parse_tab_lines
 
-# Reading with a NUL null marker keeps an empty quoted field ("") apart from an absent one.
-_CSV_READ_NULL = "\u0000"
 # Separator placed between array items in delimited exports.
 ITEM_SEPARATOR = "\u0002"
 
@@ -21,17 +22,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", sep: str = ",", hea
     doubled; leading and trailing spaces kept; NULL as an empty field and the empty string as
     "". ``mode='error'`` refuses a folder that already exists and leaves it untouched."""
     (df.write.mode(mode)
-     .option("escape", '"').option("sep", sep).option("header", header)
+     .option("escape", '"').option("sep", sep).option("header", header).option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = REVIEW_SCHEMA, sep: str = ",",
              header: bool = False) -> DataFrame:
-    """Read CSV written by :func:`write_csv` (multi-line quoted fields allowed)."""
+    """Read CSV written by :func:`write_csv` (multi-line quoted fields allowed).
+
+    The line separator is named, since a guess from the first file's first line break goes wrong
+    where that stands inside a text. A null marker that no value can equal keeps an empty quoted
+    field apart from an absent one.
+    """
     return (spark.read.schema(schema)
-            .option("multiLine", True).option("escape", '"').option("sep", sep).option("header", header)
-            .option("nullValue", _CSV_READ_NULL)
+            .option("multiLine", True).option("lineSep", "\n").option("escape", '"').option("sep", sep).option("header", header)
+            .option("nullValue", uuid.uuid4().hex)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
@@ -100,9 +106,23 @@ def store_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     ``overwrite`` replaces earlier contents (creating the table if absent), so rerunning, or
     running after a stopped run, leaves one copy; ``ignore`` keeps an existing table as it is
     (CREATE TABLE IF NOT EXISTS); ``error`` refuses an existing table.
+
+    The rows go to a fresh folder below the shared work folder first, and the name is pointed at it
+    once they are complete. So a failed write leaves the earlier table readable, and files that a
+    stopped run left behind are never in the way.
     """
-    df.write.mode(mode).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    if mode not in ("overwrite", "ignore", "error"):
+        raise ValueError("mode must be overwrite, ignore or error")
+    if spark.catalog.tableExists(name):
+        if mode == "ignore":
+            return spark.table(name)
+        if mode == "error":
+            raise ValueError(f"table {name} exists")
+    path = new_work_path(spark, "table")
+    df.write.parquet(path)
+    drop_table(spark, name)
+    return spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -83,16 +83,26 @@ def _latest_with_batch(spark: SparkSession, output_dir: str, keys: list[str], sc
                .parquet(f"{base}/batch_id=*"))
     updates = updates.select(*[F.col(c) for c in empty.columns])
     snapshots = _snapshots(output_dir)
-    if path_exists(spark, snapshots):
-        snapshot = spark.read.parquet(snapshots)
-        through = snapshot.agg(F.max("through")).first()[0]
-        newest = snapshot.where(F.col("through") == through).select(*empty.columns)
+    through = _newest_finished(spark, snapshots)
+    if through is not None:
+        newest = spark.read.schema(empty.schema).parquet(f"{snapshots}/through={through}")
         updates = newest.unionByName(updates.where(F.col("batch_id") > through))
     values = [c for c in empty.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("__latest"))
     return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values + ["batch_id"]])
 
 
+def _newest_finished(spark: SparkSession, snapshots: str) -> int | None:
+    """The last batch of the newest snapshot that was written to its end."""
+    if not path_exists(spark, snapshots):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(snapshots)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [e.getPath().getName() for e in entries]
+    finished = [int(n.split("=")[1]) for n in names if n.startswith("through=") and path_exists(spark, f"{snapshots}/{n}/_SUCCESS")]
+    return max(finished, default=None)
+
+
 def latest_updates(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The most recent update of every key (``schema`` describes the update rows, so a stream
     that has not written any batch yet gives an empty result)."""
@@ -108,8 +118,8 @@ def compact_updates(spark: SparkSession, output_dir: str, keys: list[str], schem
     if through is None:
         return
     path = f"{_snapshots(output_dir)}/through={through}"
-    if not path_exists(spark, path):
-        latest.write.parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):  # absent, or left unfinished by a stopped run
+        latest.write.mode("overwrite").parquet(path)
 
 
 def compact_appreciation(spark: SparkSession, output_dir: str) -> None:
