@@ -6,10 +6,14 @@ values at different positions are negatively correlated, which lowers the varian
 estimates, and once every position holds a value below j no later visit can change anything:
 long texts stop after a few visits.
 
-Texts that agree in all values of one band are candidates. Within a band one text, then a few, are
-compared with those of other components, until all that are left belong to one component. Groups
-of thousands of copies thus take about one comparison per member, not one per pair. Signatures
-rule most pairs out; the others are compared on full shingle sets.
+Texts that agree in all values of one band are candidates. Each block of candidates is compared
+with one text of it, its leader, on full shingle sets; a group of thousands of copies thus takes one
+comparison per member, not one per pair. For what is left one fact suffices. Call the shingles
+by which a text differs from the leader (those it adds and those it lacks) its changes. If two
+texts have no change in common, they are at most as similar as either is to the leader. So a
+text that is not linked to the leader can only be linked to texts that share some of its changes:
+these form the next, much smaller blocks. Texts edited independently of each other share none,
+however many there are.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.llm.components import connected_components
@@ -33,11 +37,8 @@ BANDS = 32
 ROWS = 4
 _NO_ID = 1 << 62
 _EARLY_VISITS = 12
-# Pairs whose signatures agree in far fewer places than the similarity demands are not compared in
-# full: at 128 places the margin is over five standard deviations.
-MARGIN = 0.2
-# Texts per band that a round compares with all others there; grows by this factor per round.
-MORE_LEADERS = 16
+# Blocks of up to so many texts are compared pair by pair.
+SMALL_BLOCK = 32
 
 
 def shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,10 +114,8 @@ def _band_rows(size: int):
                 offsets = np.concatenate([[0], np.cumsum(np.where(counts > 0, BANDS, 0))])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(as_long(bands[counts > 0]).ravel()))
                 part = batch.slice(row, len(texts))
-                low = (signature.reshape(len(texts), -1) & np.uint64(255)).astype(np.uint8)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("text_key", "order_id", "node")), pa.array(counts), lists,
-                                                  pa.array([x.tobytes() for x in low], pa.binary())],
-                                                 names=["text_key", "order_id", "node", "n_shingles", "bands", "sketch"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("text_key", "order_id", "node")), pa.array(counts), lists],
+                                                 names=["text_key", "order_id", "node", "n_shingles", "bands"])
     return rows
 
 
@@ -129,40 +128,90 @@ def _set_rows(size: int):
     return rows
 
 
-def _likely(percent: int):
-    """Pairs whose signatures, one byte per value, agree often enough to be worth a full comparison."""
+def _changes(leader: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int, int]:
+    """Whether two shingle sets are linked, and the changes of ``own`` by which to look for its other links.
+
+    Changes are ordered: added shingles, then missing ones, each by hash. Let x be unlinked to the
+    leader and linked to y. The sizes say how many changes the two share at least; so the first
+    common one is among the first changes of either. Returns those of ``own`` as y, followed by
+    those it needs as x besides, the number of the former, and the number of all its changes.
+    """
+    at = np.minimum(np.searchsorted(leader, own), len(leader) - 1)
+    common = leader[at] == own
+    missing = np.ones(len(leader), dtype=bool)
+    missing[at[common]] = False
+    changes = np.concatenate([own[~common], leader[missing]])
+    n_common, n_added, n_missing = int(common.sum()), int((~common).sum()), int(missing.sum())
+    linked = (100 + percent) * n_common >= percent * (len(own) + len(leader))
+    first = min(n_added - percent * (n_added - n_missing) // (100 + percent), len(changes))
+    if linked:
+        return True, changes[:first], first, len(changes)
+    largest = min(len(leader), 100 * len(own) // percent)  # of a partner's part in the leader
+    shared = max(n_missing - (100 * largest - percent * len(own)) // (100 + percent), 1)
+    return False, changes[:max(first, len(changes) - shared + 1)], first, len(changes)
+
+
+def _compared(percent: int):
+    """Compare members with their leaders; ``keys`` names the next blocks of those that need them."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS) for c in ("x", "y"))
-            keep = (x == y).mean(axis=1) >= percent / 100 - MARGIN
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep))
+            linked, keys, firsts, weights = [], [], [], []
+            leaders = mix(batch.column("leader").to_numpy().astype(np.uint64))
+            for leader, more, x, y in zip(leaders, batch.column("more").to_pylist(), batch.column("x"), batch.column("y")):
+                link, changes, first, total = _changes(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), percent)
+                linked.append(link)
+                keys.append(as_long(mix(changes ^ leader)) if more else changes[:0].view(np.int64))
+                firsts.append(first)
+                weights.append(-total)
+            offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys])))
+            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("node"), pa.array(weights, pa.int64()), pa.array(linked, pa.bool_()), pa.array(firsts, pa.int32()), lists],
+                                             names=["leader", "node", "weight", "linked", "first", "keys"])
     return rows
 
 
-def _linked(percent: int):
-    """Pairs whose full shingle sets reach the similarity."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64)
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return rows
+def _families(signed: DataFrame) -> DataFrame:
+    """Texts joined by shared bands, one block per family; no link leads out of one.
+
+    A text's weight, the sizes of its bands added up, is largest in the middle of a family.
+    """
+    members = signed.select("node", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least")).where("n > 1")
+    members = saved(members.join(sizes, "band").groupBy("node", "least").agg(F.sum("n").alias("weight")), "bands")
+    families = connected_components(members.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return (members.groupBy("node").agg(F.sum("weight").alias("weight")).join(families, "node")
+            .select(F.col("component").alias("block"), "node", "weight", F.lit(True).alias("open")))
 
 
-def _more_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``sets`` with those of further texts; the texts are only read if any are missing."""
-    missing = saved(wanted.join(sets.select("node"), "node", "left_anti"), "missing-sets")
-    if missing.isEmpty():
-        return sets
-    more = texts.join(missing, "node", "left_semi").select("node", "text").mapInArrow(_set_rows(size), "node long, shingles binary")
-    return sets.unionByName(saved(more, "shingle-sets"))
+def _led(members: DataFrame) -> DataFrame:
+    """(leader, node, more): the comparisons that blocks need; ``more`` if others may follow.
+
+    Small blocks are compared pair by pair, others with their leader. Blocks and pairs matter only
+    if a text in them is open, that is, was not linked to the leader before.
+    """
+    blocks = (members.groupBy("block").agg(F.max(F.struct("weight", "node")).alias("lead"), F.count(F.lit(1)).alias("n"), F.max("open").alias("any_open"))
+              .where("n > 1 and any_open").select("block", F.col("lead.node").alias("leader"), (F.col("n") > SMALL_BLOCK).alias("more")))
+    members = saved(members.select("block", "node", "open").join(blocks, "block"), "blocks")
+    small = members.where("not more")
+    others = small.select("block", F.col("node").alias("other"), F.col("open").alias("other_open"))
+    pairs = small.join(others, "block").where("node < other and (open or other_open)").select(F.col("other").alias("leader"), "node", "more")
+    return members.where("more and node <> leader").select("leader", "node", "more").unionByName(pairs)
+
+
+def _next_pairs(compared: DataFrame) -> DataFrame:
+    """Comparisons still needed, by the changes that texts share.
+
+    Texts with few changes weigh most: whatever the last leader was, those closest to it lie
+    nearer to the middle of their group than the others.
+    """
+    unsettled = compared.where("not linked").select("leader").distinct()
+    keys = (compared.join(unsettled, "leader", "left_semi")
+            .select("node", "weight", F.expr("not linked").alias("open"), "first", F.posexplode("keys").alias("at", "block")))
+    listed = keys.where("at < first")
+    # The other changes of open texts matter only where a text linked to the leader lists them.
+    direct = (listed.where("not open").select("block", F.col("node").alias("leader"))
+              .join(keys.where("at >= first").select("block", "node"), "block").select("leader", "node", F.lit(False).alias("more")))
+    return _led(listed.select("block", "node", "weight", "open")).unionByName(direct).groupBy("leader", "node").agg(F.max("more").alias("more"))
 
 
 def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -171,38 +220,22 @@ def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame
     ``first_id`` is the smallest order_id of the texts reachable over links.
     """
     signed = saved(texts.select("text_key", "order_id", "node", "text")
-                   .mapInArrow(_band_rows(size), "text_key string, order_id long, node long, n_shingles long, bands array<long>, sketch binary"), "signatures")
-    members = signed.select("node", F.col("node").alias("component"), F.explode("bands").alias("band"))
-    sketches = signed.select("node", "sketch")
-    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = saved(members.join(shared.select("band"), "band"), "bands")
-    links, leaders = None, 1
-    while True:
-        # Some texts of every band are compared with all others there and then leave the band. They
-        # come from the components with the largest numbers, which are mostly the small ones.
-        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("component"), F.desc("node")))
-        lead = saved(members.withColumn("rank", rank).where(F.col("rank") <= leaders)
-                     .select("band", F.col("node").alias("b"), F.col("component").alias("other")), "leaders")
-        pairs = (members.join(lead, "band").where("component <> other")
-                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        likely = saved(pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
-                       .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b")
-                       .select("a", "b", "x", "y").mapInArrow(_likely(percent), "a long, b long"), "pairs")
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = saved(texts.join(wanted, "node", "left_semi").select("node", "text")
-                     .mapInArrow(_set_rows(size), "node long, shingles binary"), "shingle-sets") if links is None else _more_sets(texts, sets, wanted, size)
-        found = (likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-                 .select("a", "b", "x", "y").mapInArrow(_linked(percent), "a long, b long"))
-        links = saved(found if links is None else links.unionByName(found), "near-copies")
-        components = connected_components(links)
-        left = (members.select("band", "node").join(lead.select("band", F.col("b").alias("node")), ["band", "node"], "left_anti")
-                .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        mixed = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members, leaders = saved(left.join(mixed.select("band"), "band"), "bands"), leaders * MORE_LEADERS
-        if members.isEmpty():
-            break
-    named = signed.drop("bands", "sketch").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                   .mapInArrow(_band_rows(size), "text_key string, order_id long, node long, n_shingles long, bands array<long>"), "signatures")
+    pairs = saved(_led(_families(signed)), "pairs")
+    wanted = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+    sets = saved(texts.join(wanted, "node", "left_semi").select("node", "text")
+                 .mapInArrow(_set_rows(size), "node long, shingles binary"), "shingle-sets")
+    links = None
+    while links is None or not pairs.isEmpty():
+        compared = saved(pairs.join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("x")), "leader")
+                         .join(sets.select("node", F.col("shingles").alias("y")), "node")
+                         .select("leader", "node", "more", "x", "y")
+                         .mapInArrow(_compared(percent), "leader long, node long, weight long, linked boolean, first int, keys array<long>"), "compared")
+        found = compared.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+        links = found if links is None else links.unionByName(found)
+        pairs = saved(_next_pairs(compared), "pairs")
+    components = connected_components(links)
+    named = signed.drop("bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = named.groupBy("component").agg(F.min("order_id").alias("first_id"))
     return named.join(first, "component").select("text_key", "order_id", "n_shingles", "first_id")
 
