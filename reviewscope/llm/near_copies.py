@@ -38,7 +38,7 @@ ROWS = 4
 _NO_ID = 1 << 62
 _EARLY_VISITS = 12
 # Blocks of up to so many texts are compared pair by pair.
-SMALL_BLOCK = 32
+SMALL_BLOCK = 64
 
 
 def shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:

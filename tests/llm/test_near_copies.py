@@ -6,6 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from reviewscope.llm import near_copies
 from reviewscope.llm.components import connected_components
 from reviewscope.llm.near_copies import keep_first_copies, link_near_copies, shingles, super_min_hash
 
@@ -61,6 +62,44 @@ def test_matches_brute_force(spark):
         assert sorted(r.doc_id for r in kept.collect()) == sorted(expected)
 
 
+def test_links_share_changes_against_any_leader():
+    rng, unlinked = random.Random(7), 0
+    for _ in range(6000):
+        percent = rng.choice([80, 85])
+        base = set(rng.sample(range(10**6), rng.randint(1, 60)))
+
+        def edited(text, most):
+            gone = set(rng.sample(sorted(text), rng.randint(0, min(len(text) - 1, most))))
+            return text - gone | set(rng.sample(range(10**6), rng.randint(0, most)))
+        x = edited(base, 12)
+        y, leader = edited(x, 4), edited(base, 12)
+        if 100 * len(x & y) < percent * len(x | y):
+            continue
+        as_set = [np.array(sorted(s), dtype=np.uint64) for s in (leader, x, y)]
+        (x_linked, x_keys, x_first, _), (y_linked, y_keys, y_first, _) = (near_copies._changes(as_set[0], s, percent) for s in as_set[1:])
+        assert x_linked == (100 * len(x & leader) >= percent * len(x | leader))
+        if x_linked and y_linked or x == y:
+            continue
+        unlinked += 1
+        listed = set(x_keys[:x_first].tolist()) & set(y_keys[:y_first].tolist())
+        direct = set(x_keys[x_first:].tolist()) & set(y_keys[:y_first].tolist()) if y_linked else set(y_keys[y_first:].tolist()) & set(x_keys[:x_first].tolist())
+        assert listed or (x_linked or y_linked) and direct
+    assert unlinked > 500
+
+
+def test_large_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SMALL_BLOCK", 3)
+    rng, rows = random.Random(3), []
+    base = [f"w{i}" for i in range(90)]
+    for i in range(70):
+        words = list(base) if i % 3 else rows[rng.randrange(len(rows))][1].split() if rows else list(base)
+        for _ in range(rng.randint(0, 6)):
+            words[rng.randrange(len(words))] = f"new{rng.randint(0, 10**6)}"
+        rows.append((i, " ".join(words[:rng.choice([90, 90, 84, 75])])))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, link_near_copies(df, 3, 85).collect())) == brute_force(rows, 3, 85)
+
+
 def test_signatures_estimate_similarity():
     words = [f"w{i}" for i in range(900)]
     hashes, begins = shingles([" ".join(words[:600]).encode(), " ".join(words[100:700]).encode(), b"", b"a b"], 1)
