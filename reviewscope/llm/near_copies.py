@@ -39,6 +39,8 @@ _NO_ID = 1 << 62
 _EARLY_VISITS = 12
 # Blocks of up to so many texts are compared pair by pair.
 SMALL_BLOCK = 64
+# The same for blocks split by bands: their texts are alike, so leaders would rule out few pairs.
+SMALL_PART = 512
 
 
 def shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,13 +130,13 @@ def _set_rows(size: int):
     return rows
 
 
-def _changes(leader: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int, int]:
+def _changes(leader: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int]:
     """Whether two shingle sets are linked, and the changes of ``own`` by which to look for its other links.
 
     Changes are ordered: added shingles, then missing ones, each by hash. Let x be unlinked to the
     leader and linked to y. The sizes say how many changes the two share at least; so the first
     common one is among the first changes of either. Returns those of ``own`` as y, followed by
-    those it needs as x besides, the number of the former, and the number of all its changes.
+    those it needs as x besides, and the number of the former.
     """
     at = np.minimum(np.searchsorted(leader, own), len(leader) - 1)
     common = leader[at] == own
@@ -145,64 +147,75 @@ def _changes(leader: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, n
     linked = (100 + percent) * n_common >= percent * (len(own) + len(leader))
     first = min(n_added - percent * (n_added - n_missing) // (100 + percent), len(changes))
     if linked:
-        return True, changes[:first], first, len(changes)
+        return True, changes[:first], first
     largest = min(len(leader), 100 * len(own) // percent)  # of a partner's part in the leader
     shared = max(n_missing - (100 * largest - percent * len(own)) // (100 + percent), 1)
-    return False, changes[:max(first, len(changes) - shared + 1)], first, len(changes)
+    return False, changes[:max(first, len(changes) - shared + 1)], first
 
 
 def _compared(percent: int):
     """Compare members with their leaders; ``keys`` names the next blocks of those that need them."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, keys, firsts, weights = [], [], [], []
+            linked, keys, firsts = [], [], []
             leaders = mix(batch.column("leader").to_numpy().astype(np.uint64))
             for leader, more, x, y in zip(leaders, batch.column("more").to_pylist(), batch.column("x"), batch.column("y")):
-                link, changes, first, total = _changes(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), percent)
+                link, changes, first = _changes(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), percent)
                 linked.append(link)
                 keys.append(as_long(mix(changes ^ leader)) if more else changes[:0].view(np.int64))
                 firsts.append(first)
-                weights.append(-total)
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys])))
-            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("node"), pa.array(weights, pa.int64()), pa.array(linked, pa.bool_()), pa.array(firsts, pa.int32()), lists],
+            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("node"), batch.column("weight"), pa.array(linked, pa.bool_()), pa.array(firsts, pa.int32()), lists],
                                              names=["leader", "node", "weight", "linked", "first", "keys"])
     return rows
 
 
-def _families(signed: DataFrame) -> DataFrame:
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """(node, band, n, least): the bands that several texts share, how many, and the first of these."""
+    members = signed.select("node", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least")).where("n > 1")
+    return saved(members.join(sizes, "band"), "bands")
+
+
+def _families(bands: DataFrame) -> DataFrame:
     """Texts joined by shared bands, one block per family; no link leads out of one.
 
     A text's weight, the sizes of its bands added up, is largest in the middle of a family.
     """
-    members = signed.select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least")).where("n > 1")
-    members = saved(members.join(sizes, "band").groupBy("node", "least").agg(F.sum("n").alias("weight")), "bands")
-    families = connected_components(members.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    return (members.groupBy("node").agg(F.sum("weight").alias("weight")).join(families, "node")
+    families = connected_components(bands.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return (bands.groupBy("node").agg(F.sum("n").alias("weight")).join(families, "node")
             .select(F.col("component").alias("block"), "node", "weight", F.lit(True).alias("open")))
 
 
+def _sized(members: DataFrame, small: int) -> DataFrame:
+    """Members of the blocks that need comparisons, with the leader and ``more``: over ``small`` texts."""
+    blocks = (members.groupBy("block").agg(F.max(F.struct("weight", "node")).alias("lead"), F.count(F.lit(1)).alias("n"), F.max("open").alias("any_open"))
+              .where("n > 1 and any_open").select("block", F.col("lead.node").alias("leader"), (F.col("n") > small).alias("more")))
+    return saved(members.select("block", "node", "weight", "open").join(blocks, "block"), "blocks")
+
+
 def _led(members: DataFrame) -> DataFrame:
-    """(leader, node, more): the comparisons that blocks need; ``more`` if others may follow.
+    """(leader, node, weight, more): the comparisons of blocks; ``more`` if others may follow.
 
-    Small blocks are compared pair by pair, others with their leader. Blocks and pairs matter only
-    if a text in them is open, that is, was not linked to the leader before.
+    ``members`` is from ``_sized``. Small blocks are compared pair by pair, others with their
+    leader. Blocks and pairs matter only if a text in them is open, that is, was not linked to the
+    leader before.
+
+    A text's weight never changes, and a leader outweighs all texts compared with it. So do the
+    leaders of the blocks made from these comparisons weigh less than it, and the search ends.
     """
-    blocks = (members.groupBy("block").agg(F.max(F.struct("weight", "node")).alias("lead"), F.count(F.lit(1)).alias("n"), F.max("open").alias("any_open"))
-              .where("n > 1 and any_open").select("block", F.col("lead.node").alias("leader"), (F.col("n") > SMALL_BLOCK).alias("more")))
-    members = saved(members.select("block", "node", "open").join(blocks, "block"), "blocks")
     small = members.where("not more")
     others = small.select("block", F.col("node").alias("other"), F.col("open").alias("other_open"))
-    pairs = small.join(others, "block").where("node < other and (open or other_open)").select(F.col("other").alias("leader"), "node", "more")
-    return members.where("more and node <> leader").select("leader", "node", "more").unionByName(pairs)
+    pairs = small.join(others, "block").where("node < other and (open or other_open)").select(F.col("other").alias("leader"), "node", "weight", "more")
+    return members.where("more and node <> leader").select("leader", "node", "weight", "more").unionByName(pairs)
 
 
-def _next_pairs(compared: DataFrame) -> DataFrame:
+def _next_pairs(compared: DataFrame, bands: DataFrame) -> DataFrame:
     """Comparisons still needed, by the changes that texts share.
 
-    Texts with few changes weigh most: whatever the last leader was, those closest to it lie
-    nearer to the middle of their group than the others.
+    Many texts may share a change, such as a common passage, and little else. So large blocks are
+    split by the bands of their texts; linked texts have one in common.
     """
     unsettled = compared.where("not linked").select("leader").distinct()
     keys = (compared.join(unsettled, "leader", "left_semi")
@@ -210,8 +223,10 @@ def _next_pairs(compared: DataFrame) -> DataFrame:
     listed = keys.where("at < first")
     # The other changes of open texts matter only where a text linked to the leader lists them.
     direct = (listed.where("not open").select("block", F.col("node").alias("leader"))
-              .join(keys.where("at >= first").select("block", "node"), "block").select("leader", "node", F.lit(False).alias("more")))
-    return _led(listed.select("block", "node", "weight", "open")).unionByName(direct).groupBy("leader", "node").agg(F.max("more").alias("more"))
+              .join(keys.where("at >= first").select("block", "node", "weight"), "block").select("leader", "node", "weight", F.lit(False).alias("more")))
+    blocks = _sized(listed, SMALL_BLOCK)
+    parts = _sized(blocks.where("more").join(bands.select("node", "band"), "node").withColumn("block", F.xxhash64("block", "band")), SMALL_PART)
+    return _led(blocks.where("not more")).unionByName(_led(parts)).unionByName(direct).groupBy("leader", "node", "weight").agg(F.max("more").alias("more"))
 
 
 def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -221,7 +236,8 @@ def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame
     """
     signed = saved(texts.select("text_key", "order_id", "node", "text")
                    .mapInArrow(_band_rows(size), "text_key string, order_id long, node long, n_shingles long, bands array<long>"), "signatures")
-    pairs = saved(_led(_families(signed)), "pairs")
+    bands = _shared_bands(signed)
+    pairs = saved(_led(_sized(_families(bands), SMALL_BLOCK)), "pairs")
     wanted = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
     sets = saved(texts.join(wanted, "node", "left_semi").select("node", "text")
                  .mapInArrow(_set_rows(size), "node long, shingles binary"), "shingle-sets")
@@ -229,11 +245,11 @@ def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame
     while links is None or not pairs.isEmpty():
         compared = saved(pairs.join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("x")), "leader")
                          .join(sets.select("node", F.col("shingles").alias("y")), "node")
-                         .select("leader", "node", "more", "x", "y")
+                         .select("leader", "node", "weight", "more", "x", "y")
                          .mapInArrow(_compared(percent), "leader long, node long, weight long, linked boolean, first int, keys array<long>"), "compared")
         found = compared.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
         links = found if links is None else links.unionByName(found)
-        pairs = saved(_next_pairs(compared), "pairs")
+        pairs = saved(_next_pairs(compared, bands), "pairs")
     components = connected_components(links)
     named = signed.drop("bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = named.groupBy("component").agg(F.min("order_id").alias("first_id"))

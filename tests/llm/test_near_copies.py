@@ -76,7 +76,7 @@ def test_links_share_changes_against_any_leader():
         if 100 * len(x & y) < percent * len(x | y):
             continue
         as_set = [np.array(sorted(s), dtype=np.uint64) for s in (leader, x, y)]
-        (x_linked, x_keys, x_first, _), (y_linked, y_keys, y_first, _) = (near_copies._changes(as_set[0], s, percent) for s in as_set[1:])
+        (x_linked, x_keys, x_first), (y_linked, y_keys, y_first) = (near_copies._changes(as_set[0], s, percent) for s in as_set[1:])
         assert x_linked == (100 * len(x & leader) >= percent * len(x | leader))
         if x_linked and y_linked or x == y:
             continue
@@ -89,6 +89,7 @@ def test_links_share_changes_against_any_leader():
 
 def test_large_blocks_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SMALL_BLOCK", 3)
+    monkeypatch.setattr(near_copies, "SMALL_PART", 8)
     rng, rows = random.Random(3), []
     base = [f"w{i}" for i in range(90)]
     for i in range(70):
