@@ -60,34 +60,40 @@ def place_lengths(counts: dict[int, int], capacity: Capacity) -> Places:
     for length in sorted(counts, reverse=True):
         need, remaining = np.array([length, 1, length * length]), counts[length]
         while remaining:
-            fits = np.flatnonzero((left >= need).all(axis=1)) if len(left) else []
-            if not len(fits):
-                key, runs = full, [[sequences, remaining]]
-                if (np.array(full) < need).any():
-                    raise ValueError(f"a piece of {length} tokens exceeds an empty sequence")
-                sequences += remaining
-                new = True
-            else:
+            fits = np.flatnonzero((left >= need).all(axis=1))
+            if len(fits):
                 open_ = left[fits]
                 score = -((open_ * scale) @ (need * scale)) if capacity.choose_by == "dot" else (((open_ - need) * scale) ** 2).sum(axis=1)
-                key = tuple(left[fits[np.argmin(score)]].tolist())
-                runs, new = groups[key], False
-            rest = tuple((np.array(key) - need).tolist())
-            target = groups.get(rest)
-            if target is None:
-                target = groups[rest] = []
+                key = tuple(open_[np.argmin(score)].tolist())
+            else:
+                key = full
+            each = min(remaining, *(k // n for k, n in zip(key, need.tolist()) if n))
+            if not each:
+                raise ValueError(f"a piece of {length} tokens exceeds an empty sequence")
+            if not len(fits):
+                runs = [[sequences, remaining // each]]
+                sequences += remaining // each
+            else:
+                runs = groups[key]
+                # By ``norm`` a sequence that took a piece fits the next one better still, so it is
+                # filled first; by ``dot`` those that took none come first.
+                if capacity.choose_by == "dot":
+                    each = 1
+            rest = tuple((np.array(key) - each * need).tolist())
+            if rest not in groups:
+                groups[rest] = []
                 left = np.vstack([left, rest])
-            while remaining and runs:
-                first, many = runs[-1]
-                taken = min(many, remaining)
-                out.append((rank, first, capacity.tokens - key[0]))
-                target.append([first, taken])
-                rank, remaining = rank + taken, remaining - taken
-                if taken == many:
-                    runs.pop()
-                else:
-                    runs[-1] = [first + taken, many - taken]
-            if not new and not runs:
+            while runs and remaining >= each:
+                first, many = runs.pop()
+                taken = min(many, remaining // each)
+                if taken < many:
+                    runs.append([first + taken, many - taken])
+                for k in range(each):
+                    out.append((rank, first, capacity.tokens - key[0] + k * length))
+                    rank += taken
+                groups[rest].append([first, taken])
+                remaining -= taken * each
+            if len(fits) and not runs:
                 del groups[key]
                 left = left[(left != key).any(axis=1)]
     return Places(*(np.array(c, dtype=np.int64) for c in (zip(*out) if out else ([], [], []))))

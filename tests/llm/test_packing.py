@@ -68,6 +68,37 @@ def test_every_capacity_holds(spark, capacity):
     assert used <= least * 1.15 + 1
 
 
+def placed_one_by_one(lengths, capacity):
+    full = np.array([capacity.tokens, capacity.documents, capacity.attention])
+    scale, left = np.array(capacity.weights) / full, np.zeros((0, 3), dtype=np.int64)
+    for n in sorted(lengths, reverse=True):
+        need = np.array([n, 1, n * n])
+        fits = np.flatnonzero((left >= need).all(axis=1))
+        if len(fits):
+            score = -((left[fits] * scale) @ (need * scale)) if capacity.choose_by == "dot" else (((left[fits] - need) * scale) ** 2).sum(axis=1)
+            left[fits[np.argmin(score)]] -= need
+        else:
+            left = np.vstack([left, full - need])
+    return len(left)
+
+
+@pytest.mark.parametrize("capacity", [Capacity(1000), Capacity(1000, choose_by="dot"), Capacity(1000, documents=6), Capacity(1000, attention=200_000)])
+def test_a_third_of_all_pieces_has_one_length(spark, capacity):
+    rng = random.Random(8)
+    lengths = [rng.randint(1, 400) for _ in range(2000)] + [70] * 1000
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")
+    used = check_packing(pack(df, capacity).collect(), capacity)
+    assert used == placed_one_by_one(lengths, capacity)
+    if (capacity.documents, capacity.attention) == (Capacity.documents, Capacity.attention):  # only tokens are scarce
+        assert used <= sum(lengths) / capacity.tokens * 1.01 + 1
+
+
+def test_equal_pieces_share_new_sequences():
+    places = place_lengths({100: 85}, Capacity())
+    ends = np.append(places.rank[1:], 85)
+    assert (places.sequence + ends - places.rank).max() == 3
+
+
 def test_a_piece_beyond_every_capacity_is_an_error():
     with pytest.raises(ValueError):
         place_lengths({60: 1}, Capacity(100, attention=100))
