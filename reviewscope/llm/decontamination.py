@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, edited and paraphrased copies included.
 
-Three-word sequences of the items serve as seeds. How many documents hold each one is counted over
-the whole corpus, and of every few neighbouring sequences of an item only the rarest is used.
-A document that holds a seed is aligned with the seed's item by the Smith-Waterman method: words
-that agree count 1, words replaced, added or left out count -1.
+Every three-word sequence of the items serves as a seed. A document that holds one, either whole or
+with one word added before its last, is aligned with the seed's item by the Smith-Waterman method:
+words that agree count 1, words replaced, added or left out count -1. No copy that scores enough is
+without such a seed: edits after every one or two words cost more than half of the item, unless
+nearly all of them add a single word.
 
 Items are the stated query set: they are handed to all tasks in blocks of bounded size, and every
 document meets every block.
@@ -20,18 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.llm.fingerprints import Words, text_chunks
+from reviewscope.llm.fingerprints import Words, mix, text_chunks
 from reviewscope.llm.storage import saved
 from reviewscope.sources.tables import read_table
 
-SEED_WORDS = 3
-# One seed among so many neighbouring sequences: every five words copied unchanged hold one.
-SEED_SPAN = 3
 MIN_SHARE = 0.5
 MIN_SCORE = 6
 BLOCK_CHARS = 4_000_000
 
 _TABLE_BITS = 22
+# Places of seeds times items that have them, looked at together.
+_PLACES = 1_000_000
+_STEPS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in (1, 2)]
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,22 @@ class Items:
     at: np.ndarray
 
 
+def _sequences(words: Words, third: int) -> np.ndarray:
+    """Hash of each word, the one after it and the one ``third`` words on, across texts too."""
+    n = max(len(words.hashes) - third, 0)
+    return mix(words.hashes[:n] + words.hashes[1:n + 1] * _STEPS[0] + words.hashes[third:third + n] * _STEPS[1])
+
+
+def _text_of(words: Words, place: np.ndarray) -> np.ndarray:
+    return np.searchsorted(words.first, place, side="right") - 1
+
+
 def read_items(rows: list[tuple]) -> Items:
     words = Words([(text or "").encode() for _, text in rows], lower=True)
-    sequences, valid = words.windows(SEED_WORDS)
-    where = np.flatnonzero(valid)
-    item = np.searchsorted(words.first, where, side="right") - 1
+    sequences = _sequences(words, 2)
+    where = np.arange(len(sequences))
+    where = where[where + 2 < words.first[_text_of(words, where) + 1]]
+    item = _text_of(words, where)
     return Items([i for i, _ in rows], words.hashes, words.first, sequences[where], item, where - words.first[item])
 
 
@@ -70,39 +82,15 @@ class _Lookup:
         return maybe[hit], at[hit]
 
 
-def sequence_counts(documents: DataFrame, items: Items) -> dict[int, int]:
-    """In how many documents each of the items' sequences occurs."""
-    spread = documents.sparkSession.sparkContext.broadcast(np.unique(items.sequences))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(spread.value)
-        totals = np.zeros(len(lookup.values), dtype=np.int64)
-        for batch in batches:
-            for _, texts in text_chunks(batch.column("text")):
-                words = Words(texts, lower=True)
-                sequences, valid = words.windows(SEED_WORDS)
-                place, found = lookup.find(sequences)
-                place, found = place[valid[place]], found[valid[place]]
-                doc = np.searchsorted(words.first, place, side="right") - 1
-                pairs = np.unique(doc * max(len(lookup.values), 1) + found)
-                totals += np.bincount(pairs % max(len(lookup.values), 1), minlength=len(lookup.values))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["sequence", "documents"])
-
-    counted = documents.select("text").mapInArrow(rows, "sequence long, documents long").groupBy("sequence").sum("documents")
-    values = np.unique(items.sequences)
-    return {int(values[r[0]]): r[1] for r in counted.collect()}  # at most one row per sequence of the block
-
-
-def choose_seeds(items: Items, counts: dict[int, int]) -> np.ndarray:
-    """Positions in ``items.sequences`` of the rarest sequence among every SEED_SPAN neighbours."""
-    rarity = np.array([counts.get(int(s), 0) for s in items.sequences], dtype=np.int64)
-    chosen = []
-    edges = np.flatnonzero(np.concatenate([[True], items.item[1:] != items.item[:-1], [True]])) if len(rarity) else []
-    for a, b in zip(edges[:-1], edges[1:]):
-        for first in range(a, max(b - SEED_SPAN, a) + 1):
-            chosen.append(first + int(np.argmin(rarity[first:min(first + SEED_SPAN, b)])))
-    return np.unique(np.array(chosen, dtype=np.int64))
+def _seeds(words: Words, lookup: _Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """Words at which a sequence of the set begins, and its index in the set."""
+    places, sequences = [], []
+    for third in (2, 3):
+        place, found = lookup.find(_sequences(words, third))
+        inside = place + third < words.first[_text_of(words, place) + 1]
+        places.append(place[inside])
+        sequences.append(found[inside])
+    return np.concatenate(places), np.concatenate(sequences)
 
 
 def align(item: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,32 +115,33 @@ def _needed(length: int) -> int:
 def _matches(shared):
     """Row function: every (document, item) whose best alignment scores enough."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, chosen = shared.value
-        order = np.argsort(block.sequences[chosen], kind="stable")
-        chosen = chosen[order]
-        lookup = _Lookup(block.sequences[chosen])
-        first = np.searchsorted(block.sequences[chosen], lookup.values)
-        many = np.diff(np.append(first, len(chosen)))
+        block = shared.value
+        order = np.argsort(block.sequences, kind="stable")
+        lookup = _Lookup(block.sequences)
+        first = np.searchsorted(block.sequences[order], lookup.values)
+        many = np.diff(np.append(first, len(order)))
         for batch in batches:
             for row, texts in text_chunks(batch.column("text")):
                 words = Words(texts, lower=True)
-                sequences, valid = words.windows(SEED_WORDS)
-                place, found = lookup.find(sequences)
-                place, found = place[valid[place]], found[valid[place]]
-                # One row per document place and item that has its seed.
-                index = np.arange(many[found].sum()) - np.repeat(np.cumsum(many[found]) - many[found], many[found])
-                seed, place = chosen[np.repeat(first[found], many[found]) + index], np.repeat(place, many[found])
-                item, doc = block.item[seed], np.searchsorted(words.first, place, side="right") - 1
-                lengths = block.begins[item + 1] - block.begins[item]
-                start = np.maximum(place - block.at[seed] - lengths // 2, words.first[doc])
-                places = np.unique(np.stack([item, doc, start], axis=1), axis=0) if len(item) else np.zeros((0, 3), dtype=np.int64)
-                yield _aligned(block, batch.column("doc_id").slice(row, len(texts)), words, places)
+                all_places, all_found = _seeds(words, lookup)
+                best: dict[tuple[int, int], tuple[int, int, int]] = {}
+                parts = np.flatnonzero(np.diff(np.cumsum(many[all_found]) // _PLACES)) + 1
+                for place, found in zip(np.split(all_places, parts), np.split(all_found, parts)):
+                    # One row per document place and item that has its seed.
+                    index = np.arange(many[found].sum()) - np.repeat(np.cumsum(many[found]) - many[found], many[found])
+                    seed, place = order[np.repeat(first[found], many[found]) + index], np.repeat(place, many[found])
+                    item, doc = block.item[seed], _text_of(words, place)
+                    lengths = block.begins[item + 1] - block.begins[item]
+                    start = np.maximum(place - block.at[seed] - lengths // 2, words.first[doc])
+                    if len(item):
+                        _align_places(block, words, np.unique(np.stack([item, doc, start], axis=1), axis=0), best)
+                yield _copies(block, batch.column("doc_id").slice(row, len(texts)), words, best)
     return rows
 
 
-def _aligned(block: Items, doc_ids: pa.Array, words: Words, places: np.ndarray) -> pa.RecordBatch:
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    edges = np.flatnonzero(np.diff(places[:, 0], prepend=-1, append=-1)) if len(places) else []
+def _align_places(block: Items, words: Words, places: np.ndarray, best: dict[tuple[int, int], tuple[int, int, int]]) -> None:
+    """Keep in ``best`` the highest score of each (document, item) of ``places``, and where it stands."""
+    edges = np.flatnonzero(np.diff(places[:, 0], prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:]):
         number = int(places[a, 0])
         item = block.words[block.begins[number]:block.begins[number + 1]]
@@ -171,6 +160,9 @@ def _aligned(block: Items, doc_ids: pa.Array, words: Words, places: np.ndarray)
             for i in np.flatnonzero(score >= needed).tolist():
                 key, value = (int(doc[i]), number), (int(score[i]), -int(start[i]), int(end[i]))
                 best[key] = max(best.get(key, (0, 0, 0)), value)
+
+
+def _copies(block: Items, doc_ids: pa.Array, words: Words, best: dict[tuple[int, int], tuple[int, int, int]]) -> pa.RecordBatch:
     out = []
     for (doc, number), (score, start, end) in sorted(best.items()):
         item = block.words[block.begins[number]:block.begins[number + 1]]
@@ -200,8 +192,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     for number in range(blocks):
         block = read_items([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect()])
-        seeds = choose_seeds(block, sequence_counts(rows, block))
-        shared = documents.sparkSession.sparkContext.broadcast((block, seeds))
+        shared = documents.sparkSession.sparkContext.broadcast(block)
         found.append(rows.mapInArrow(_matches(shared), "doc_id long, item_id long, item_words long, score long, start_word long, end_word long"))
     out = found[0]
     for more in found[1:]:

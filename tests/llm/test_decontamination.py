@@ -57,6 +57,20 @@ def test_planted_items_are_found(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in documents.collect()} - {d for d, _ in planted}
 
 
+def test_evenly_edited_copies_are_found(spark):
+    item = [f"w{i}" for i in range(20)]
+    replaced = lambda n, first: " ".join("changed" if i % n == first else w for i, w in enumerate(item))
+    copies = [replaced(n, first) for n in (4, 5) for first in range(n)]
+    copies.append(" ".join(w + " added" * (i % 2) for i, w in enumerate(item)))  # no three words in a row are left
+    copies = [c for c in copies if plain_alignment(item, c.split()) >= 10]
+    assert len(copies) >= 8
+    documents = spark.createDataFrame([(i, f"so it was {c} as we said") for i, c in enumerate(copies)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    for i in range(len(copies)):  # each as the only copy of the corpus
+        assert find_benchmark_items(documents.where(f"doc_id = {i}"), benchmark).count() == 1, copies[i]
+    assert find_benchmark_items(documents, benchmark).count() == len(copies)
+
+
 def test_copy_position(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta"
     documents = spark.createDataFrame([(1, f"one two {item} three")], "doc_id long, text string")
