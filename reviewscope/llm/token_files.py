@@ -1,7 +1,8 @@
 """Token-id files compressed by a grammar: frequent id pairs become new symbols, again and again.
 
 A file row is a block of whole documents in doc_id order. Within a block, each round replaces the
-most frequent pairs of neighbouring symbols by nonterminals; pairs never reach across documents.
+most frequent pairs of neighbouring symbols by nonterminals, until no pair is frequent; pairs never
+reach across documents.
 The row stores the rules, the length every nonterminal expands to, the remaining symbols, and
 per document its id, its first symbol and its number of tokens. So one document is decoded
 from its own symbols alone, and a token range by walking expansion lengths.
@@ -24,7 +25,6 @@ from reviewscope.sources.tables import read_table
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 4
 RULES_PER_ROUND = 4000
 MIN_PAIRS = 8
 
@@ -36,13 +36,13 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
 
 
-def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
     """(symbols, rules, first nonterminal, start of each document in symbols)."""
     first_rule = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.uint64), []
     is_start = np.zeros(len(symbols), dtype=bool)
     is_start[starts] = True
-    for _ in range(rounds):
+    while True:
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
         ordered = np.sort(pairs[~is_start[1:]])
         if not len(ordered):

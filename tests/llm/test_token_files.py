@@ -22,6 +22,12 @@ def test_grammar_round_trip():
     assert len(compress(np.full(999, 3, dtype="<u4"), np.array([0]))[0]) < 100
 
 
+def test_copies_of_a_long_text_become_one_symbol_each():
+    text = np.random.default_rng(2).permutation(1024).astype("<u4")
+    symbols, rules, first, at = compress(np.tile(text, 40), np.arange(40) * 1024)
+    assert len(symbols) == 40 and (expand(symbols, rules, first) == np.tile(text, 40)).all()
+
+
 def test_files_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 300)
     rng = random.Random(9)
