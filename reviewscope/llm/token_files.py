@@ -99,6 +99,34 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
         symbols = out
 
 
+def expand_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int, first: int, last: int) -> np.ndarray:
+    """The ids from ``first`` up to ``last`` of all that ``symbols`` stand for; no others are decoded.
+
+    ``lengths`` is the result of ``expansion_lengths``.
+    """
+    symbols = symbols.astype(np.int64)
+    while True:
+        sizes = np.ones(len(symbols), dtype=np.int64)
+        inner = symbols >= first_rule
+        sizes[inner] = lengths[symbols[inner] - first_rule]
+        ends = np.cumsum(sizes)
+        last = min(last, int(sizes.sum()))
+        if first >= last:
+            return np.zeros(0, dtype="<u4")
+        a, b = np.searchsorted(ends, first, side="right"), np.searchsorted(ends, last) + 1
+        before, after = first - int(ends[a] - sizes[a]), int(ends[b - 1]) - last
+        symbols, first, last = symbols[a:b], before, before + last - first
+        if not before and not after:
+            return expand(symbols, rules, first_rule)
+        # Symbols that reach beyond the range are taken apart, one level at a time.
+        parts = [[s] for s in (symbols[0], symbols[-1])]
+        for k, beyond in enumerate((before, after)):
+            if beyond or (len(symbols) == 1 and before + after):
+                rule = int(rules[parts[k][0] - first_rule])
+                parts[k] = [rule >> 32, rule & 0xFFFFFFFF]
+        symbols = np.array([*parts[0], *symbols[1:-1], *(parts[1] if len(symbols) > 1 else [])], dtype=np.int64)
+
+
 def _block(part: int, number: int, doc_ids: list, encoded: list[bytes]) -> pa.RecordBatch:
     tokens = np.array([len(e) // 4 for e in encoded], dtype=np.int64)
     ids = np.frombuffer(b"".join(encoded), dtype="<u4")
@@ -142,14 +170,24 @@ def write_token_files(documents: DataFrame, out: str, path: str | None = None, e
     ordered.mapInArrow(rows, FILE_SCHEMA).write.option("compression", "zstd").parquet(out)
 
 
-def read_document(block: dict, index: int) -> np.ndarray:
-    """The ids of one document of a file row, decoded from its own symbols alone."""
+def _own_symbols(block: dict, index: int) -> np.ndarray:
     symbols = np.frombuffer(block["symbols"], dtype=f"<u{block['symbol_bytes']}")
     starts = block["doc_symbols"]
     own = symbols[starts[index]:starts[index + 1] if index + 1 < len(starts) else None]
     if block["symbol_bytes"] == 2:
         own = np.frombuffer(block["alphabet"], dtype="<u4")[own]
-    return expand(own, np.frombuffer(block["rules"], dtype="<u8"), block["first_rule"])
+    return own
+
+
+def read_document(block: dict, index: int) -> np.ndarray:
+    """The ids of one document of a file row, decoded from its own symbols alone."""
+    return expand(_own_symbols(block, index), np.frombuffer(block["rules"], dtype="<u8"), block["first_rule"])
+
+
+def read_token_range(block: dict, index: int, first: int, last: int) -> np.ndarray:
+    """The ids from ``first`` up to ``last`` of one document of a file row, as far as it has them."""
+    rules, lengths = np.frombuffer(block["rules"], dtype="<u8"), np.frombuffer(block["expansions"], dtype="<u4")
+    return expand_range(_own_symbols(block, index), rules, lengths, block["first_rule"], first, last)
 
 
 def _document_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from reviewscope.llm import token_files
-from reviewscope.llm.token_files import compress, expand, expansion_lengths, read_document, read_token_files, write_token_files
+from reviewscope.llm.token_files import compress, expand, expansion_lengths, read_document, read_token_files, read_token_range, write_token_files
 from reviewscope.llm.tokens import vocabulary_path
 
 
@@ -46,6 +46,10 @@ def test_files_round_trip(spark, tmp_path, monkeypatch):
         at = next(i for i, e in enumerate(expected) if e[0] == block.doc_ids[0] and e[2] == block.doc_tokens[0])
         last = len(block.doc_ids) - 1
         assert zlib.crc32(read_document(block.asDict(), last).tobytes()) == expected[at + last][3]
+        for index in range(last + 1):
+            whole = read_document(block.asDict(), index)
+            for a, b in [(0, len(whole)), (0, 1), (5, 5), (3, 10**6), *(sorted(rng.choices(range(len(whole) + 1), k=2)) for _ in range(5))]:
+                assert read_token_range(block.asDict(), index, a, b).tolist() == whole[a:b].tolist()
 
 
 def test_empty_table(spark, tmp_path):
