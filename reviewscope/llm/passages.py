@@ -30,6 +30,7 @@ ANCHOR_WORDS = 4
 # ``place`` packs a path's position: first word (31 bits), windows (4 bits) and 28 bits of the
 # text's fingerprint, which tell apart different texts that share an order_id.
 _TAG = (1 << 28) - 1
+_MOST_WINDOWS = 15
 
 
 def _tags(keys: pa.Array) -> np.ndarray:
@@ -41,9 +42,16 @@ def _place(start: np.ndarray, length: np.ndarray, tag: np.ndarray) -> np.ndarray
 
 
 def _paths(words: Words, size: int) -> tuple[np.ndarray, ...]:
-    anchors, _ = words.windows(ANCHOR_WORDS)
+    anchor_words = min(ANCHOR_WORDS, size)
+    anchors, _ = words.windows(anchor_words)
     _, valid = words.windows(size)
-    return anchored_runs(anchors, size - ANCHOR_WORDS + 1, valid)
+    start, length, anchor = anchored_runs(anchors, size - anchor_words + 1, valid)
+    if size - anchor_words < _MOST_WINDOWS:
+        return start, length, anchor
+    # Longer runs become several paths. They share an anchor, so where they differ single edges are compared.
+    parts = -(-length // _MOST_WINDOWS)
+    skipped = _MOST_WINDOWS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    return np.repeat(start, parts) + skipped, np.minimum(np.repeat(length, parts) - skipped, _MOST_WINDOWS), np.repeat(anchor, parts)
 
 
 def _path_rows(size: int):

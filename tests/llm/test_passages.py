@@ -45,6 +45,15 @@ def test_matches_brute_force(spark):
         assert sorted(map(tuple, drop_repeated_passages(df).collect())) == brute_force(rows, 13)
 
 
+def test_other_window_sizes(spark):
+    rows = made_up_rows(3)
+    long = [f"v{i}" for i in range(150)]
+    rows += [(2000, " ".join(long)), (2001, " ".join(["new", *long[20:140], "end"])), (2002, " ".join(long[:70] + long[75:]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (2, 19, 50):
+        assert sorted(map(tuple, drop_repeated_passages(df, size).collect())) == brute_force(rows, size)
+
+
 def test_missing_ids_and_empty_table(spark):
     text = " ".join(f"w{i}" for i in range(20))
     rows = [(None, text), (None, None), (4, text)]
