@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import affinity, approx, helpfulness, products
+from reviewscope.operators import affinity, approx, copies, helpfulness, products, trends, wording
 from reviewscope.operators.ordering import materialize
 from reviewscope.plans import jobs
 from reviewscope.operators.reports import report_order, yearly_report_lines as _report_lines
@@ -20,7 +20,7 @@ from reviewscope.schema import (REVIEW_COLUMNS, REVIEW_SCHEMA, SCORE_EXTRACT, VO
                                 VOTE_EXTRACT_HEADER, WORD_EXTRACT)
 from reviewscope.session import new_work_path, shared_work_dir
 from reviewscope.sources import export_lines, extracts, sinks
-from reviewscope.sources.tables import read_lines, read_reviews
+from reviewscope.sources.tables import read_lines, read_reviews, table_path
 
 WORK_DATABASE = "reviewscope_work"
 
@@ -195,9 +195,10 @@ def parse_score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_malformed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(file_name, line_no, job) for each export record missing a field a job needs."""
-    records = export_lines.parse_export_records(read_lines(spark, data_dir, "review_lines"))
-    return export_lines.reject_malformed_reviews(records)
+    """(file_name, line_no, job) for each export record missing a field a job needs; these records
+    and all others are written side by side."""
+    judged = jobs.quarantine_job(spark, table_path(data_dir, "review_lines"), new_work_path(spark, "judged-records"))
+    return judged.where("not accepted").select("file_name", "line_no", F.explode("failed_jobs").alias("job"))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,77 +343,127 @@ def top_words_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- Whole jobs ------------------------------------------------------------------------------
 
-def _lines_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def top_words_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word job from the export lines, written as CSV and read back."""
-    return jobs.top_words_csv_job(spark, _lines_path(data_dir, "review_lines"), new_work_path(spark, "top-words-csv"))
+    return jobs.top_words_csv_job(spark, table_path(data_dir, "review_lines"), new_work_path(spark, "top-words-csv"))
 
 
 def top_words_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word job from the word extract, written as JSON lines and read back."""
-    return jobs.top_words_extract_job(spark, _lines_path(data_dir, "word_extract_lines"),
+    return jobs.top_words_extract_job(spark, table_path(data_dir, "word_extract_lines"),
                                       new_work_path(spark, "top-words-json"))
 
 
 def top_words_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word job kept in named tables (products without words skipped)."""
-    return jobs.top_words_table_job(spark, _lines_path(data_dir, "review_lines"), work_database(spark))
+    return jobs.top_words_table_job(spark, table_path(data_dir, "review_lines"), work_database(spark))
 
 
 def top_words_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word job as an indented yearly text report."""
-    return jobs.top_words_report_job(spark, _lines_path(data_dir, "review_lines"),
+    return jobs.top_words_report_job(spark, table_path(data_dir, "review_lines"),
                                      new_work_path(spark, "top-words-report"))
 
 
 def appreciation_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The helpfulness job from exports mapped by header, previewed and written as CSV."""
-    return jobs.appreciation_csv_job(spark, _lines_path(data_dir, "review_lines"),
+    return jobs.appreciation_csv_job(spark, table_path(data_dir, "review_lines"),
                                      new_work_path(spark, "appreciation-csv"))
 
 
 def appreciation_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The helpfulness job from the vote extract, written as JSON lines and read back."""
-    return jobs.appreciation_extract_job(spark, _lines_path(data_dir, "vote_extract_lines"),
+    return jobs.appreciation_extract_job(spark, table_path(data_dir, "vote_extract_lines"),
                                          new_work_path(spark, "appreciation-json"))
 
 
 def appreciation_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The helpfulness job kept in named tables and written as lines."""
-    return jobs.appreciation_table_job(spark, _lines_path(data_dir, "review_lines"),
+    return jobs.appreciation_table_job(spark, table_path(data_dir, "review_lines"),
                                        new_work_path(spark, "appreciation-lines"), work_database(spark))
 
 
 def appreciation_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The helpfulness job dropping records with bad vote counts, written as lines."""
-    return jobs.appreciation_strict_job(spark, _lines_path(data_dir, "review_lines"),
+    return jobs.appreciation_strict_job(spark, table_path(data_dir, "review_lines"),
                                         new_work_path(spark, "appreciation-tsv"))
 
 
 def affinity_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taste job from the score extract, written as JSON lines and read back."""
-    return jobs.affinity_extract_job(spark, _lines_path(data_dir, "score_extract_lines"),
+    return jobs.affinity_extract_job(spark, table_path(data_dir, "score_extract_lines"),
                                      new_work_path(spark, "taste-groups-json"))
 
 
 def affinity_signature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signature taste groups kept in named tables and written as delimited lines."""
-    return jobs.affinity_signature_job(spark, _lines_path(data_dir, "review_lines"),
+    return jobs.affinity_signature_job(spark, table_path(data_dir, "review_lines"),
                                        new_work_path(spark, "signature-lines"), work_database(spark))
 
 
 def affinity_greedy_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greedy taste groups from the exports, written as text blocks."""
-    return jobs.affinity_greedy_report_job(spark, _lines_path(data_dir, "review_lines"),
+    return jobs.affinity_greedy_report_job(spark, table_path(data_dir, "review_lines"),
                                            new_work_path(spark, "taste-blocks"))
 
 
 def review_jobs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three jobs from one parse of the exports; one summary row per job."""
-    return jobs.review_jobs_all(spark, _lines_path(data_dir, "review_lines"), new_work_path(spark, "review-jobs"))
+    return jobs.review_jobs_all(spark, table_path(data_dir, "review_lines"), new_work_path(spark, "review-jobs"))
+
+
+def reviews_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports merged by record id into a stored copy of the review table."""
+    table = f"{work_database(spark)}.merged_reviews"
+    sinks.store_table(read_reviews(spark, data_dir).dropDuplicates(["id"]), table)
+    return jobs.reviews_merge_job(spark, table_path(data_dir, "review_lines"), table)
+
+
+# ---- Copies, trends and recommendations ------------------------------------------------------
+
+def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's item: the listings that the same reviews stand under."""
+    return copies.product_variant_groups(read_reviews(spark, data_dir))
+
+
+def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review actually written, with the products it was posted under."""
+    return copies.distinct_reviews(read_reviews(spark, data_dir))
+
+
+def product_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's mean score per year and its change since the year before."""
+    return trends.product_score_trend(read_reviews(spark, data_dir))
+
+
+def yearly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's 10 busiest users and how many of their reviews readers found helpful."""
+    return trends.yearly_top_users(read_reviews(spark, data_dir))
+
+
+def distinctive_product_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 words that set each product's reviews apart from those of others."""
+    return wording.distinctive_product_words(read_reviews(spark, data_dir))
+
+
+def missing_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reviews without a score sound as if the product was liked."""
+    return jobs.missing_score_job(spark, table_path(data_dir, "reviews"), new_work_path(spark, "missing-scores"))
+
+
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 10 unreviewed products for each user that users of similar taste like."""
+    return jobs.product_recommendations_job(spark, table_path(data_dir, "reviews"), new_work_path(spark, "recommendations"))
+
+
+def related_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 10 products that the same users like, for each product."""
+    return jobs.related_products_job(spark, table_path(data_dir, "reviews"), new_work_path(spark, "related-products"))
+
+
+def helpful_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 reviews of each product that readers most surely found helpful."""
+    return jobs.helpful_reviews_job(spark, table_path(data_dir, "reviews"), new_work_path(spark, "helpful-reviews"))
 
 
 # ---- Approximate forms -----------------------------------------------------------------------

@@ -1,10 +1,11 @@
 """The three review jobs end to end: read exports or extracts, compute, write the outputs.
 
-Every job takes the input location and the output folder as arguments. Export inputs are line
-tables (file_name, line_no, line) stored as Parquet, the form raw export files take once landed;
-they are parsed with the declared ten-column schema, header lines (including repeated ones) are
-skipped. Extract inputs are line tables of the tab-separated extracts. Each job returns what it
-wrote, read back where the written form is the result.
+Every job takes the input location and the output folder as arguments. Export inputs are folders of
+raw CSV files, or line tables (file_name, line_no, line) stored as Parquet, the form such files take
+once landed; they are parsed with the declared ten-column schema, header lines (including repeated
+ones) are skipped. Extract inputs are folders or line tables of the tab-separated extracts. Each job
+returns what it wrote, read back where the written form is the result. The jobs on stored reviews, at
+the end, take the review table instead.
 """
 
 from __future__ import annotations
@@ -12,10 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import affinity, helpfulness, products
+from reviewscope.operators import affinity, helpfulness, products, recommendations, wording
+from reviewscope.operators.merging import merge_reviews
 from reviewscope.operators.reports import report_order, yearly_report_lines
 from reviewscope.operators.ordering import materialize
+from reviewscope.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewscope.sources import export_lines, extracts, sinks
+from reviewscope.sources.raw_files import read_any_lines
+from reviewscope.sources.tables import read_review_table
 
 FLAT_WORDS_SCHEMA = ("year INT, product_id STRING, review_count BIGINT, product_rank INT, word STRING, "
                      "word_count BIGINT, word_rank INT")
@@ -24,16 +29,10 @@ RANKING_SCHEMA = "position BIGINT, user_id STRING, appreciation DOUBLE"
 GROUPS_SCHEMA = "position BIGINT, users ARRAY<STRING>, products ARRAY<STRING>"
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A landed line table (file_name, line_no, line)."""
-    return spark.read.parquet(path).select(
-        F.col("file_name").cast("string"), F.col("line_no").cast("bigint"), F.col("line").cast("string"))
-
-
 def _records(spark: SparkSession, input_path: str, mapping: str = "position", reused: bool = True) -> DataFrame:
     """Parsed export records. Jobs that read their records several times (counts, joins, size
     checks) get them checkpointed to the shared folder, so the export files are parsed once."""
-    records = export_lines.parse_export_records(read_line_table(spark, input_path), mapping)
+    records = export_lines.parse_export_records(read_any_lines(spark, input_path), mapping)
     return materialize(records) if reused else records
 
 
@@ -54,7 +53,7 @@ def top_words_csv_job(spark: SparkSession, input_path: str, output_path: str) ->
 def top_words_extract_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The word job on the tab-separated word extract (one line per review, year given), written
     as one JSON record per top product with its ranked words."""
-    rows = extracts.parse_word_extract(read_line_table(spark, input_path))
+    rows = extracts.parse_word_extract(read_any_lines(spark, input_path))
     keyed = rows.where(F.col("year").isNotNull() & F.col("product_id").isNotNull())
     nested = products.nest_top_words(products.top_product_words(keyed)).drop("review_count")
     sinks.write_json_lines(nested, output_path, mode="overwrite")
@@ -95,7 +94,7 @@ def appreciation_csv_job(spark: SparkSession, input_path: str, output_path: str,
 def appreciation_extract_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Users ranked by appreciation from the vote extract (every header line dropped), written as
     one JSON record per line in rank order, replacing earlier output."""
-    votes = extracts.parse_vote_extract(read_line_table(spark, input_path))
+    votes = extracts.parse_vote_extract(read_any_lines(spark, input_path))
     ranking = helpfulness.user_appreciation_ranking(votes)
     sinks.write_json_lines(ranking.orderBy("position"), output_path, mode="overwrite")
     return sinks.read_json_lines(spark, output_path, RANKING_SCHEMA)
@@ -125,7 +124,7 @@ def appreciation_strict_job(spark: SparkSession, input_path: str, output_path: s
 def affinity_extract_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Taste groups from the score extract (repeated lines give one like), written as one JSON
     record per group in group order."""
-    scores = extracts.parse_score_extract(read_line_table(spark, input_path))
+    scores = extracts.parse_score_extract(read_any_lines(spark, input_path))
     groups = affinity.taste_groups(scores, method="shared")
     sinks.write_json_lines(groups.orderBy("position"), output_path, mode="overwrite")
     return sinks.read_json_lines(spark, output_path, GROUPS_SCHEMA)
@@ -185,3 +184,68 @@ def review_jobs_all(spark: SparkSession, input_path: str, output_path: str) -> D
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(job).alias("job"), F.lit(path).alias("output"), "rows")
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+# ---- Quality and storage of the exports ------------------------------------------------------
+
+def quarantine_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Part the exports into sound and malformed records in one pass.
+
+    Records that some job can't use go to ``<output>/accepted=false`` with the jobs they fail
+    (``failed_jobs``), all others unchanged to ``<output>/accepted=true``. Returns all of them.
+    """
+    records = export_lines.with_failed_jobs(_records(spark, input_path, reused=False))
+    judged = records.withColumn("accepted", F.size("failed_jobs") == 0)
+    judged.write.mode("overwrite").partitionBy("accepted").parquet(output_path)
+    return spark.read.schema(judged.schema).parquet(output_path)
+
+
+def reviews_merge_job(spark: SparkSession, input_path: str, table: str) -> DataFrame:
+    """Merge newly delivered exports into the stored review table ``table`` by record id.
+
+    Records without an id are kept apart in ``<table>_without_id``. The merged rows are complete
+    before the table points at them, so after a stopped run the job can simply run again; merging
+    a delivery twice changes no review. Column ``change`` tells what the last merge did to a row.
+    """
+    delivery = _records(spark, input_path, mapping="header")
+    stored = spark.table(table) if spark.catalog.tableExists(table) else spark.createDataFrame([], REVIEW_SCHEMA)
+    sinks.store_table(delivery.where("id is null"), f"{table}_without_id")
+    return sinks.store_table(merge_reviews(stored.select(*REVIEW_COLUMNS), delivery), table)
+
+
+# ---- Jobs on stored reviews ------------------------------------------------------------------
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def product_recommendations_job(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """Up to 10 products for every user that users of similar taste like, written to a folder."""
+    return _stored(recommendations.recommend_products(read_review_table(spark, reviews_path)), output_path)
+
+
+def related_products_job(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """Up to 10 products liked together with every product, written to a folder."""
+    return _stored(recommendations.related_products(read_review_table(spark, reviews_path)), output_path)
+
+
+def helpful_reviews_job(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """The 5 reviews to show first for every product, written to a folder."""
+    return _stored(recommendations.helpful_reviews(read_review_table(spark, reviews_path)), output_path)
+
+
+def missing_score_job(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """Judge the reviews without a score by what the scored ones teach.
+
+    ``<output>/weights`` holds the word weights, with which :func:`judge_new_reviews` judges later
+    reviews; ``<output>/judgements`` the result.
+    """
+    reviews, out = read_review_table(spark, reviews_path), output_path.rstrip("/")
+    weights = _stored(wording.liking_weights(reviews), f"{out}/weights")
+    return _stored(wording.judge_reviews(reviews, weights), f"{out}/judgements")
+
+
+def judge_new_reviews(spark: SparkSession, reviews_path: str, weights_path: str) -> DataFrame:
+    """Judge reviews without a score by weights that an earlier :func:`missing_score_job` stored."""
+    return wording.judge_reviews(read_review_table(spark, reviews_path), spark.read.parquet(weights_path))

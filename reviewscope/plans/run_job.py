@@ -25,9 +25,10 @@ JOBS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one review job.")
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="line table (Parquet) of the exports or extract")
+    parser.add_argument("--input", required=True, help="raw files or line table of the exports or extract; for jobs on stored reviews, the review table")
     parser.add_argument("--output", help="output folder")
     parser.add_argument("--database", help="database for the named-table jobs")
+    parser.add_argument("--table", help="stored review table to merge into")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints, if the cluster names none")
     args = parser.parse_args(argv)
 
@@ -39,8 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if "output_path" in params:
         kwargs["output_path"] = args.output
-    if "database" in params:
-        kwargs["database"] = args.database
+    for name in ("database", "table"):
+        if name in params:
+            kwargs[name] = getattr(args, name)
     missing = [k for k, v in kwargs.items() if v is None]
     if missing:
         parser.error(f"{args.job} needs {', '.join('--' + m.split('_')[0] for m in missing)}")

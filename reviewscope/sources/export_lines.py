@@ -272,13 +272,17 @@ JOB_REQUIREMENTS = {
 }
 
 
+def with_failed_jobs(records: DataFrame) -> DataFrame:
+    """Add ``failed_jobs``: the jobs whose needed fields the record lacks, empty for sound records."""
+    checks = [F.when(F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x), F.lit(job))
+              for job, cols in JOB_REQUIREMENTS.items()]
+    return records.withColumn("failed_jobs", F.array_compact(F.array(*checks)))
+
+
 def reject_malformed_reviews(records: DataFrame) -> DataFrame:
     """Quarantine rows: (file_name, line_no, job) for each record and job whose needed fields are
     not all present. ``records`` come from :func:`parse_export_records`."""
-    checks = [F.when(F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x), F.lit(job))
-              for job, cols in JOB_REQUIREMENTS.items()]
-    failed = records.select("file_name", "line_no", F.explode(F.array_compact(F.array(*checks))).alias("job"))
-    return failed
+    return with_failed_jobs(records).select("file_name", "line_no", F.explode("failed_jobs").alias("job"))
 
 
 def quarantine_summary(records: DataFrame) -> DataFrame:
@@ -303,5 +307,5 @@ def records_for_job(records: DataFrame, job: str) -> DataFrame:
 __all__ = [
     "EXPORT_HEADER_NAMES", "clean_lines", "csv_fields", "assemble_records", "parse_export_records",
     "parse_review_csv", "parse_review_csv_single_line", "parse_reviews_by_header",
-    "split_reviews_unquoted", "reject_malformed_reviews", "quarantine_summary", "records_for_job",
+    "split_reviews_unquoted", "with_failed_jobs", "reject_malformed_reviews", "quarantine_summary", "records_for_job",
 ]

@@ -1,8 +1,7 @@
 """Readers for review exports and extracts kept as plain files (rather than landed line tables).
 
-Spark's CSV reader parses the files in parallel; with ``multiline=True`` (quoted line breaks
-allowed) each file is read whole by one task, because a record boundary cannot be found from an
-arbitrary offset. Line tables (:mod:`reviewscope.sources.export_lines`) have no such limit.
+Large files are read by many tasks, records with quoted line breaks included: the files become
+numbered lines first (:mod:`reviewscope.sources.raw_files`).
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from pyspark.sql import types as T
 
 from reviewscope.functions.numbers import empty_to_null, strict_int
 from reviewscope.schema import REVIEW_FIELDS, extract_schema
+from reviewscope.sources.export_lines import parse_export_records
+from reviewscope.sources.raw_files import read_raw_lines
 
 _ALL_TEXT = T.StructType([T.StructField(name, T.StringType(), True) for _, name, _ in REVIEW_FIELDS])
 
@@ -27,25 +28,20 @@ def _typed_columns(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def read_exports(spark: SparkSession, path: str, mapping: str = "header", multiline: bool = True) -> DataFrame:
+    """Typed review records of a folder of CSV exports, with their file and first line."""
+    return parse_export_records(read_raw_lines(spark, path), mapping, multiline)
+
+
 def read_reviews_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Quoted CSV exports with a header line, fields by position into the typed review schema.
     Unparsable integers become NULL; doubled quotes inside quoted fields are one quote."""
-    raw = (spark.read.schema(_ALL_TEXT).option("header", True).option("multiLine", multiline)
-           .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
-    return _typed_columns(raw)
+    return read_exports(spark, path, "position", multiline).drop("file_name", "line_no")
 
 
 def read_csv_by_header(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Quoted CSV exports whose header names the columns, so the column order is free."""
-    raw = (spark.read.option("header", True).option("multiLine", multiline).option("escape", '"')
-           .option("enforceSchema", False).csv(path))
-    names = {header: name for header, name, _ in REVIEW_FIELDS}
-    present = {c: names[c] for c in raw.columns if c in names}
-    renamed = raw.select(*[F.col(f"`{c}`").alias(n) for c, n in present.items()])
-    for _, name, _ in REVIEW_FIELDS:
-        if name not in renamed.columns:
-            renamed = renamed.withColumn(name, F.lit(None).cast("string"))
-    return _typed_columns(renamed)
+    """Quoted CSV exports whose headers name the columns, so every file may order them its own way."""
+    return read_exports(spark, path, "header", multiline).drop("file_name", "line_no")
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -60,4 +56,4 @@ def read_job_tsv(spark: SparkSession, path: str, layout) -> DataFrame:
     return spark.read.schema(extract_schema(layout)).option("sep", "\t").option("quote", "").csv(path)
 
 
-__all__ = ["read_reviews_csv", "read_csv_by_header", "read_delimited", "read_job_tsv"]
+__all__ = ["read_exports", "read_reviews_csv", "read_csv_by_header", "read_delimited", "read_job_tsv"]

@@ -100,6 +100,10 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def store_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Store ``df`` as the named table and return the stored table.
 
@@ -109,7 +113,8 @@ def store_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
 
     The rows go to a fresh folder below the shared work folder first, and the name is pointed at it
     once they are complete. So a failed write leaves the earlier table readable, and files that a
-    stopped run left behind are never in the way.
+    stopped run left behind are never in the way. A table with the same columns only changes its
+    folder, so there is no moment without a table.
     """
     spark = df.sparkSession
     if mode not in ("overwrite", "ignore", "error"):
@@ -121,6 +126,10 @@ def store_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
             raise ValueError(f"table {name} exists")
     path = new_work_path(spark, "table")
     df.write.parquet(path)
+    if spark.catalog.tableExists(name) and _columns(spark.table(name)) == _columns(df):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
     drop_table(spark, name)
     return spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
 
