@@ -6,8 +6,8 @@ ids present; P(u) is the set of products user u likes. Ids compare exactly, by c
 Three groupings are offered, because three readings of "users who like at least 3 of the same
 products" are in use:
 
-* :func:`affinity_groups` - every product triple liked by two or more users gives the group of
-  all its fans, reported with every product the members all like;
+* every product triple liked by two or more users gives the group of all its fans, reported with
+  every product the members all like (:mod:`reviewscope.operators.product_sets`);
 * :func:`signature_groups` - users grouped by their signature, the part of P(u) that some later
   user also likes;
 * :func:`disjoint_groups` over :func:`greedy_candidate_groups` - groups grown greedily from each
@@ -152,59 +152,10 @@ def affine_user_pairs(likes: DataFrame, min_common: int = 3, block: int = DEFAUL
     return shared_products(candidates, likes, min_common)
 
 
-def _triples(pairs: DataFrame) -> DataFrame:
-    """All 3-subsets of each pair's shared products, as (p1 < p2 < p3, user_a, user_b).
-
-    Chained explodes emit the C(m, 3) subsets row by row instead of building them in one array.
-    """
-    first = pairs.select("user_a", "user_b", "products",
-                         F.posexplode("products").alias("__i1", "__p1"))
-    second = first.select("user_a", "user_b", "products", "__p1",
-                          F.posexplode(F.slice("products", F.col("__i1") + 2, F.lit(1 << 30))).alias("__d2", "__p2"),
-                          (F.col("__i1") + 1).alias("__i1b"))
-    third = second.select("user_a", "user_b", "__p1", "__p2",
-                          F.explode(F.slice("products", F.col("__i1b") + F.col("__d2") + 2, F.lit(1 << 30))).alias("__p3"))
-    return third.select(F.array("__p1", "__p2", "__p3").alias("products"), "user_a", "user_b")
-
-
-def product_triple_groups(pairs: DataFrame) -> DataFrame:
-    """Every three products liked together by two or more users, with all users liking the three.
-
-    A user liking a triple that another user also likes forms an affine pair with that user, so
-    expanding each affine pair's shared products into triples finds every such triple and fan.
-    """
-    triples = _triples(pairs)
-    grouped = triples.groupBy("products").agg(F.collect_set("user_a").alias("__a"),
-                                              F.collect_set("user_b").alias("__b"))
-    return grouped.select("products", F.array_sort(F.array_distinct(F.concat("__a", "__b"))).alias("users"))
-
-
-def _group_order() -> list[Column]:
+def group_order() -> list[Column]:
     return [F.col("users").asc(), F.col("products").asc()]
 
 
-def affinity_groups(pairs: DataFrame, triple_groups: DataFrame) -> DataFrame:
-    """Distinct fan groups of the product triples, each with every product all members like.
-
-    With u the group's first member, the common products are the intersection of I(u, v), the
-    products u shares with each other member v; each (u, v) is an affine pair, since both like
-    the group's triple. They are counted per group and product (shared products of the pairs
-    exploded), never unioned from triples: a group's common set can hold products that no triple
-    of that exact group contains. Counting over the pairs' shared products instead of the
-    members' whole baskets keeps the rows small when members like many products.
-    """
-    groups = triple_groups.select("users").distinct()
-    others = groups.select("users", F.col("users")[0].alias("user_a"),
-                           F.explode(F.slice("users", 2, F.size("users"))).alias("user_b"))
-    shared = others.join(pairs.select("user_a", "user_b", F.col("products").alias("__shared")),
-                         ["user_a", "user_b"])
-    counted = (shared.select("users", F.explode("__shared").alias("product_id"))
-               .groupBy("users", "product_id").agg(F.count(F.lit(1)).alias("__n")))
-    common = (counted.where(F.col("__n") == F.size("users") - 1)
-              .groupBy("users").agg(F.array_sort(F.collect_list("product_id")).alias("products")))
-    return with_position(common, _group_order()).select("position", "users", "products")
-
-
 def signatures(likes: DataFrame) -> DataFrame:
     """S(u): the products of P(u) that some user v > u also likes, i.e. whose highest fan id is
     above u. Found from one maximum per product, without pairing users."""
@@ -232,7 +183,7 @@ def signature_groups(likes: DataFrame, min_common: int = 3) -> DataFrame:
     sig = signatures(likes).where(F.size("products") >= min_common)
     groups = (sig.groupBy("products").agg(F.array_sort(F.collect_list("user_id")).alias("users"))
               .where(F.size("users") >= 2))
-    return with_position(groups, _group_order()).select("position", "users", "products")
+    return with_position(groups, group_order()).select("position", "users", "products")
 
 
 # Seeds with at most this many affine partners fold their partner list in one row; seeds with
@@ -366,24 +317,6 @@ def disjoint_groups(candidates: DataFrame, max_rounds: int = 100_000) -> DataFra
     return with_position(kept, [F.col("seed").asc()]).select("position", "seed", "users", "products")
 
 
-TASTE_METHODS = ("shared", "signature", "greedy")
-
-
-def taste_groups(reviews: DataFrame, min_score: int = 4, min_common: int = 3, method: str = "shared") -> DataFrame:
-    """Job 3 from the review table in one call: ``shared`` gives :func:`affinity_groups`,
-    ``signature`` :func:`signature_groups` and ``greedy`` :func:`disjoint_groups` over
-    :func:`greedy_candidate_groups`."""
-    likes = distinct_likes(reviews, min_score)
-    if method == "shared":
-        pairs = materialize(affine_user_pairs(likes, min_common))
-        return affinity_groups(pairs, product_triple_groups(pairs))
-    if method == "signature":
-        return signature_groups(likes, min_common)
-    if method == "greedy":
-        return disjoint_groups(greedy_candidate_groups(affine_user_pairs(likes, min_common), min_common))
-    raise ValueError(f"method must be one of {TASTE_METHODS}")
-
-
 def group_report_blocks(groups: DataFrame) -> DataFrame:
     """Render groups as text blocks: 'Group: ' and the members joined by ', ', a line feed,
     'Common Products:' and a line feed, each product followed by a line feed, and one more line

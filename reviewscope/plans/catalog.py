@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import affinity, approx, copies, helpfulness, products, trends, wording
-from reviewscope.operators.ordering import materialize
+from reviewscope.operators import affinity, approx, copies, helpfulness, product_sets, products, trends, wording
 from reviewscope.plans import jobs
 from reviewscope.operators.reports import report_order, yearly_report_lines as _report_lines
 from reviewscope.schema import (REVIEW_COLUMNS, REVIEW_SCHEMA, SCORE_EXTRACT, VOTE_EXTRACT,
@@ -69,7 +68,7 @@ def affine_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_triple_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product triples liked by two or more users, with every user liking all three."""
-    return affinity.product_triple_groups(affinity.affine_user_pairs(_likes(spark, data_dir)))
+    return product_sets.product_set_groups(_likes(spark, data_dir))
 
 
 def user_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +76,9 @@ def user_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.user_neighbourhoods(_likes(spark, data_dir))
 
 
-def _shared_groups(likes: DataFrame) -> DataFrame:
-    pairs = materialize(affinity.affine_user_pairs(likes))
-    return affinity.affinity_groups(pairs, affinity.product_triple_groups(pairs))
-
-
 def affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct fan groups of shared product triples, with every product all members like, numbered."""
-    return _shared_groups(_likes(spark, data_dir))
+    return product_sets.shared_taste_groups(_likes(spark, data_dir))
 
 
 def affinity_groups_signature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +109,7 @@ def group_report_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affinity_groups_delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taste groups written as lines 'members<U+0002>...,products<U+0002>...', read back."""
-    groups = _shared_groups(_likes(spark, data_dir))
+    groups = product_sets.shared_taste_groups(_likes(spark, data_dir))
     path = new_work_path(spark, "group-lines")
     lines = groups.select(sinks.delimited_array_line(F.col("users"), F.col("products")).alias("line"))
     sinks.write_text_lines(lines, path, "line", [F.col("line")], mode="overwrite")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import affinity, helpfulness, products, recommendations, wording
+from reviewscope.operators import affinity, helpfulness, product_sets, products, recommendations, wording
 from reviewscope.operators.merging import merge_reviews
 from reviewscope.operators.reports import report_order, yearly_report_lines
 from reviewscope.operators.ordering import materialize
@@ -125,7 +125,7 @@ def affinity_extract_job(spark: SparkSession, input_path: str, output_path: str)
     """Taste groups from the score extract (repeated lines give one like), written as one JSON
     record per group in group order."""
     scores = extracts.parse_score_extract(read_any_lines(spark, input_path))
-    groups = affinity.taste_groups(scores, method="shared")
+    groups = product_sets.taste_groups(scores, method="shared")
     sinks.write_json_lines(groups.orderBy("position"), output_path, mode="overwrite")
     return sinks.read_json_lines(spark, output_path, GROUPS_SCHEMA)
 

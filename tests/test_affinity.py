@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from reviewscope.operators import affinity
+from reviewscope.operators import affinity, product_sets
 from support import assert_same_bag
 
 REVIEW_DDL = ("id BIGINT, product_id STRING, user_id STRING, profile_name STRING, helpful_num INT, "
@@ -52,8 +52,7 @@ def test_affine_pairs_on_case(case_likes):
 
 
 def test_shared_groups_on_case(case_likes):
-    pairs = affinity.affine_user_pairs(case_likes)
-    groups = affinity.affinity_groups(pairs, affinity.product_triple_groups(pairs))
+    groups = product_sets.shared_taste_groups(case_likes)
     assert rows_of(groups, "position", "users", "products") == [
         (1, ("A", "B", "C"), ("p1", "p2", "p3")),
         (2, ("A", "D"), ("p2", "p3", "p4")),
@@ -98,8 +97,7 @@ def test_common_products_are_not_a_union_of_triples(spark):
     likes = affinity.distinct_likes(reviews_from(spark, {
         "A": ["p1", "p2", "p3", "p4"], "B": ["p1", "p2", "p3", "p4"],
         "C": ["p1", "p2", "p4"], "D": ["p1", "p3", "p4"], "E": ["p2", "p3", "p4"]}))
-    pairs = affinity.affine_user_pairs(likes)
-    groups = affinity.affinity_groups(pairs, affinity.product_triple_groups(pairs))
+    groups = product_sets.shared_taste_groups(likes)
     got = {tuple(r.users): tuple(r.products) for r in groups.collect()}
     assert got[("A", "B")] == ("p1", "p2", "p3", "p4")
     assert set(got) == {("A", "B"), ("A", "B", "C"), ("A", "B", "D"), ("A", "B", "E")}
