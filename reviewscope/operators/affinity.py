@@ -16,7 +16,7 @@ products" are in use:
 Popular products are the scale hazard: a product with d fans has d(d-1)/2 fan pairs, and one
 product may hold a large share of all likes. Pair enumeration therefore splits each product's
 fans into blocks and spreads the block pairs over tasks (:func:`co_liking_pairs`), and the
-affine-pair search avoids popular products through prefix filtering (:func:`affine_user_pairs`).
+affine-pair search lets users meet at pairs of products instead (:func:`affine_user_pairs`).
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from reviewscope.operators.ordering import materialize, with_position
 
 # Fans per block when a product's fans are paired: a block pair yields at most this squared.
 DEFAULT_FAN_BLOCK = 2048
+# Users with more likes than this are not looked up by pairs of products, whose number grows with the
+# square of the likes.
+MAX_COMBINED = 40
 
 
 def liked_reviews(reviews: DataFrame, min_score: int = 4) -> DataFrame:
@@ -94,23 +97,35 @@ def co_liking_pairs(likes: DataFrame, block: int = DEFAULT_FAN_BLOCK) -> DataFra
     return _pairs_within_products(tagged)
 
 
-def _prefix_likes(likes: DataFrame, min_common: int, block: int) -> DataFrame:
-    """Likes inside the prefix of each basket, with products ordered rarest first.
+def _ranked_likes(likes: DataFrame, min_common: int) -> DataFrame:
+    """Likes of users with at least ``min_common`` of them; ``__r`` numbers each user's products from
+    the most popular on, and ``__busy`` marks users with more than :data:`MAX_COMBINED` likes."""
+    sizes = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("__size")).where(F.col("__size") >= min_common)
+    most_popular = Window.partitionBy("user_id").orderBy(F.col("fans").desc(), F.col("product_id").desc())
+    return materialize(likes.join(product_popularity(likes), "product_id").join(sizes, "user_id")
+                       .select("user_id", "product_id", (F.col("__size") > MAX_COMBINED).alias("__busy"),
+                               F.row_number().over(most_popular).alias("__r")))
+
+
+def _candidate_pairs(likes: DataFrame, min_common: int, block: int) -> DataFrame:
+    """Pairs of users that may share ``min_common`` products; none that do is missing.
 
-    The prefix of a basket of n >= ``min_common`` products is all but its ``min_common`` - 1 most
-    popular products. Those are found per user with a row_number filter (WindowGroupLimit trims
-    them map-side) and removed by an anti-join, so no basket is ever gathered into one row.
-    Each prefix like carries its product's block count for the fan pairing.
+    With products ordered rarest first, two baskets sharing ``min_common`` products share two of
+    them even without the ``min_common`` - 2 most popular ones of each. So users meet at pairs of
+    products (told apart by a fingerprint, as every candidate is checked later), and the fans of a
+    popular product only meet if they also share another. Users with very many likes would form
+    too many pairs of products; they meet the others at single products, one popular product less.
     """
-    popularity = product_popularity(likes)
-    ranked = likes.join(popularity, "product_id")
-    most_popular = Window.partitionBy("user_id").orderBy(F.col("fans").desc(), F.col("product_id").desc())
-    tail = (ranked.select("user_id", "product_id", F.row_number().over(most_popular).alias("__r"))
-            .where(F.col("__r") < min_common).select("user_id", "product_id"))
-    sizes = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("__size"))
-    big_enough = sizes.where(F.col("__size") >= min_common).select("user_id")
-    return (ranked.join(big_enough, "user_id", "left_semi").join(tail, ["user_id", "product_id"], "left_anti")
-            .select("user_id", "product_id", _block_count(F.col("fans"), block).alias("__blocks")))
+    ranked = _ranked_likes(likes, min_common)
+    combined = ranked.where(~F.col("__busy") & (F.col("__r") > min_common - 2)).select("user_id", "product_id")
+    twice = combined.join(combined.withColumnRenamed("product_id", "__other"), "user_id").where("product_id < __other")
+    keys = twice.select("user_id", F.xxhash64("product_id", "__other").alias("product_id"))
+    fans = product_popularity(keys).where("fans > 1").select("product_id", _block_count(F.col("fans"), block).alias("__blocks"))
+    light = _pairs_within_products(keys.join(fans, "product_id")).select("user_a", "user_b")
+    single = ranked.where(F.col("__r") >= min_common)
+    busy = single.where("__busy").select("product_id", F.col("user_id").alias("__v"))
+    met = single.select("product_id", F.col("user_id").alias("__u")).join(busy, "product_id").where("__u <> __v")
+    return light.unionByName(met.select(F.least("__u", "__v").alias("user_a"), F.greatest("__u", "__v").alias("user_b"))).distinct()
 
 
 def shared_products(candidates: DataFrame, likes: DataFrame, min_common: int) -> DataFrame:
@@ -140,16 +155,14 @@ def affine_user_pairs(likes: DataFrame, min_common: int = 3, block: int = DEFAUL
     """Pairs user_a < user_b whose baskets share at least ``min_common`` products, with the
     shared products sorted.
 
-    Prefix filtering keeps the search exact without pairing every fan of popular products: with
-    products ordered rarest first, two baskets sharing ``min_common`` products share one within
-    their first |P(u)| - min_common + 1 products. Only those prefix likes are paired (popular
-    products sort last and mostly drop out), and each candidate pair is then checked exactly
-    (:func:`shared_products`). The likes are read about six times, so they are checkpointed
-    once first (two short columns, far smaller than the reviews they come from).
+    Candidates come from :func:`_candidate_pairs`, which does not pair the fans of popular products,
+    and are then checked exactly (:func:`shared_products`). The likes are read many times, so they
+    are checkpointed once first (two short columns, far smaller than the reviews they come from).
     """
     likes = materialize(likes.select("user_id", "product_id"))
-    candidates = _pairs_within_products(_prefix_likes(likes, min_common, block)).select("user_a", "user_b").distinct()
-    return shared_products(candidates, likes, min_common)
+    if min_common < 2:
+        return shared_products(co_liking_pairs(likes, block).select("user_a", "user_b").distinct(), likes, min_common)
+    return shared_products(_candidate_pairs(likes, min_common, block), likes, min_common)
 
 
 def group_order() -> list[Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 import pytest
 
@@ -194,7 +196,17 @@ def test_random_baskets_match_brute_force(spark, seed, folded):
 def test_no_likes_give_empty_results(spark):
     reviews = reviews_from(spark, {}, extra=[("U1", "P1", 2), ("U2", "P1", 3)])
     for method in ("shared", "signature", "greedy"):
-        assert affinity.taste_groups(reviews, method=method).count() == 0
+        assert product_sets.taste_groups(reviews, method=method).count() == 0
     likes = affinity.distinct_likes(reviews)
     assert affinity.user_neighbourhoods(likes).count() == 0
     assert affinity.co_liking_pairs(likes).count() == 0
+
+
+@pytest.mark.parametrize("combined,min_common", [(0, 3), (5, 3), (1000, 3), (5, 1), (5, 2), (5, 4)])
+def test_affine_pairs_wherever_users_meet(spark, monkeypatch, combined, min_common):
+    monkeypatch.setattr(affinity, "MAX_COMBINED", combined)
+    rng = random.Random(combined + min_common)
+    baskets = {f"u{u:02}": {f"p{min(int(rng.expovariate(0.2)), 40):02}" for _ in range(rng.randint(1, 14))} for u in range(40)}
+    likes = spark.createDataFrame([(u, p) for u, basket in baskets.items() for p in basket], "user_id string, product_id string")
+    expected = {(a, b): sorted(baskets[a] & baskets[b]) for a in baskets for b in baskets if a < b and len(baskets[a] & baskets[b]) >= min_common}
+    assert {(r.user_a, r.user_b): r.products for r in affinity.affine_user_pairs(likes, min_common).collect()} == expected
