@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reviewscope.operators import affinity, helpfulness, products
+from reviewscope.operators import affinity, helpfulness, product_sets, products
 from support import as_bag
 
 
@@ -23,8 +23,8 @@ def test_results_do_not_depend_on_partitioning(reviews):
         as_bag(products.yearly_top_product_words(spread).collect())
     assert as_bag(helpfulness.user_appreciation_ranking(reviews).collect()) == \
         as_bag(helpfulness.user_appreciation_ranking(spread).collect())
-    assert as_bag(affinity.taste_groups(reviews, method="greedy").collect()) == \
-        as_bag(affinity.taste_groups(spread, method="greedy").collect())
+    assert as_bag(product_sets.taste_groups(reviews, method="greedy").collect()) == \
+        as_bag(product_sets.taste_groups(spread, method="greedy").collect())
 
 
 def test_doubled_input(reviews):
@@ -36,13 +36,13 @@ def test_doubled_input(reviews):
     again = {r.user_id: r.appreciation for r in helpfulness.user_appreciation_ranking(doubled).collect()}
     assert once.keys() == again.keys()
     assert all((once[k] is None and again[k] is None) or abs(once[k] - again[k]) < 1e-12 for k in once)
-    assert as_bag(affinity.taste_groups(reviews).collect()) == as_bag(affinity.taste_groups(doubled).collect())
+    assert as_bag(product_sets.taste_groups(reviews).collect()) == as_bag(product_sets.taste_groups(doubled).collect())
 
 
 def test_group_members_like_every_group_product(reviews):
     likes = {(r.user_id, r.product_id) for r in affinity.distinct_likes(reviews).collect()}
     for method in ("shared", "signature", "greedy"):
-        for g in affinity.taste_groups(reviews, method=method).collect():
+        for g in product_sets.taste_groups(reviews, method=method).collect():
             assert len(g.products) >= 3 and len(g.users) >= 2
             assert all((u, p) in likes for u in g.users for p in g.products), method
 
@@ -68,6 +68,6 @@ def test_positions_follow_the_order(reviews):
     keys = [(round(r.appreciation, 6) if r.appreciation is not None else None, r.user_id) for r in ranking]
     for (a1, u1), (a2, u2) in zip(keys, keys[1:]):
         assert a2 is None or (a1 is not None and (a1 > a2 or (a1 == a2 and (u2 is None or u1 > u2))))
-    groups = affinity.taste_groups(reviews).orderBy("position").select("users").collect()
+    groups = product_sets.taste_groups(reviews).orderBy("position").select("users").collect()
     assert [g.users for g in groups] == sorted([g.users for g in groups])
     assert reviews.select(F.count(F.lit(1))).first()[0] > 0
