@@ -6,8 +6,9 @@ values at different positions are negatively correlated, which lowers the varian
 estimates, and once every position holds a value below j no later visit can change anything:
 long texts stop after a few visits.
 
-Texts that agree in all values of one band are candidates. Each block of candidates is compared
-with one text of it, its leader, on full shingle sets; a group of thousands of copies thus takes one
+Texts that agree in all values of one band are candidates. Blocks of up to ``SMALL_BLOCK`` candidates
+are compared on full shingle sets within one task, which gets each set once. In larger blocks every
+text is compared with one of them, the leader; a group of thousands of copies thus takes one
 comparison per member, not one per pair. For what is left one fact suffices. Call the shingles
 by which a text differs from the leader (those it adds and those it lacks) its changes. If two
 texts have no change in common, they are at most as similar as either is to the leader. So a
@@ -30,6 +31,7 @@ from reviewscope.llm.columns import whole_text
 from reviewscope.llm.copies import first_copies, keyed_documents, order_id
 from reviewscope.llm.fingerprints import Words, as_long, mix, prefix_sums, span_hash, text_chunks
 from reviewscope.llm.storage import saved
+from reviewscope.session import new_work_path, path_exists
 from reviewscope.sources.tables import read_table
 
 # At a similarity of 0.8, 32 bands of 4 values miss a pair with probability 5e-8.
@@ -37,10 +39,10 @@ BANDS = 32
 ROWS = 4
 _NO_ID = 1 << 62
 _EARLY_VISITS = 12
-# Blocks of up to so many texts are compared pair by pair.
-SMALL_BLOCK = 64
-# The same for blocks split by bands: their texts are alike, so leaders would rule out few pairs.
-SMALL_PART = 512
+# Blocks of up to so many texts are compared within one task.
+SMALL_BLOCK = 1000
+# Shared shingles handled at once when a block is compared; more only takes more memory.
+_COLUMNS = 4096
 
 
 def shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,20 +156,51 @@ def _changes(leader: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, n
 
 
 def _compared(percent: int):
-    """Compare members with their leaders; ``keys`` names the next blocks of those that need them."""
+    """Compare members with their leaders; ``keys`` names the next blocks of each."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, keys, firsts = [], [], []
+            linked, keys = [], []
             leaders = mix(batch.column("leader").to_numpy().astype(np.uint64))
-            for leader, more, x, y in zip(leaders, batch.column("more").to_pylist(), batch.column("x"), batch.column("y")):
-                link, changes, first = _changes(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), percent)
+            for leader, x, y in zip(leaders, batch.column("x"), batch.column("y")):
+                link, changes, _ = _changes(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), percent)
                 linked.append(link)
-                keys.append(as_long(mix(changes ^ leader)) if more else changes[:0].view(np.int64))
-                firsts.append(first)
+                keys.append(as_long(mix(changes ^ leader)))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys])))
-            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("node"), batch.column("weight"), pa.array(linked, pa.bool_()), pa.array(firsts, pa.int32()), lists],
-                                             names=["leader", "node", "weight", "linked", "first", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("node"), batch.column("weight"), pa.array(linked, pa.bool_()), lists],
+                                             names=["leader", "node", "weight", "linked", "keys"])
+    return rows
+
+
+def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    same = values[1:] == values[:-1]
+    shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    column = np.cumsum(np.concatenate([[True], ~same])[shared]) - 1
+    owner, common = owner[shared], np.zeros((len(sets), len(sets)))
+    for at in range(0, int(column.max(initial=-1)) + 1, _COLUMNS):
+        low, high = np.searchsorted(column, [at, at + _COLUMNS])
+        held = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
+        held[owner[low:high], column[low:high] - at] = 1
+        common += held @ held.T
+    return common
+
+
+def _linked_inside(percent: int):
+    """Links that join the texts of one block as all links between them would: (a, b)."""
+    def rows(block: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in block.column("shingles")]
+        node, sizes = block.column("node").to_numpy(), np.array([len(x) for x in sets])
+        linked = (100 + percent) * common_sizes(sets) >= percent * (sizes[:, None] + sizes)
+        np.fill_diagonal(linked, True)
+        first, before = np.arange(len(sets)), None
+        while before is None or (first != before).any():
+            before, first = first, np.where(linked, first, len(sets)).min(axis=1)
+        other = np.flatnonzero(first != np.arange(len(sets)))
+        return pa.table([pa.array(node[first[other]]), pa.array(node[other])], names=["a", "b"])
     return rows
 
 
@@ -188,45 +221,35 @@ def _families(bands: DataFrame) -> DataFrame:
             .select(F.col("component").alias("block"), "node", "weight", F.lit(True).alias("open")))
 
 
-def _sized(members: DataFrame, small: int) -> DataFrame:
-    """Members of the blocks that need comparisons, with the leader and ``more``: over ``small`` texts."""
-    blocks = (members.groupBy("block").agg(F.max(F.struct("weight", "node")).alias("lead"), F.count(F.lit(1)).alias("n"), F.max("open").alias("any_open"))
-              .where("n > 1 and any_open").select("block", F.col("lead.node").alias("leader"), (F.col("n") > small).alias("more")))
-    return saved(members.select("block", "node", "weight", "open").join(blocks, "block"), "blocks")
-
-
-def _led(members: DataFrame) -> DataFrame:
-    """(leader, node, weight, more): the comparisons of blocks; ``more`` if others may follow.
-
-    ``members`` is from ``_sized``. Small blocks are compared pair by pair, others with their
-    leader. Blocks and pairs matter only if a text in them is open, that is, was not linked to the
-    leader before.
+def _sized(members: DataFrame) -> DataFrame:
+    """Members of the blocks that need comparisons, with the leader and ``large``: over ``SMALL_BLOCK`` texts.
 
-    A text's weight never changes, and a leader outweighs all texts compared with it. So do the
-    leaders of the blocks made from these comparisons weigh less than it, and the search ends.
+    Blocks without an ``open`` text, one that is not linked to an earlier leader, need none. Of
+    several blocks with the same texts one is kept; texts often share more than one change.
     """
-    small = members.where("not more")
-    others = small.select("block", F.col("node").alias("other"), F.col("open").alias("other_open"))
-    pairs = small.join(others, "block").where("node < other and (open or other_open)").select(F.col("other").alias("leader"), "node", "weight", "more")
-    return members.where("more and node <> leader").select("leader", "node", "weight", "more").unionByName(pairs)
+    blocks = (members.groupBy("block").agg(F.max(F.struct("weight", "node")).alias("lead"), F.count(F.lit(1)).alias("n"), F.max("open").alias("any_open"),
+                                           F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("texts"))
+              .where("n > 1 and any_open").groupBy("n", "texts", "lead").agg(F.min("block").alias("block"))
+              .select("block", F.col("lead.node").alias("leader"), (F.col("n") > SMALL_BLOCK).alias("large")))
+    return saved(members.select("block", "node", "weight", "open").join(blocks, "block"), "blocks")
 
 
-def _next_pairs(compared: DataFrame, bands: DataFrame) -> DataFrame:
-    """Comparisons still needed, by the changes that texts share.
+def _next_blocks(compared: DataFrame, bands: DataFrame) -> DataFrame:
+    """Blocks of texts that share a change from their leader, where the leader left texts unlinked.
 
     Many texts may share a change, such as a common passage, and little else. So large blocks are
     split by the bands of their texts; linked texts have one in common.
+
+    A text's weight never changes, and a leader outweighs all texts compared with it. So do the
+    leaders of the blocks made from these comparisons weigh less than it, and the search ends.
     """
     unsettled = compared.where("not linked").select("leader").distinct()
     keys = (compared.join(unsettled, "leader", "left_semi")
-            .select("node", "weight", F.expr("not linked").alias("open"), "first", F.posexplode("keys").alias("at", "block")))
-    listed = keys.where("at < first")
-    # The other changes of open texts matter only where a text linked to the leader lists them.
-    direct = (listed.where("not open").select("block", F.col("node").alias("leader"))
-              .join(keys.where("at >= first").select("block", "node", "weight"), "block").select("leader", "node", "weight", F.lit(False).alias("more")))
-    blocks = _sized(listed, SMALL_BLOCK)
-    parts = _sized(blocks.where("more").join(bands.select("node", "band"), "node").withColumn("block", F.xxhash64("block", "band")), SMALL_PART)
-    return _led(blocks.where("not more")).unionByName(_led(parts)).unionByName(direct).groupBy("leader", "node", "weight").agg(F.max("more").alias("more"))
+            .select("node", "weight", F.expr("not linked").alias("open"), F.explode("keys").alias("block")))
+    blocks = _sized(keys)
+    parts = (blocks.where("large").select("block", "node", "weight", "open").join(bands.select("node", "band"), "node")
+             .withColumn("block", F.xxhash64("block", "band")))
+    return blocks.where("not large").unionByName(_sized(parts))
 
 
 def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -237,20 +260,24 @@ def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame
     signed = saved(texts.select("text_key", "order_id", "node", "text")
                    .mapInArrow(_band_rows(size), "text_key string, order_id long, node long, n_shingles long, bands array<long>"), "signatures")
     bands = _shared_bands(signed)
-    pairs = saved(_led(_sized(_families(bands), SMALL_BLOCK)), "pairs")
-    wanted = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
-    sets = saved(texts.join(wanted, "node", "left_semi").select("node", "text")
+    members = _sized(_families(bands))
+    sets = saved(texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "text")
                  .mapInArrow(_set_rows(size), "node long, shingles binary"), "shingle-sets")
-    links = None
-    while links is None or not pairs.isEmpty():
-        compared = saved(pairs.join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("x")), "leader")
-                         .join(sets.select("node", F.col("shingles").alias("y")), "node")
-                         .select("leader", "node", "weight", "more", "x", "y")
-                         .mapInArrow(_compared(percent), "leader long, node long, weight long, linked boolean, first int, keys array<long>"), "compared")
-        found = compared.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        pairs = saved(_next_pairs(compared, bands), "pairs")
-    components = connected_components(links)
+    links = new_work_path(texts.sparkSession, "near-copy-links")
+    while not members.isEmpty():
+        inside = members.where("not large").select("block", "node").join(sets, "node")
+        inside.groupBy("block").applyInArrow(_linked_inside(percent), "a long, b long").write.mode("append").parquet(links)
+        led = members.where("large and node <> leader").select("leader", "node", "weight").distinct()
+        if led.isEmpty():
+            break
+        compared = saved(led.join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("x")), "leader")
+                         .join(sets.select("node", F.col("shingles").alias("y")), "node").select("leader", "node", "weight", "x", "y")
+                         .mapInArrow(_compared(percent), "leader long, node long, weight long, linked boolean, keys array<long>"), "compared")
+        compared.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b")).write.mode("append").parquet(links)
+        members = _next_blocks(compared, bands)
+    spark = texts.sparkSession
+    found = spark.read.schema("a long, b long").parquet(links) if path_exists(spark, links) else spark.createDataFrame([], "a long, b long")
+    components = connected_components(found)
     named = signed.drop("bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = named.groupBy("component").agg(F.min("order_id").alias("first_id"))
     return named.join(first, "component").select("text_key", "order_id", "n_shingles", "first_id")

@@ -89,7 +89,6 @@ def test_links_share_changes_against_any_leader():
 
 def test_large_blocks_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SMALL_BLOCK", 3)
-    monkeypatch.setattr(near_copies, "SMALL_PART", 8)
     rng, rows = random.Random(3), []
     base = [f"w{i}" for i in range(90)]
     for i in range(70):
@@ -121,3 +120,11 @@ def test_missing_ids_and_empty_table(spark):
     got = [tuple(r) for r in link_near_copies(df, 3, 85).collect()]
     assert sorted(got, key=str) == sorted([(None, 2, None, True), (None, 2, None, False), (5, 2, 5, True), (None, 2, 5, False)], key=str)
     assert link_near_copies(df.limit(0)).count() == 0
+
+
+def test_common_sizes(monkeypatch):
+    monkeypatch.setattr(near_copies, "_COLUMNS", 7)
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 60, rng.integers(1, 40))).astype(np.uint64) for _ in range(30)]
+    assert (near_copies.common_sizes(sets) == [[len(np.intersect1d(a, b)) if a is not b else (np.isin(a, np.concatenate([x for x in sets if x is not a]))).sum()
+                                                for b in sets] for a in sets]).all()
