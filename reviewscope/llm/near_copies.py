@@ -234,8 +234,21 @@ def _sized(members: DataFrame) -> DataFrame:
     return saved(members.select("block", "node", "weight", "open").join(blocks, "block"), "blocks")
 
 
-def _next_blocks(compared: DataFrame, bands: DataFrame) -> DataFrame:
-    """Blocks of texts that share a change from their leader, where the leader left texts unlinked.
+def _around_few(compared: DataFrame, counts: DataFrame) -> DataFrame:
+    """Blocks that settle what leaders with few unlinked texts left open.
+
+    Those texts still have to meet each other and all texts linked to the leader. The latter are
+    dealt to blocks, and the former go to every one of these, so each link is found; there are at
+    most as many of them as a block has room for.
+    """
+    few = counts.where(F.col("unlinked") <= SMALL_BLOCK).select("leader", F.ceil(F.greatest("others", F.lit(1)) / SMALL_BLOCK).cast("int").alias("parts"))
+    homes = F.when(F.col("linked"), F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    return (compared.join(few, "leader").select("leader", "node", "weight", (~F.col("linked")).alias("open"), F.explode(homes).alias("part"))
+            .select(F.xxhash64("leader", "part").alias("block"), "node", "weight", "open", "leader", F.lit(False).alias("large")))
+
+
+def _around_changes(compared: DataFrame, counts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Blocks of texts that share a change from a leader who left many texts unlinked.
 
     Many texts may share a change, such as a common passage, and little else. So large blocks are
     split by the bands of their texts; linked texts have one in common.
@@ -243,8 +256,8 @@ def _next_blocks(compared: DataFrame, bands: DataFrame) -> DataFrame:
     A text's weight never changes, and a leader outweighs all texts compared with it. So do the
     leaders of the blocks made from these comparisons weigh less than it, and the search ends.
     """
-    unsettled = compared.where("not linked").select("leader").distinct()
-    keys = (compared.join(unsettled, "leader", "left_semi")
+    many = counts.where(F.col("unlinked") > SMALL_BLOCK).select("leader")
+    keys = (compared.join(many, "leader", "left_semi")
             .select("node", "weight", F.expr("not linked").alias("open"), F.explode("keys").alias("block")))
     blocks = _sized(keys)
     parts = (blocks.where("large").select("block", "node", "weight", "open").join(bands.select("node", "band"), "node")
@@ -252,6 +265,13 @@ def _next_blocks(compared: DataFrame, bands: DataFrame) -> DataFrame:
     return blocks.where("not large").unionByName(_sized(parts))
 
 
+def _next_blocks(compared: DataFrame, bands: DataFrame) -> DataFrame:
+    """Blocks that hold every link still missing after the texts of large blocks met their leaders."""
+    counts = saved(compared.groupBy("leader").agg(F.count_if(~F.col("linked")).alias("unlinked"), F.count_if("linked").alias("others"))
+                   .where("unlinked > 0"), "leaders")
+    return saved(_around_few(compared, counts).unionByName(_around_changes(compared, counts, bands)), "blocks")
+
+
 def near_copy_components(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(text_key, order_id, n_shingles, first_id) per distinct text; ``texts`` is from ``first_copies``.
 
