@@ -140,28 +140,36 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection:
             .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
 
 
-def with_verdict(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``__base_failed`` and ``__kept`` to the result of ``with_measures``."""
-    q = F.col("__quality")
+def _with_cutoffs(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Add ``__cutoffs``, the proven ones of the row's language."""
     known = broadcast_if_small(saved(cutoffs, "quality-cutoffs").select(F.col("stratum").alias("__stratum"), F.col("cutoffs").alias("__cutoffs")), 10_000)
-    joined = measured.join(known, F.coalesce("lang", F.lit("")) == F.col("__stratum"), "left")
+    return rows.join(known, F.coalesce("lang", F.lit("")) == F.col("__stratum"), "left").drop("__stratum")
+
+
+def _passes(q: Column) -> Column:
+    """Whether measures pass the base limits and every rule in ``__cutoffs``."""
     rejected = F.lit(False)
     for rule, signal in _signals(q).items():
         rejected = rejected | F.coalesce(signal > F.col("__cutoffs")[rule], F.lit(False))
-    return (joined.withColumn("__base_failed", _base_failed(q)).withColumn("__kept", ~_base_failed(q) & ~rejected)
-            .drop("__stratum", "__cutoffs"))
+    return ~_base_failed(q) & ~rejected
+
+
+def with_verdict(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Add ``__base_failed`` and ``__kept`` to the result of ``with_measures``."""
+    q = F.col("__quality")
+    return _with_cutoffs(measured, cutoffs).withColumn("__base_failed", _base_failed(q)).withColumn("__kept", _passes(q)).drop("__cutoffs")
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the base limits and every proven rule, with their own columns.
 
     Texts that are null, empty or shorter than 50 words fail. Languages without enough labelled
-    documents to prove a cutoff are judged by the base limits alone.
+    documents to prove a cutoff are judged by the base limits alone. An empty table stays empty.
     """
-    measured = with_measures(documents)
-    labelled = with_measures(documents.select("doc_id", "lang", "text")).drop("text")
-    cutoffs = choose_cutoffs(labelled, labels)
-    return with_verdict(measured, cutoffs).where("__kept").select(*documents.columns)
+    measured = saved(with_measures(documents.select("doc_id", "lang", "text")).drop("text"), "quality-measures")
+    # ``let`` keeps Spark from copying the formula of the measures to every place that uses one.
+    passes = let(let(whole_text(), _measures), _passes)
+    return _with_cutoffs(documents, choose_cutoffs(measured, labels)).where(passes).select(*documents.columns)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
