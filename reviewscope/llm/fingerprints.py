@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_BYTE_VALUES = _BYTE_VALUES.copy()
