@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.operators.ordering import materialize, with_position
+from reviewscope.session import new_work_path
 
 # Fans per block when a product's fans are paired: a block pair yields at most this squared.
 DEFAULT_FAN_BLOCK = 2048
@@ -199,135 +200,71 @@ def signature_groups(likes: DataFrame, min_common: int = 3) -> DataFrame:
     return with_position(groups, group_order()).select("position", "users", "products")
 
 
-# Seeds with at most this many affine partners fold their partner list in one row; seeds with
-# more are grown by the change-point rounds, which never gather a seed's partners.
-MAX_FOLDED_PARTNERS = 20_000
+def _written_round(df: DataFrame, path: str, number: int) -> DataFrame:
+    """Keep one round of a search below ``path`` and continue from the written copy."""
+    part = f"{path}/round={number}"
+    df.write.parquet(part)
+    return df.sparkSession.read.schema(df.schema).parquet(part)
 
 
-def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3,
-                            max_folded_partners: int = MAX_FOLDED_PARTNERS) -> DataFrame:
+def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3) -> DataFrame:
     """For each seed u with a partner: the group grown by visiting partners v > u (sharing at
     least ``min_common`` products with u) in ascending order.
 
     The first partner starts the group with C = P(u) & P(v); a later partner w joins when
     C & P(w) keeps at least ``min_common`` products, and C becomes that intersection. C is always
-    a subset of P(u), so only the seed's affine pairs can join, and C & P(w) = C & I(w) with
-    I(w) the products the pair shares.
+    a subset of P(u), so only the seed's affine pairs can join.
 
-    A seed with at most ``max_folded_partners`` partners is one ordered fold (``aggregate``)
-    over its sorted partner list. Seeds with more partners take an exact distributed path
-    (:func:`_greedy_by_change_points`), so no row ever holds an unbounded partner list.
+    All seeds grow together. Each round finds every seed's next partner that makes C smaller: the
+    partners before it share all of C and are members, those behind it keep only what they share
+    with the new C, and leave when that is too little. C shrinks each time, so there are at most
+    as many rounds as the largest pair shares products, and no task gathers a seed's partners
+    before they are members.
     """
-    pairs = materialize(pairs.select("user_a", "user_b", "products"))
-    sizes = pairs.groupBy("user_a").agg(F.count(F.lit(1)).alias("__partners"))
-    heavy = sizes.where(F.col("__partners") > max_folded_partners).select("user_a")
-    light = pairs.join(heavy, "user_a", "left_anti")
-    folded = _greedy_fold(light, min_common)
-    heavy_pairs = pairs.join(heavy, "user_a", "left_semi")
-    if heavy_pairs.isEmpty():
-        return folded
-    return folded.unionByName(_greedy_by_change_points(heavy_pairs, min_common))
-
-
-def _greedy_fold(pairs: DataFrame, min_common: int) -> DataFrame:
-    """The greedy fold as one ``aggregate`` over each seed's partners sorted by id."""
-    partners = (pairs.groupBy("user_a")
-                .agg(F.array_sort(F.collect_list(F.struct(F.col("user_b").alias("v"),
-                                                          F.col("products").alias("p")))).alias("__partners")))
-    start = F.struct(F.array().cast("array<string>").alias("users"),
-                     F.lit(None).cast("array<string>").alias("common"))
-
-    def step(acc, x):
-        narrowed = F.array_intersect(acc["common"], x["p"])
-        return (F.when(acc["common"].isNull(),
-                       F.struct(F.array(x["v"]).alias("users"), x["p"].alias("common")))
-                .when(F.size(narrowed) >= min_common,
-                      F.struct(F.concat(acc["users"], F.array(x["v"])).alias("users"), narrowed.alias("common")))
-                .otherwise(acc))
-
-    folded = partners.select(F.col("user_a").alias("seed"), F.aggregate("__partners", start, step).alias("__g"))
-    return folded.select("seed", F.array_sort(F.concat(F.array("seed"), F.col("__g.users"))).alias("users"),
-                         F.col("__g.common").alias("products"))
-
-
-def _greedy_by_change_points(pairs: DataFrame, min_common: int, max_rounds: int = 100_000) -> DataFrame:
-    """The greedy fold for seeds with very many partners, without gathering them in one place.
-
-    C changes
-    only at "narrowing" admissions, at most |C| - ``min_common`` times per seed, so the change
-    points are found in rounds: from the latest change (pos, C), the next one is the smallest
-    partner w > pos with ``min_common`` <= |C & I(w)| < |C|, a join plus a per-seed minimum.
-    Every partner is then judged against the last change point before it, and is a member when
-    it keeps at least ``min_common`` products. Each round's frontier is checkpointed.
-    """
-    edges = materialize(pairs.select(F.col("user_a").alias("seed"), F.col("user_b").alias("__v"),
-                                     F.col("products").alias("__p")))
-    first = edges.groupBy("seed").agg(F.min_by(F.struct("__v", "__p"), "__v").alias("__f"))
-    frontier = materialize(first.select("seed", F.col("__f.__v").alias("__pos"),
-                                        F.col("__f.__p").alias("__common")))
-    changes = [frontier]
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
+    path = new_work_path(pairs.sparkSession, "greedy-groups")
+    waiting = pairs.select(F.col("user_a").alias("seed"), F.col("user_b").alias("partner"), "products",
+                           F.lit(2**31 - 1).alias("common_size"))
+    number = 0
+    while True:
+        narrowing = (waiting.where(F.size("products") < F.col("common_size"))
+                     .groupBy("seed").agg(F.min_by(F.struct("partner", "products"), "partner").alias("next")))
+        behind = F.coalesce(F.col("partner") > F.col("next.partner"), F.lit(False))
+        judged = waiting.join(narrowing, "seed", "left").select(
+            "seed", "partner", F.when(behind, F.array_intersect("products", "next.products")).otherwise(F.col("products")).alias("products"),
+            F.when(behind, F.size("next.products")).otherwise(F.col("common_size")).alias("common_size"), (~behind).alias("member"))
+        judged = _written_round(judged.where(F.col("member") | (F.size("products") >= min_common)), path, number)
+        waiting, number = judged.where("not member").drop("member"), number + 1
+        if waiting.isEmpty():
             break
-        narrowed = F.array_intersect("__common", "__p")
-        later = (frontier.join(edges, "seed").where(F.col("__v") > F.col("__pos"))
-                 .withColumn("__n", narrowed)
-                 .where((F.size("__n") >= min_common) & (F.size("__n") < F.size("__common"))))
-        step = later.groupBy("seed").agg(F.min_by(F.struct("__v", "__n"), "__v").alias("__s"))
-        frontier = materialize(step.select("seed", F.col("__s.__v").alias("__pos"),
-                                           F.col("__s.__n").alias("__common")))
-        changes.append(frontier)
-    else:
-        raise RuntimeError(f"greedy grouping did not settle within {max_rounds} rounds")
-    points = changes[0]
-    for more in changes[1:]:
-        points = points.unionByName(more)
-    before = (edges.join(points, "seed").where(F.col("__pos") < F.col("__v"))
-              .groupBy("seed", "__v", "__p").agg(F.max_by("__common", "__pos").alias("__state")))
-    admitted = (before.where(F.size(F.array_intersect("__state", "__p")) >= min_common)
-                .select("seed", F.col("__v").alias("__member")))
-    starters = first.select("seed", F.col("__f.__v").alias("__member"))
-    members = (admitted.unionByName(starters)
-               .groupBy("seed").agg(F.collect_list("__member").alias("__members")))
-    final = points.groupBy("seed").agg(F.max_by("__common", "__pos").alias("products"))
-    return members.join(final, "seed").select(
-        "seed", F.array_sort(F.concat(F.array("seed"), F.col("__members"))).alias("users"), "products")
-
-
-def disjoint_groups(candidates: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    members = pairs.sparkSession.read.schema(judged.schema).parquet(path).where("member")
+    grown = members.groupBy("seed").agg(F.collect_list("partner").alias("partners"), F.max_by("products", "partner").alias("products"))
+    return grown.select("seed", F.array_sort(F.concat(F.array("seed"), "partners")).alias("users"), F.array_sort("products").alias("products"))
+
+
+def disjoint_groups(candidates: DataFrame) -> DataFrame:
     """Keep candidate groups in seed order unless they overlap a group already kept.
 
     The sequential rule is evaluated in rounds (the lexicographically first maximal independent
-    set): a live candidate whose seed is the smallest live seed at every one of its members is
-    kept for sure; kept groups and every live candidate overlapping them then leave. A rejected
-    candidate blocks nothing, and each round keeps at least the smallest live seed, so the loop
-    ends. One state table (candidates flagged kept or live; rejected ones dropped) is
-    checkpointed to the shared folder per round, keeping lineage short; the only value brought to
-    the driver per round is whether live candidates remain.
+    set): a candidate whose seed is the smallest one at each of its members is kept for sure; it
+    then leaves together with every candidate that shares a member with it. A rejected candidate
+    blocks nothing, and each round keeps at least the smallest seed, so the search ends. Rounds
+    carry the members of undecided candidates only.
     """
-    state = materialize(candidates.select("seed", "users", "products", F.lit(False).alias("__kept")))
-    for _ in range(max_rounds):
-        live = state.where(~F.col("__kept"))
-        if live.isEmpty():
+    candidates = materialize(candidates.select("seed", "users", "products"))
+    path = new_work_path(candidates.sparkSession, "disjoint-groups")
+    members, number = candidates.select("seed", F.explode("users").alias("user_id")), 0
+    while True:
+        smallest = members.groupBy("user_id").agg(F.min("seed").alias("first_seed"))
+        claims = _written_round(members.join(smallest, "user_id").select("seed", "user_id", "first_seed"), path, number)
+        if claims.isEmpty():
             break
-        members = live.select("seed", F.explode("users").alias("user_id"))
-        first_claim = members.groupBy("user_id").agg(F.min("seed").alias("__first"))
-        blocked = (members.join(first_claim, "user_id").where(F.col("__first") < F.col("seed"))
-                   .select("seed").distinct())
-        accepted = members.join(blocked, "seed", "left_anti")
-        taken = accepted.select("user_id").distinct()
-        newly_kept = accepted.select("seed").distinct().withColumn("__accept", F.lit(True))
-        touched = (members.join(taken, "user_id", "left_semi").select("seed").distinct()
-                   .withColumn("__touch", F.lit(True)))
-        updated = state.join(newly_kept, "seed", "left").join(touched, "seed", "left")
-        keep_row = F.col("__kept") | F.col("__accept").isNotNull() | F.col("__touch").isNull()
-        state = materialize(updated.where(keep_row)
-                            .select("seed", "users", "products",
-                                    (F.col("__kept") | F.col("__accept").isNotNull()).alias("__kept")))
-    else:
-        raise RuntimeError(f"disjoint grouping did not settle within {max_rounds} rounds")
-    kept = state.where(F.col("__kept")).select("seed", "users", "products")
-    return with_position(kept, [F.col("seed").asc()]).select("position", "seed", "users", "products")
+        kept = claims.groupBy("seed").agg(F.bool_and(F.col("seed") == F.col("first_seed")).alias("kept")).where("kept")
+        # All members of a kept group name it as their first, so whoever meets it has it among theirs.
+        decided = claims.join(kept.select(F.col("seed").alias("first_seed")), "first_seed", "left_semi").select("seed").distinct()
+        members, number = claims.join(decided, "seed", "left_anti").select("seed", "user_id"), number + 1
+    rounds = candidates.sparkSession.read.schema(claims.schema).parquet(path)
+    kept = (rounds.groupBy("round", "seed").agg(F.bool_and(F.col("seed") == F.col("first_seed")).alias("kept")).where("kept").select("seed"))
+    return with_position(candidates.join(kept, "seed", "left_semi"), [F.col("seed").asc()]).select("position", "seed", "users", "products")
 
 
 def group_report_blocks(groups: DataFrame) -> DataFrame:

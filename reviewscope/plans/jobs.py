@@ -114,8 +114,7 @@ def appreciation_strict_job(spark: SparkSession, input_path: str, output_path: s
     """Users ranked by appreciation after dropping records with a missing or non-integer vote
     count, written as lines user_id TAB appreciation in rank order."""
     ranking = helpfulness.user_appreciation_ranking(_reviews(spark, input_path, reused=False), nulls="drop")
-    sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), output_path,
-                    mode="overwrite", sep="\t")
+    sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), output_path, mode="overwrite", sep="\t")
     return ranking
 
 
@@ -168,15 +167,14 @@ def review_jobs_all(spark: SparkSession, input_path: str, output_path: str) -> D
     words = products.yearly_top_product_words(reviews)
     sinks.write_csv(words, f"{out}/top_words", mode="overwrite")
     ranking = helpfulness.user_appreciation_ranking(reviews)
-    sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), f"{out}/appreciation",
-                    mode="overwrite")
+    sinks.write_csv(ranking.orderBy("position").select("user_id", "appreciation"), f"{out}/appreciation", mode="overwrite")
     likes = affinity.distinct_likes(export_lines.records_for_job(records, "scores"))
     groups = affinity.disjoint_groups(affinity.greedy_candidate_groups(affinity.affine_user_pairs(likes)))
     blocks = affinity.group_report_blocks(groups)
     sinks.write_text_lines(blocks, f"{out}/taste_groups", "block", [F.col("first_user")], mode="overwrite")
     written = [
-        ("words", f"{out}/top_words", spark.read.text(f"{out}/top_words")),
-        ("helpfulness", f"{out}/appreciation", spark.read.text(f"{out}/appreciation")),
+        ("words", f"{out}/top_words", sinks.read_csv(spark, f"{out}/top_words", FLAT_WORDS_SCHEMA)),
+        ("helpfulness", f"{out}/appreciation", sinks.read_csv(spark, f"{out}/appreciation", "user_id STRING, appreciation DOUBLE")),
         ("scores", f"{out}/taste_groups", blocks),
     ]
     summary = None

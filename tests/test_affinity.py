@@ -167,17 +167,8 @@ def test_group_blocks_render(spark):
     assert block.block == "Group: A, B\nCommon Products:\np1\np2\np3\n\n"
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_greedy_change_point_path_matches_brute_force(spark, root, folder):
-    data_dir = f"{root}/{folder}"
-    candidates, _ = brute_force_greedy(brute_force_likes(data_dir))
-    likes = affinity.distinct_likes(spark.read.parquet(f"{data_dir}/reviews.parquet"))
-    got = affinity.greedy_candidate_groups(affinity.affine_user_pairs(likes), max_folded_partners=2)
-    assert_same_bag(got.collect(), candidates, f"change points {folder}")
-
-
-@pytest.mark.parametrize("seed,folded", [(1, 20000), (2, 1), (3, 2), (4, 20000)])
-def test_random_baskets_match_brute_force(spark, seed, folded):
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_random_baskets_match_brute_force(spark, seed):
     import random
 
     rng = random.Random(seed)
@@ -188,7 +179,7 @@ def test_random_baskets_match_brute_force(spark, seed, folded):
                       for a in sorted(baskets) for b in sorted(baskets) if a < b and len(baskets[a] & baskets[b]) >= 3]
     assert_same_bag(pairs.collect(), expected_pairs, "pairs")
     candidates, kept = brute_force_greedy(baskets)
-    got = affinity.greedy_candidate_groups(pairs, max_folded_partners=folded)
+    got = affinity.greedy_candidate_groups(pairs)
     assert_same_bag(got.collect(), candidates, "candidates")
     assert_same_bag(affinity.disjoint_groups(got).collect(), kept, "kept")
 

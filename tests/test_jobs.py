@@ -126,3 +126,11 @@ def test_all_jobs_from_one_parse(spark, data, parsed):
     written = sinks.read_csv(spark, summary["helpfulness"][0], "user_id STRING, appreciation DOUBLE").collect()
     ranking = helpfulness.user_appreciation_ranking(parsed).orderBy("position").collect()
     assert [r.user_id for r in written] == [r.user_id for r in ranking]
+
+
+def test_rows_with_line_breaks_count_once(spark):
+    rows = [(i, "P\n1", f"U\n{i}", "n", 1, 2, 5, 1_200_000_000, "s", "many words\nhere") for i in range(3)]
+    source = out_dir("breaks")
+    sinks.write_csv(spark.createDataFrame(rows, REVIEW_SCHEMA), source, header=True)
+    counts = {r.job: r.rows for r in jobs.review_jobs_all(spark, source, out_dir("all-breaks")).collect()}
+    assert counts == {"words": 3, "helpfulness": 3, "scores": 0}
