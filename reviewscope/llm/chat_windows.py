@@ -1,6 +1,6 @@
 """Turning conversations into training windows of a bounded number of tokens.
 
-A window holds whole turns. Running sums of turn tokens say how many further turns fit, and how
+A window holds whole turns. Running sums of turn tokens, template included, say how many further turns fit, and how
 many of the last turns fit into the allowance for history, which the next window repeats. The
 system turn opens every window. Only assistant turns that a window holds for the first time are
 trained on, so each is a target exactly once.
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewscope.llm.tokens import encoder, vocabulary_path
 
@@ -110,20 +111,31 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
-def _window_rows(path: str, max_tokens: int, history_tokens: int):
+def _with_tokens(path: str):
+    """Row function: adds the number of tokens of every turn as the template writes it."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(path).encode
+        for batch in batches:
+            turns = zip(batch.column("role").to_pylist(), batch.column("text").to_pylist())
+            tokens = [len(encode(_window_text([(role, text, False)])[0])) // 4 for role, text in turns]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], names=[*batch.schema.names, "tokens"])
+    return rows
+
+
+def _window_rows(max_tokens: int, history_tokens: int):
     names = [c.split()[0] for c in WINDOW_SCHEMA.split(", ")]
     types = [pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, now = encoder(path).encode, None
+        now = None
         for batch in batches:
             out = []
-            for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+            for conv_id, role, text, tokens in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text", "tokens"))):
                 if now is None or now.conv_id != conv_id:
                     if now is not None:
                         out.append(now.window())
                     now = _Conversation(conv_id, max_tokens, history_tokens)
-                done = now.add(role, text, len(encode(text)) // 4)
+                done = now.add(role, text, tokens)
                 if done:
                     out.append(done)
             yield _batch(out, names, types)
@@ -137,14 +149,18 @@ def format_conversations(conversations: DataFrame, path: str | None = None, max_
     """Windows of every conversation: conv_id, window, text, repeated turns, and the loss spans.
 
     Turns are read in order of ``turn`` (missing ones first, ties by role and text) as a stream, so
-    a conversation of any length needs no more memory than one window. A turn longer than
-    ``max_tokens`` gets a window of its own, beyond the bound. Null roles and texts are empty;
-    turns without conv_id form one conversation; repeated rows are repeated turns.
+    a conversation of any length needs no more memory than one window. Tokens are counted where the
+    turns lie, before they are brought together by conversation. A turn that does not fit into
+    ``max_tokens`` together with the system turn gets a window of its own, beyond the bound. Null
+    roles and texts are empty; turns without conv_id form one conversation; repeated rows are
+    repeated turns. Without turns there are no windows.
     """
-    turns = (conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
-                                  F.coalesce("text", F.lit("")).alias("text"))
-             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text"))
-    return turns.mapInArrow(_window_rows(path or vocabulary_path(), max_tokens, history_tokens), WINDOW_SCHEMA)
+    path = path or vocabulary_path()
+    turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
+                                 F.coalesce("text", F.lit("")).alias("text"))
+    counted = turns.mapInArrow(_with_tokens(path), StructType([*turns.schema.fields, StructField("tokens", LongType())]))
+    ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text", "tokens")
+    return ordered.mapInArrow(_window_rows(max_tokens, history_tokens), WINDOW_SCHEMA)
 
 
 def _digest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,8 +45,8 @@ def test_windows(spark):
     encode, seen = encoder(vocabulary_path()).encode, defaultdict(list)
     for w in sorted(windows.collect(), key=lambda w: (str(w.conv_id), w.window)):
         held = list(read_turns(w.text))
-        sizes = [len(encode(t)) // 4 for _, t, _, _ in held]
-        assert sum(sizes) <= 100 or len(held) - w.repeated == 1
+        sizes = [len(encode(turn + "</s>")) // 4 for turn in w.text.split("</s>")[:-1]]
+        assert len(encode(w.text)) // 4 <= sum(sizes) and (sum(sizes) <= 100 or len(held) - w.repeated == 1)
         assert sum(sizes[(held[0][0] == "system"):w.repeated]) <= 30
         if turns[w.conv_id][0][0] == "system":
             assert held[0][0] == "system"
