@@ -1,8 +1,8 @@
 """Finding personal data: fixed patterns, and further spans learned from weak labels.
 
 The patterns for e-mail addresses, IP addresses, payment cards and phone numbers always count.
-Other strings that hold a digit are candidates. Three labelers vote on each: one by its shape,
-one by a word list applied to the text just before it, one by its mix of characters. Expectation
+Other strings that hold a digit are candidates. Four labelers vote on each: one by its shape,
+one by lists of known strings, one by the word just before it, one by its mix of characters. Expectation
 maximisation over the observed vote patterns estimates how reliable each labeler is, and with
 that how likely each pattern marks a secret. These likelihoods are the training labels of the
 final classifier, a naive Bayes model over the candidate's own features.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.llm.columns import let, whole_text
+from reviewscope.llm.columns import let, parts, whole_text
 from reviewscope.llm.storage import saved
 from reviewscope.sources.tables import read_table
 
@@ -35,7 +35,11 @@ PATTERNS = {
 _CANDIDATE = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{6,}+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 24
+_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
+# Strings known as passwords that many people use, and names of formats and versions that only look like secrets.
+KNOWN_SECRETS = ["password1", "password123", "passw0rd", "admin123", "qwerty123", "letmein1", "welcome1", "iloveyou1", "abc123", "123456789"]
+KNOWN_PLAIN = ["sha256", "sha512", "base64", "utf8mb4", "python3", "windows10", "windows11", "covid19", "web2py", "log4j2"]
 # Words that announce a secret or an identifier, and words that announce a plain number.
 SECRET_WORDS = ["password", "passwd", "pwd", "token", "secret", "key", "apikey", "credential", "auth", "ssn", "passport", "iban", "account"]
 PLAIN_WORDS = ["page", "chapter", "figure", "table", "section", "version", "year", "item", "part", "line"]
@@ -64,19 +68,23 @@ _VALID = {
 def _found(text: Column, pattern: str, before: int = 0) -> Column:
     """Start, end, value and the ``before`` characters ahead of each match, from left to right."""
     def located(values: Column) -> Column:
-        def walk(gaps: Column) -> Column:
-            none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("spans"))
+        pieces = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(values)), values, lambda gap, value: F.struct(
+            F.length(gap).alias("gap"), value.alias("value"), (F.right(gap, F.lit(before)) if before else F.lit("")).alias("before")))
+        return F.when(F.size(values) > 0, let(let(pieces, parts), _placed))
+    return F.coalesce(let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located), F.array().cast(_SPANS))
 
-            def step(a: Column, i: Column) -> Column:
-                gap, value = F.get(gaps, i), F.get(values, i)
-                return let(a["at"] + F.length(gap), lambda start: F.struct(
-                    (start + F.length(value)).alias("at"),
-                    F.array_append(a["spans"], F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
-                                                        (F.right(gap, F.lit(before)) if before else F.lit("")).alias("before"))).alias("spans")))
-            return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), none, step, lambda a: a["spans"])
-        return F.when(F.size(values) > 0, let(F.split(text, pattern, -1), walk))
-    return F.coalesce(let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located),
-                      F.array().cast("array<struct<start:int,end:int,value:string,before:string>>"))
+
+def _placed(pieces: Column) -> Column:
+    """Matches with their places, from parts of (gap, value, before): characters between matches, and matches."""
+    def match(a: Column, p: Column) -> Column:
+        start = a["at"] + p["gap"]
+        return let(F.struct(start.alias("start"), (start + F.length(p["value"])).alias("end"), p["value"].alias("value"), p["before"].alias("before")),
+                   lambda m: F.struct(m["end"].alias("at"), F.array_append(a["spans"], m).alias("spans")))
+
+    def part(a: Column, p: Column) -> Column:
+        found = F.aggregate(p, F.struct(a["at"].alias("at"), F.array().cast(_SPANS).alias("spans")), match)
+        return let(found, lambda f: F.struct(f["at"].alias("at"), F.array_append(a["lists"], f["spans"]).alias("lists")))
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("lists")), part, lambda a: F.flatten(a["lists"]))
 
 
 def _valid_spans(kind: str, found: Column) -> Column:
@@ -103,9 +111,10 @@ def _votes(c: Column) -> Column:
     value, before = c["value"], F.lower(c["before"])
     word = F.regexp_extract(before, r"([a-z]+)[^a-z0-9]*$", 1)
     shape = F.when(value.rlike(r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{20,}|[0-9a-f]{16,})$"), "+").when(value.rlike(r"^[0-9]{1,8}$"), "-").otherwise("0")
-    listed = F.when(word.isin(SECRET_WORDS), "+").when(word.isin(PLAIN_WORDS), "-").otherwise("0")
+    listed = F.when(F.lower(value).isin(KNOWN_SECRETS), "+").when(F.lower(value).isin(KNOWN_PLAIN), "-").otherwise("0")
+    context = F.when(word.isin(SECRET_WORDS), "+").when(word.isin(PLAIN_WORDS), "-").otherwise("0")
     mixed = F.when((F.length(value) >= 12) & (_switches(value) >= 2), "+").when(F.length(value) < 10, "-").otherwise("0")
-    return F.concat(shape, listed, mixed)
+    return F.concat(shape, listed, context, mixed)
 
 
 def _features(c: Column) -> Column:
@@ -202,13 +211,20 @@ def redact(documents: DataFrame) -> DataFrame:
         s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
     def rebuilt(ordered: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-
-        def step(a: Column, s: Column) -> Column:
-            piece = F.concat(F.substring(F.col("text"), a["at"] + 1, s["start"] - a["at"]), F.lit("<"), s["kind"], F.lit(">"))
-            return F.struct(F.greatest(a["at"], -s["back"]).alias("at"),
-                            F.when(s["start"] < a["at"], a["pieces"]).otherwise(F.array_append(a["pieces"], piece)).alias("pieces"))
-        return F.aggregate(ordered, start, step, lambda a: F.concat(
+        def start(at: Column) -> Column:
+            return F.struct(at.alias("at"), F.array().cast("array<string>").alias("pieces"))
+
+        def part(a: Column, spans: Column) -> Column:
+            def replaced(section: Column) -> Column:  # the text from the last part's end to this one's
+                def step(b: Column, s: Column) -> Column:
+                    piece = F.concat(F.substring(section, b["at"] - a["at"] + 1, s["start"] - b["at"]), F.lit("<"), s["kind"], F.lit(">"))
+                    return F.struct(F.greatest(b["at"], -s["back"]).alias("at"),
+                                    F.when(s["start"] < b["at"], b["pieces"]).otherwise(F.array_append(b["pieces"], piece)).alias("pieces"))
+                return F.aggregate(spans, start(a["at"]), step)
+            length = F.array_max(F.transform(spans, lambda s: -s["back"])) - a["at"]
+            return let(let(F.substring(F.col("text"), a["at"] + 1, length), replaced), lambda b: F.struct(
+                b["at"].alias("at"), F.array_append(a["pieces"], F.array_join(b["pieces"], "")).alias("pieces")))
+        return F.aggregate(parts(ordered), start(F.lit(0)), part, lambda a: F.concat(
             F.array_join(a["pieces"], ""), F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
 
     changed = found.withColumn("text", F.when(F.size(spans) > 0, let(spans, rebuilt)).otherwise(F.col("text")))

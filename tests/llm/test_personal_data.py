@@ -66,3 +66,22 @@ def test_secrets_are_learned_and_removed(spark):
 def test_reliable_labelers_win():
     belief = estimate_reliability({"+++": 80, "++-": 10, "---": 800, "--+": 60, "0--": 50})
     assert belief["+++"] > 0.95 and belief["---"] < 0.01 and belief["--+"] < 0.5
+
+
+def replaced(text):
+    out, at = [], 0
+    for kind, start, end in sorted(expected(text), key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            out += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+def test_texts_with_very_many_matches(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choice(["a@b.cd", "1.2.3.4", "word", "+1 (234) 555-0100", "é"]) for _ in range(n)) for n in (255, 256, 257, 700, 20_000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in with_matches(df).select("doc_id", "__base").collect():
+        assert [tuple(s) for s in r["__base"]] == expected(texts[r.doc_id])
+    for r in redact(df).collect():
+        assert r.text == replaced(texts[r.doc_id])
