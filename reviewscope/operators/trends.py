@@ -30,3 +30,30 @@ def yearly_top_users(reviews: DataFrame, n: int = 10, tz: str = "UTC") -> DataFr
     best = Window.partitionBy("year").orderBy(F.desc("review_count"), "user_id")
     return (counts.withColumn("user_rank", F.row_number().over(best)).where(F.col("user_rank") <= n)
             .select("year", "user_id", "review_count", "user_rank", (F.col("__helpful") / F.col("review_count")).alias("helpful_share")))
+
+
+def product_review_bursts(reviews: DataFrame, days: int = 30) -> DataFrame:
+    """Each product's ``days`` days with the most reviews, the earliest of equals, and how their scores
+    compare with those of its other reviews.
+
+    A span starts at a review. Copies of a row count once, reviews without product or time not at
+    all; missing scores count as reviews only. Time is cut into blocks as long as a span, so a span
+    ends in the block after its own: each task compares two blocks of a product, one row per
+    second at most, however many reviews the product has.
+    """
+    span = days * 86_400
+    offset = F.pmod("time", F.lit(span))
+    seconds = (reviews.where("product_id is not null and time is not null").select("id", "product_id", "time", "score").dropDuplicates(["id"])
+               .groupBy("product_id", "time").agg(F.count(F.lit(1)).alias("__n"), F.count("score").alias("__scored"), F.sum("score").alias("__sum")))
+    blocks = seconds.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("__next")).select(
+        "*", ((F.col("time") - offset) / span - F.col("__next")).cast("bigint").alias("__block"), (offset + F.col("__next") * span).alias("__at"))
+    ahead = Window.partitionBy("product_id", "__block").orderBy("__at").rangeBetween(0, span - 1)
+    spans = blocks.select("*", F.struct(F.sum("__n").over(ahead).alias("n"), (-F.col("time")).alias("before"),
+                                        F.sum("__scored").over(ahead).alias("scored"), F.sum("__sum").over(ahead).alias("sum")).alias("__span"))
+    best = (spans.where("__next = 0").groupBy("product_id")
+            .agg(F.sum("__n").alias("review_count"), F.sum("__scored").alias("__scored"), F.coalesce(F.sum("__sum"), F.lit(0)).alias("__sum"),
+                 F.max("__span").alias("__best")))
+    inside, outside = F.col("__best.scored"), F.col("__scored") - F.col("__best.scored")
+    return best.select("product_id", "review_count", (-F.col("__best.before")).alias("burst_start"), F.col("__best.n").alias("burst_reviews"),
+                       F.try_divide("__best.sum", inside).alias("burst_score"),
+                       F.try_divide(F.col("__sum") - F.coalesce("__best.sum", F.lit(0)), outside).alias("other_score"))

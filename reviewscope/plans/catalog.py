@@ -430,6 +430,11 @@ def product_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.product_score_trend(read_reviews(spark, data_dir))
 
 
+def product_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's 30 days with the most reviews, and their scores against the rest."""
+    return trends.product_review_bursts(read_reviews(spark, data_dir))
+
+
 def yearly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's 10 busiest users and how many of their reviews readers found helpful."""
     return trends.yearly_top_users(read_reviews(spark, data_dir))
@@ -460,6 +465,16 @@ def helpful_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.helpful_reviews_job(spark, table_path(data_dir, "reviews"), new_work_path(spark, "helpful-reviews"))
 
 
+def fair_product_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's score with the generosity of its reviewers taken out."""
+    return jobs.fair_product_scores_job(spark, table_path(data_dir, "reviews"), new_work_path(spark, "fair-scores"))
+
+
+def review_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics of the reviews, and how much each product's reviews talk about each."""
+    return jobs.review_topics_job(spark, table_path(data_dir, "reviews"), new_work_path(spark, "review-topics"))
+
+
 # ---- Approximate forms -----------------------------------------------------------------------
 
 def top_products_per_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import affinity, helpfulness, product_sets, products, recommendations, wording
+from reviewscope.operators import affinity, fairness, helpfulness, product_sets, products, recommendations, topics, wording
 from reviewscope.operators.merging import merge_reviews
 from reviewscope.operators.reports import report_order, yearly_report_lines
 from reviewscope.operators.ordering import materialize
@@ -233,6 +233,28 @@ def helpful_reviews_job(spark: SparkSession, reviews_path: str, output_path: str
     return _stored(recommendations.helpful_reviews(read_review_table(spark, reviews_path)), output_path)
 
 
+def fair_product_scores_job(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """Every product's score with the generosity of its reviewers taken out, written to a folder."""
+    return _stored(fairness.fair_product_scores(read_review_table(spark, reviews_path)), output_path)
+
+
+def review_topics_job(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """Learn the topics of all reviews and how much each product's reviews talk about each.
+
+    ``<output>/topics`` holds each topic's heaviest words, ``<output>/products`` the result: one row
+    per product and topic with the topic's share and words. Without any words both are empty.
+    """
+    reviews, out = read_review_table(spark, reviews_path), output_path.rstrip("/")
+    learned = topics.learn_topics(reviews)
+    if learned is None:
+        found = spark.createDataFrame([], "topic int, words array<string>")
+        shares = spark.createDataFrame([], "product_id string, topic int, share double")
+    else:
+        found, shares = topics.topic_words(*learned), topics.product_topics(reviews, *learned)
+    found = _stored(found, f"{out}/topics")
+    return _stored(shares.join(F.broadcast(found), "topic").select("product_id", "topic", "share", "words"), f"{out}/products")
+
+
 def missing_score_job(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
     """Judge the reviews without a score by what the scored ones teach.
 
