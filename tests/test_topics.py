@@ -38,3 +38,10 @@ def test_no_words_give_no_topics(spark):
     out = tempfile.mkdtemp(prefix="topics-")
     table(spark, [(1, "P", None), (2, "P", "a b")]).write.parquet(f"{out}/reviews")
     assert jobs.review_topics_job(spark, f"{out}/reviews", f"{out}/result").collect() == []
+
+
+@pytest.mark.parametrize("reviews", [2, 20])
+def test_words_in_every_review_give_no_topics(spark, reviews):
+    out = tempfile.mkdtemp(prefix="topics-")
+    table(spark, [(i, "P", "green leaves") for i in range(reviews)]).write.parquet(f"{out}/reviews")
+    assert jobs.review_topics_job(spark, f"{out}/reviews", f"{out}/result").collect() == []
