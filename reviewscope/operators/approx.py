@@ -7,9 +7,8 @@ travel. The sketches only nominate products; those few are then counted exactly.
 missed only if it holds less than about 3.5 / ``max_tracked`` of its year's reviews.
 
 ``affine_user_pairs_approx`` may miss a few pairs but never returns a wrong one. It uses the
-prefix-filtered search of :func:`reviewscope.operators.affinity.affine_user_pairs`, which
-compares only pairs sharing a product in the rarest part of their baskets and checks every
-candidate exactly, so it already returns every pair while popular products are kept.
+search of :func:`reviewscope.operators.affinity.affine_user_pairs`, which is exact and shuffles
+baskets instead of pairs, so it already returns every pair while popular products are kept.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.operators.affinity import DEFAULT_FAN_BLOCK, affine_user_pairs
+from reviewscope.operators.affinity import DEFAULT_LIKE_BLOCK, affine_user_pairs
 from reviewscope.operators.ordering import broadcast_if_small
 from reviewscope.operators.products import keyed_reviews
 
@@ -41,6 +40,6 @@ def top_products_per_year_approx(reviews: DataFrame, n: int = 10, max_tracked: i
     return ranked.where(F.col("product_rank") <= n)
 
 
-def affine_user_pairs_approx(likes: DataFrame, min_common: int = 3, block: int = DEFAULT_FAN_BLOCK) -> DataFrame:
+def affine_user_pairs_approx(likes: DataFrame, min_common: int = 3, block: int = DEFAULT_LIKE_BLOCK) -> DataFrame:
     """User pairs sharing at least ``min_common`` liked products, each returned pair exact."""
     return affine_user_pairs(likes, min_common, block)

@@ -39,3 +39,8 @@ def test_appreciation_scan_reads_three_columns(spark, root):
 def test_likes_filter_reaches_the_scan(spark, root):
     plan = plan_of(catalog.distinct_likes(spark, f"{root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(score), GreaterThanOrEqual(score,4)" in plan
+
+
+def test_affine_pairs_are_complete_without_a_join(spark, root):
+    plan = plan_of(catalog.affine_user_pairs(spark, f"{root}/sf0.001"))
+    assert "Join" not in plan and plan.count("Exchange") == 1  # only the baskets are shuffled
