@@ -21,7 +21,10 @@ affine-pair search counts common products for two blocks of users at a time (:fu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.operators.common_likes import pairs_with_common_likes
@@ -152,6 +155,33 @@ def _written_round(df: DataFrame, path: str, number: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(part)
 
 
+def _grow_groups(min_common: int) -> Callable:
+    """Read pairs in order of seed and partner and grow each seed's group on the way."""
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        users: list[str] = []
+        common: set[str] = set()
+
+        def rows(done: list[tuple[list[str], set[str]]]) -> pa.RecordBatch:
+            lists = [pa.array([x[0] for x, _ in done], pa.string()), pa.array([x for x, _ in done], pa.list_(pa.string())),
+                     pa.array([sorted(c) for _, c in done], pa.list_(pa.string()))]
+            return pa.RecordBatch.from_arrays(lists, names=["seed", "users", "products"])
+
+        for batch in batches:
+            done = []
+            for seed, partner, products in zip(*(batch.column(c).to_pylist() for c in ("user_a", "user_b", "products"))):
+                if not users or users[0] != seed:
+                    if users:
+                        done.append((users, common))
+                    users, common = [seed, partner], set(products)
+                elif len(both := common.intersection(products)) >= min_common:
+                    users.append(partner)
+                    common = both
+            yield rows(done)
+        if users:
+            yield rows([(users, common)])
+    return grow
+
+
 def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3) -> DataFrame:
     """For each seed u with a partner: the group grown by visiting partners v > u (sharing at
     least ``min_common`` products with u) in ascending order.
@@ -160,30 +190,11 @@ def greedy_candidate_groups(pairs: DataFrame, min_common: int = 3) -> DataFrame:
     C & P(w) keeps at least ``min_common`` products, and C becomes that intersection. C is always
     a subset of P(u), so only the seed's affine pairs can join.
 
-    All seeds grow together. Each round finds every seed's next partner that makes C smaller: the
-    partners before it share all of C and are members, those behind it keep only what they share
-    with the new C, and leave when that is too little. C shrinks each time, so there are at most
-    as many rounds as the largest pair shares products, and no task gathers a seed's partners
-    before they are members.
+    The pairs are shuffled and sorted once and then read in order, so a task holds one group's
+    members and C, never a seed's partners with all they share.
     """
-    path = new_work_path(pairs.sparkSession, "greedy-groups")
-    waiting = pairs.select(F.col("user_a").alias("seed"), F.col("user_b").alias("partner"), "products",
-                           F.lit(2**31 - 1).alias("common_size"))
-    number = 0
-    while True:
-        narrowing = (waiting.where(F.size("products") < F.col("common_size"))
-                     .groupBy("seed").agg(F.min_by(F.struct("partner", "products"), "partner").alias("next")))
-        behind = F.coalesce(F.col("partner") > F.col("next.partner"), F.lit(False))
-        judged = waiting.join(narrowing, "seed", "left").select(
-            "seed", "partner", F.when(behind, F.array_intersect("products", "next.products")).otherwise(F.col("products")).alias("products"),
-            F.when(behind, F.size("next.products")).otherwise(F.col("common_size")).alias("common_size"), (~behind).alias("member"))
-        judged = _written_round(judged.where(F.col("member") | (F.size("products") >= min_common)), path, number)
-        waiting, number = judged.where("not member").drop("member"), number + 1
-        if waiting.isEmpty():
-            break
-    members = pairs.sparkSession.read.schema(judged.schema).parquet(path).where("member")
-    grown = members.groupBy("seed").agg(F.collect_list("partner").alias("partners"), F.max_by("products", "partner").alias("products"))
-    return grown.select("seed", F.array_sort(F.concat(F.array("seed"), "partners")).alias("users"), F.array_sort("products").alias("products"))
+    ordered = pairs.select("user_a", "user_b", "products").repartition("user_a").sortWithinPartitions("user_a", "user_b")
+    return ordered.mapInArrow(_grow_groups(min_common), "seed string, users array<string>, products array<string>")
 
 
 def disjoint_groups(candidates: DataFrame) -> DataFrame:

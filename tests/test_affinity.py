@@ -201,3 +201,12 @@ def test_affine_pairs_wherever_users_meet(spark, monkeypatch, combined, min_comm
     likes = spark.createDataFrame([(u, p) for u, basket in baskets.items() for p in basket], "user_id string, product_id string")
     expected = {(a, b): sorted(baskets[a] & baskets[b]) for a in baskets for b in baskets if a < b and len(baskets[a] & baskets[b]) >= min_common}
     assert {(r.user_a, r.user_b): r.products for r in affinity.affine_user_pairs(likes, min_common).collect()} == expected
+
+
+def test_greedy_groups_need_one_pass_over_the_pairs(spark):
+    rows = [("a", f"b{i:03}", [f"p{j:03}" for j in range(i, 60)]) for i in range(57)]
+    pairs = spark.createDataFrame(rows, "user_a string, user_b string, products array<string>")
+    groups = affinity.greedy_candidate_groups(pairs)
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert rows_of(groups, "seed", "users", "products") == [("a", ("a", *(r[1] for r in rows)), ("p056", "p057", "p058", "p059"))]
