@@ -7,7 +7,7 @@ import random
 import duckdb
 import pytest
 
-from reviewscope.operators import affinity, product_sets
+from reviewscope.operators import affinity, later_fans, product_sets
 from support import assert_same_bag
 
 REVIEW_DDL = ("id BIGINT, product_id STRING, user_id STRING, profile_name STRING, helpful_num INT, "
@@ -210,3 +210,21 @@ def test_greedy_groups_need_one_pass_over_the_pairs(spark):
     plan = groups._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert rows_of(groups, "seed", "users", "products") == [("a", ("a", *(r[1] for r in rows)), ("p056", "p057", "p058", "p059"))]
+
+
+@pytest.mark.parametrize("listed,block", [(1, 1), (60, 20), (1_000_000, 200_000)])
+def test_neighbours_are_listed_without_shuffling_pairs(spark, monkeypatch, listed, block):
+    monkeypatch.setattr(later_fans, "MAX_LISTED", listed)
+    rng = random.Random(block)
+    baskets = {f"u{u:02}": {f"p{min(int(rng.expovariate(0.2)), 40):02}" for _ in range(rng.randint(1, 9))} for u in range(50)}
+    likes = spark.createDataFrame([(u, p) for u, basket in baskets.items() for p in basket], "user_id string, product_id string")
+    expected = []
+    for u, basket in baskets.items():
+        later = [v for v in sorted(baskets) if v > u and baskets[v] & basket]
+        shared = sorted(p for p in basket if any(p in baskets[v] for v in later))
+        if len(shared) >= 3:
+            expected.append((u, tuple(later), tuple(shared)))
+    found = affinity.user_neighbourhoods(likes, block=block)
+    assert rows_of(found, "user_id", "neighbours", "products") == sorted(expected)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
