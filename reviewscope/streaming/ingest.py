@@ -17,13 +17,22 @@ from reviewscope.schema import LINES_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewscope.session import path_exists
 from reviewscope.sources.export_lines import parse_review_csv
 
+# Bytes of landed files that one micro-batch parses.
+MAX_BATCH_BYTES = 1 << 30
+
 
 def start_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Watch ``landing_dir`` and append the parsed records of each new file to ``table_dir``."""
+    """Watch ``landing_dir`` and append the parsed records of each new file to ``table_dir``.
+
+    A micro-batch takes whole files up to ``MAX_BATCH_BYTES``, so many small files cost no more than
+    a few large ones. ``max_files_per_trigger`` limits their number instead.
+    """
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     lines = reader.parquet(landing_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -73,6 +73,18 @@ def test_export_ingest_takes_each_file_once(spark):
     assert len(got) == 5
 
 
+def test_many_small_exports_share_a_batch_of_limited_size(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="small-exports-")
+    for i in range(6):  # made-up export files for the test
+        land(spark, [(f"{i}.csv", 1, HEADER), (f"{i}.csv", 2, f"{i},P,U,Ann,1,2,5,1293840000,s,t")], LINES_SCHEMA, f"{work}/landing", f"export-{i}")
+    size = os.path.getsize(f"{work}/landing/export-0.parquet")
+    for name, limit, batches in (("together", ingest.MAX_BATCH_BYTES, 1), ("parted", 2 * size + size // 2, 3)):
+        monkeypatch.setattr(ingest, "MAX_BATCH_BYTES", limit)
+        ingest.start_export_ingest(spark, f"{work}/landing", f"{work}/{name}", f"{work}/{name}-ckpt").awaitTermination()
+        assert len([d for d in os.listdir(f"{work}/{name}") if d.startswith("batch_id=")]) == batches
+        assert sorted(r.id for r in ingest.review_table(spark, f"{work}/{name}").collect()) == list(range(6))
+
+
 def test_streams_without_batches_give_empty_results(spark):
     work = tempfile.mkdtemp(prefix="empty-")
     assert running.current_appreciation(spark, f"{work}/none").count() == 0
