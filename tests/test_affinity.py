@@ -228,3 +228,15 @@ def test_neighbours_are_listed_without_shuffling_pairs(spark, monkeypatch, liste
     assert rows_of(found, "user_id", "neighbours", "products") == sorted(expected)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("block", [7, 40, 200_000])
+def test_greedy_groups_grow_where_pairs_are_found(spark, block):
+    rng = random.Random(block)
+    baskets = {f"u{u:02}": {f"p{min(int(rng.expovariate(0.2)), 40):02}" for _ in range(rng.randint(1, 14))} for u in range(50)}
+    likes = spark.createDataFrame([(u, p) for u, basket in baskets.items() for p in basket], "user_id string, product_id string")
+    pairs = affinity.affine_user_pairs(likes, block=block, ordered=True)
+    groups = affinity.greedy_candidate_groups(pairs, ordered=True)
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # of baskets; pairs are not shuffled
+    assert_same_bag(groups.collect(), brute_force_greedy(baskets)[0])
